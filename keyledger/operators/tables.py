@@ -101,8 +101,9 @@ def daily_live(changelog: DataFrame, rows_per_task: int | None = None) -> DataFr
     versions = history(changelog, rows_per_task)
     start = F.to_date("valid_from")
     stop = F.to_date("valid_to")
-    deltas = versions.select(start.alias("day"), F.lit(1).alias("d")).unionByName(
-        versions.where(F.col("valid_to").isNotNull() & (stop > start)).select(stop.alias("day"), F.lit(-1).alias("d"))
+    spans_midnight = versions.where(F.col("valid_to").isNull() | (stop > start))
+    deltas = spans_midnight.select(start.alias("day"), F.lit(1).alias("d")).unionByName(
+        spans_midnight.where(F.col("valid_to").isNotNull()).select(stop.alias("day"), F.lit(-1).alias("d"))
     )
     per_day = deltas.groupBy("day").agg(F.sum("d").alias("d"))
     span = changelog.agg(F.to_date(F.min("ts")).alias("lo"), F.to_date(F.max("ts")).alias("hi"))

@@ -6,7 +6,10 @@ import glob
 import math
 import os
 
+import datetime as dt
+
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -19,40 +22,31 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+def _micros(v) -> int:
+    if isinstance(v, dt.datetime) or isinstance(v, pd.Timestamp):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return int(ts.value // 1000)
+    return int(pd.Timestamp(dt.datetime(v.year, v.month, v.day)).value // 1000)
+
+
+def _norm(v):
+    if v is None or v is pd.NaT:
         return None
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64().astype("datetime64[us]").astype("int64")
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return v.item()
-        except Exception:
-            return v
-    if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return v.isoformat()
+    if isinstance(v, (np.floating, float)):
+        return None if math.isnan(v) else round(float(v), 9)
+    if isinstance(v, (np.bool_, bool)):
+        return bool(v)
+    if isinstance(v, (np.integer, int)):
+        return int(v)
+    if isinstance(v, (dt.date, pd.Timestamp, np.datetime64)):
+        return _micros(pd.Timestamp(v) if isinstance(v, np.datetime64) else v)
     return v
 
 
 def normalise(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif isinstance(v, float) and math.isnan(v):
-                v = None
-            elif v is not None and not isinstance(v, (str, bool, int, float)):
-                v = _norm_value(pd.Timestamp(v) if hasattr(v, "hour") else v)
-            if isinstance(v, float):
-                v = round(v, 9)
-            out.append(v)
-        rows.append(tuple(out))
+    rows = [tuple(_norm(v) for v in rec) for rec in df[columns].astype(object).itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
