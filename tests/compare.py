@@ -32,7 +32,7 @@ def _micros(v) -> int:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float)):
         return None if math.isnan(v) else round(float(v), 9)
