@@ -51,7 +51,7 @@ def normalise(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame(df.collect(), columns=df.columns)
+    return pd.DataFrame([list(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same(spark_df, tables_dir: str, sql: str) -> int:
