@@ -15,7 +15,6 @@ The chunk of a row is a monotone function of its position, so rows in chunk
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -132,5 +131,16 @@ def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], posi
     return d.withColumn(out, F.coalesce(local, F.col("_carry"))).drop(CHUNK, _N, "_carry")
 
 
-def chunk_count(rows: int, rows_per_task: int) -> int:
-    return max(1, math.ceil(rows / rows_per_task))
+def rank_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column, out: str,
+                rows_per_task: int | None = None) -> DataFrame:
+    """``out`` = 1-based rank of the row among its key's rows in ``order`` (led by ``position``)."""
+    plan = hot_key_ranges(df, keys, position, rows_per_task)
+    d = with_chunks(df, keys, position, plan)
+    local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(*order))
+    if plan is None:
+        return d.withColumn(out, local.cast("long")).drop(CHUNK, _N)
+    counts = d.where(F.col(_N).isNotNull()).groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = counts.select(*keys, CHUNK, F.sum("_c").over(before).alias("_carry"))
+    d = d.join(carry, [*keys, CHUNK], "left")
+    return d.withColumn(out, (local + F.coalesce(F.col("_carry"), F.lit(0))).cast("long")).drop(CHUNK, _N, "_carry")
