@@ -77,7 +77,7 @@ def with_chunks(df: DataFrame, keys: Sequence[str], position: str | Column,
     chunk = F.when(F.col(_N).isNull(), F.lit(0)).otherwise(
         F.least(F.col(_N) - 1, F.greatest(F.lit(0), F.coalesce(raw, F.lit(0))))
     )
-    return joined.withColumn(CHUNK, chunk).drop(_LO, _SPAN)
+    return joined.select(*[F.col(c) for c in df.columns], F.col(_N), chunk.alias(CHUNK))
 
 
 def all_chunks(plan: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +103,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select(*keys, CHUNK, F.max("_chunk_max").over(before).alias("_carry"))
     d = d.join(carry, [*keys, CHUNK], "left")
-    return d.withColumn(out, F.greatest(F.max(value).over(w), F.col("_carry"))).drop(CHUNK, _N, "_carry")
+    return d.withColumn(out, F.greatest(F.max(value).over(w), F.col("_carry"))).select(*df.columns, out)
 
 
 def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column,
@@ -128,7 +128,7 @@ def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], posi
     step = F.lag("_edge", 1) if direction < 0 else F.lead("_edge", 1)
     carry = edges.select(*keys, CHUNK, step.over(over_chunks).alias("_carry"))
     d = d.join(carry, [*keys, CHUNK], "left")
-    return d.withColumn(out, F.coalesce(local, F.col("_carry"))).drop(CHUNK, _N, "_carry")
+    return d.withColumn(out, F.coalesce(local, F.col("_carry"))).select(*df.columns, out)
 
 
 def rank_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column, out: str,
@@ -143,4 +143,4 @@ def rank_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], positi
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = counts.select(*keys, CHUNK, F.sum("_c").over(before).alias("_carry"))
     d = d.join(carry, [*keys, CHUNK], "left")
-    return d.withColumn(out, (local + F.coalesce(F.col("_carry"), F.lit(0))).cast("long")).drop(CHUNK, _N, "_carry")
+    return d.withColumn(out, (local + F.coalesce(F.col("_carry"), F.lit(0))).cast("long")).select(*df.columns, out)
