@@ -113,3 +113,26 @@ def append_records(records: DataFrame, folder: str) -> None:
 
 def tag_log(records: DataFrame, log: str) -> DataFrame:
     return records.select(F.lit(log).alias("log"), *RECORD_COLUMNS)
+
+
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Records from a DataFrame shaped like Spark's Kafka source.
+
+    ``key`` and ``value`` bytes become UTF-8 text, the broker ``timestamp`` the
+    record time, ``partition`` and ``offset`` the record's ``part_id`` and
+    ``seq``. Works for ``spark.read`` and ``spark.readStream`` with
+    ``startingOffsets=earliest``; the Kafka connector itself must be on the
+    classpath.
+    """
+    return df.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").cast("timestamp").alias("ts"),
+        F.col("partition").cast("int").alias("part_id"),
+        F.col("offset").cast("bigint").alias("seq"),
+    )
+
+
+def to_kafka(records: DataFrame) -> DataFrame:
+    """Records as the ``key``/``value`` columns Spark's Kafka sink writes (nulls stay tombstones)."""
+    return records.select(F.col("key").alias("key"), F.col("value").alias("value"))

@@ -107,3 +107,16 @@ def test_position_text_parse_and_two_decimals(spark, text, x, shown):
         parse_position("x").alias("x"), two_decimals(parse_position("x")).alias("s")
     ).first()
     assert (row.x, row.s) == (x, shown)
+
+
+def test_kafka_shaped_rows_map_to_records(spark):
+    import datetime as dt
+
+    from keyledger.sources.logs import from_kafka
+
+    # Made-up broker rows: key and value bytes, a null value as a tombstone.
+    rows = [(b"7", b"Ann", dt.datetime(2026, 2, 2), 3, 10), (b"7", None, dt.datetime(2026, 2, 3), 3, 11)]
+    df = spark.createDataFrame(rows, "key binary, value binary, timestamp timestamp, partition int, offset long")
+    got = [tuple(r) for r in from_kafka(df).orderBy("seq").collect()]
+    assert got == [("7", "Ann", dt.datetime(2026, 2, 2), 3, 10), ("7", None, dt.datetime(2026, 2, 3), 3, 11)]
+    assert tables.latest(from_kafka(df)).count() == 0
