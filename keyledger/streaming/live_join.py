@@ -68,58 +68,68 @@ def tagged_stream(events: DataFrame, changelog: DataFrame) -> DataFrame:
     return ev.unionByName(ch)
 
 
-def _cummax_from(values: pd.Series, start: int) -> np.ndarray:
-    arr = values.to_numpy(dtype="int64")
-    if len(arr) == 0:
-        return arr
-    arr = np.maximum.accumulate(np.concatenate([[start], arr]))[1:]
-    return arr
+def _running_max(values: np.ndarray, start: int) -> np.ndarray:
+    """Running max of ``values`` seeded with ``start`` (the max carried in state)."""
+    if len(values) == 0:
+        return values
+    return np.maximum.accumulate(np.concatenate([[start], values]))[1:]
 
 
 def apply_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one key's micro-batch to its state and emit its events."""
+    """Apply one key's micro-batch to its state and emit its events (numpy on the batch's columns)."""
     (k,) = key
     if state.exists:
         name_seq, has_name, name, name_max, event_max, event_seq = state.get
     else:
         name_seq, has_name, name, name_max, event_max, event_seq = _NONE, False, None, _NONE, _NONE, _NONE
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.drop_duplicates(subset=["side", "part_id", "seq"])
-
-    names = rows[(rows["side"] == NAME_SIDE) & (rows["seq"] > name_seq)].sort_values("seq", kind="stable")
-    events = rows[(rows["side"] == EVENT_SIDE) & (rows["seq"] > event_seq)].sort_values("seq", kind="stable")
-    names = names.assign(eff_us=_cummax_from(names["ts_us"], name_max))
-    events = events.assign(eff_us=_cummax_from(events["ts_us"], event_max))
-
-    both = pd.concat([names, events], ignore_index=True).sort_values(["eff_us", "side", "seq"], kind="stable")
-    is_name = (both["side"] == NAME_SIDE).to_numpy()
-    # Position of the last changelog record at or before each row; -1 means "from state".
-    idx = np.where(is_name, np.arange(len(both)), -1)
-    last = np.maximum.accumulate(idx) if len(idx) else idx
-    values = both["value"].to_numpy(dtype=object)
-    looked = np.where(last >= 0, values[np.maximum(last, 0)], name)
-    matched = np.where(last >= 0, True, has_name) & pd.notna(looked)
-    out = both.assign(name=looked, matched=matched)[~is_name]
-    if len(out):
+    parts = list(chunks)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    side = pdf["side"].to_numpy(dtype="int64")
+    seq = pdf["seq"].to_numpy(dtype="int64")
+    part = pdf["part_id"].to_numpy(dtype="int64")
+    ts = pdf["ts_us"].to_numpy(dtype="int64")
+    val = pdf["value"].to_numpy(dtype=object)
+
+    # Each side in log order, copies (same side, part_id, seq) once, records already applied skipped.
+    order = np.lexsort((part, seq, side))
+    side, seq, part, ts, val = side[order], seq[order], part[order], ts[order], val[order]
+    keep = np.ones(len(seq), dtype=bool)
+    keep[1:] = (side[1:] != side[:-1]) | (seq[1:] != seq[:-1]) | (part[1:] != part[:-1])
+    keep &= np.where(side == NAME_SIDE, seq > name_seq, seq > event_seq)
+    side, seq, part, ts, val = side[keep], seq[keep], part[keep], ts[keep], val[keep]
+    is_name = side == NAME_SIDE
+    eff = np.empty(len(seq), dtype="int64")
+    eff[is_name] = _running_max(ts[is_name], name_max)
+    eff[~is_name] = _running_max(ts[~is_name], event_max)
+
+    # Apply in (eff_ts, side, seq) order: each event takes the last name record before it.
+    order = np.lexsort((seq, side, eff))
+    side, seq, part, eff, val, is_name = side[order], seq[order], part[order], eff[order], val[order], is_name[order]
+    last = np.maximum.accumulate(np.where(is_name, np.arange(len(seq)), -1)) if len(seq) else np.zeros(0, "int64")
+    from_batch = last >= 0
+    looked = np.where(from_batch, val[np.maximum(last, 0)], name)
+    matched = np.where(from_batch, True, has_name) & pd.notna(looked)
+    ev = ~is_name
+    if ev.any():
         yield pd.DataFrame(
             {
-                "part_id": out["part_id"].astype("int32"),
-                "seq": out["seq"].astype("int64"),
+                "part_id": part[ev].astype("int32"),
+                "seq": seq[ev],
                 "key": k,
-                "location": out["value"],
-                "name": out["name"].where(out["matched"], None),
-                "matched": out["matched"].astype(bool),
-                "eff_us": out["eff_us"].astype("int64"),
+                "location": val[ev],
+                "name": np.where(matched[ev], looked[ev], None),
+                "matched": matched[ev],
+                "eff_us": eff[ev],
             }
         )
-
-    if len(names):
-        tail = names.iloc[-1]
-        name_seq, has_name, name = int(tail["seq"]), True, tail["value"]
-        name_max = int(names["eff_us"].iloc[-1])
-    if len(events):
-        event_seq = int(events["seq"].iloc[-1])
-        event_max = int(events["eff_us"].iloc[-1])
+    if is_name.any():
+        i = np.flatnonzero(is_name)[-1]
+        name_seq, has_name, name = int(seq[i]), True, val[i]
+        name_max = int(eff[i])
+    if ev.any():
+        j = np.flatnonzero(ev)
+        event_seq = int(seq[j].max())
+        event_max = int(eff[j].max())
     state.update((name_seq, has_name, name if pd.notna(name) else None, name_max, event_max, event_seq))
 
 
