@@ -103,16 +103,62 @@ def asof_lookup(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
     )
 
 
+def asof_enrich(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None,
+                last_named: bool = False) -> DataFrame:
+    """Usable events of raw logs with ``eff_ts`` and ``_deciding`` (see :func:`asof_lookup`).
+
+    When no key holds more than ``keyledger.rowsPerKeyTask`` rows of the two
+    logs together, the whole job runs on one hash partitioning by key: copy
+    removal, both ``eff_ts`` scans and the as-of scan share a single
+    exchange. Otherwise hot keys take the chunked path. With ``last_named``
+    the result also carries ``_last_named``, the key's latest ``eff_ts`` of a
+    non-null changelog value.
+    """
+    from keyledger.operators.records import prepare_logs
+    from keyledger.session import rows_per_key_task
+
+    ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    ch = changelog.where(F.col("key").isNotNull())
+    tagged = ev.select(F.lit(1).alias("_side"), *RECORD_COLUMNS).unionByName(
+        ch.select(F.lit(0).alias("_side"), *RECORD_COLUMNS)
+    )
+    limit = rows_per_task or rows_per_key_task(tagged.sparkSession)
+    hot = tagged.groupBy("key").count().where(F.col("count") > F.lit(limit)).limit(1).count()
+    if hot:
+        ev_e, ch_e = prepare_logs(events, changelog, rows_per_task)
+        out = asof_lookup(ev_e, ch_e, rows_per_task)
+        if last_named:
+            named = ch_e.where(F.col("value").isNotNull()).groupBy(F.col("key").alias("_k")).agg(
+                F.max(EFF_TS).alias("_last_named")
+            )
+            out = out.join(named, out["key"] == named["_k"], "left").drop("_k")
+        return out
+    d = tagged.repartition("key").distinct()
+    per_log = Window.partitionBy("key", "_side").orderBy("seq", "part_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    d = d.withColumn(EFF_TS, F.max("ts").over(per_log))
+    rec = F.struct(F.col("value"), F.col("seq"), F.col(EFF_TS)).cast("struct<value:string,seq:bigint,eff_ts:timestamp>")
+    in_order = Window.partitionBy("key").orderBy(EFF_TS, "_side", "seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    d = d.withColumn("_deciding", F.last(F.when(F.col("_side") == 0, rec), ignorenulls=True).over(in_order))
+    cols = ["key", "part_id", "seq", "value", "ts", EFF_TS, "_deciding"]
+    if last_named:
+        whole_key = Window.partitionBy("key")
+        named = F.when((F.col("_side") == 0) & F.col("value").isNotNull(), F.col(EFF_TS))
+        d = d.withColumn("_last_named", F.max(named).over(whole_key))
+        cols.append("_last_named")
+    return d.where(F.col("_side") == 1).select(*cols)
+
+
 def asof_left_join(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """As-of left join: ``part_id, seq, key, location, name, eff_ts``; name null on a miss.
 
     ``events`` and ``changelog`` are raw logs; copies are dropped, events
     without key or value and changelog records without key are skipped.
     """
-    from keyledger.operators.records import prepare_logs
-
-    ev, ch = prepare_logs(events, changelog, rows_per_task)
-    looked = asof_lookup(ev, ch, rows_per_task)
+    looked = asof_enrich(events, changelog, rows_per_task)
     return looked.select(
         "part_id", "seq", "key", F.col("value").alias("location"),
         F.col("_deciding.value").alias("name"), EFF_TS, "_deciding",

@@ -159,15 +159,10 @@ STALE_NAME_EVENTS_SQL = with_logs(
 def unmatched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event that found no name, with why: never named by then, or deleted."""
     ev, ch = load_logs(spark, tables_dir)
-    ev_e, ch_e = records.prepare_logs(ev, ch)
-    j = joins.asof_lookup(ev_e, ch_e).where(F.col("_deciding.value").isNull())
-    last_named = ch_e.where(F.col("value").isNotNull()).groupBy(F.col("key").alias("_k")).agg(
-        F.max("eff_ts").alias("_last_named")
-    )
-    out = j.join(last_named, j["key"] == last_named["_k"], "left")
+    j = joins.asof_enrich(ev, ch, last_named=True).where(F.col("_deciding.value").isNull())
     reason = F.when(F.col("_deciding").isNotNull(), "deleted").otherwise("never_named")
     later = F.coalesce(F.col("_last_named") > F.col("eff_ts"), F.lit(False))
-    return out.select("part_id", "seq", "key", reason.alias("reason"), later.alias("named_later"))
+    return j.select("part_id", "seq", "key", reason.alias("reason"), later.alias("named_later"))
 
 
 UNMATCHED_EVENTS_SQL = with_logs(

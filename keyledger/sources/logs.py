@@ -71,12 +71,14 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
-    """One row per record: rows equal in ``(part_id, seq)`` are copies.
+    """One row per record: rows equal in ``(part_id, seq)`` are copies of one record.
 
-    Planned as a hash aggregate with a map-side partial step, so a record
-    replayed many times is collapsed in each map task before the shuffle.
+    A replay repeats the whole row, so removing equal rows removes copies.
+    Grouping on whole rows plans as a hash aggregate with a map-side partial
+    step (no sort), so a record replayed many times is collapsed in each map
+    task before the shuffle.
     """
-    return records.dropDuplicates(["part_id", "seq"])
+    return records.distinct()
 
 
 def usable_events(records: DataFrame) -> DataFrame:
