@@ -22,7 +22,7 @@ def _c(col: str | Column) -> Column:
 
 def trim_blanks(col: str | Column) -> Column:
     """Remove leading and trailing spaces and tabs only."""
-    return F.regexp_replace(_c(col), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(_c(col), F.lit(" \t"))
 
 
 def parse_position(col: str | Column) -> Column:
@@ -33,7 +33,8 @@ def parse_position(col: str | Column) -> Column:
     """
     text = trim_blanks(col)
     num = F.when(text.rlike(POSITION_PATTERN), text.try_cast("double"))
-    return F.when(num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))), num)
+    # The pattern admits no NaN or infinity text; overflow gives infinity, and NaN fails the test too.
+    return F.when(F.abs(num) < F.lit(float("inf")), num)
 
 
 def two_decimals(x: str | Column) -> Column:

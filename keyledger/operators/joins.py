@@ -20,12 +20,14 @@ from keyledger.sources.logs import INFO_LOG, LOCATION_LOG, RECORD_COLUMNS
 EFF_TS = "eff_ts"
 
 
-def with_eff_ts(records: DataFrame, keys: tuple[str, ...] = ("key",), rows_per_task: int | None = None) -> DataFrame:
+def with_eff_ts(records: DataFrame, keys: tuple[str, ...] = ("key",), rows_per_task: int | None = None,
+                distinct_first: bool = False) -> DataFrame:
     """Add ``eff_ts``: running max of ``ts`` per key in ``seq`` order.
 
-    Pass ``keys=("log", "key")`` to compute it for several logs in one pass.
+    Pass ``keys=("log", "key")`` to compute it for several logs in one pass,
+    and ``distinct_first`` to drop copied rows on the way.
     """
-    return keyed.running_max(records, list(keys), ["seq", "part_id"], "seq", "ts", EFF_TS, rows_per_task)
+    return keyed.running_max(records, list(keys), ["seq", "part_id"], "seq", "ts", EFF_TS, rows_per_task, distinct_first)
 
 
 def logs_with_eff_ts(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None):

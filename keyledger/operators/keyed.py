@@ -80,19 +80,27 @@ def with_chunks(df: DataFrame, keys: Sequence[str], position: str | Column,
     return joined.select(*[F.col(c) for c in df.columns], F.col(_N), chunk.alias(CHUNK))
 
 
+def _distinct(df: DataFrame, keys: Sequence[str], plan: DataFrame | None) -> DataFrame:
+    """Drop equal rows. Without hot keys, on the key partitioning the scan needs anyway
+    (no key, so no group of copies, exceeds the task budget); with hot keys, with a map-side
+    partial step first."""
+    return df.repartition(*keys).distinct() if plan is None else df.distinct()
+
+
 def all_chunks(plan: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``(key, chunk)`` of the hot keys, from the plan alone."""
     return plan.select(*keys, F.explode(F.sequence(F.lit(0), F.col(_N) - 1)).alias(CHUNK))
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], position: str | Column,
-                value: str, out: str, rows_per_task: int | None = None) -> DataFrame:
+                value: str, out: str, rows_per_task: int | None = None, distinct_first: bool = False) -> DataFrame:
     """``out`` = the largest ``value`` among rows of the same key up to and including this one.
 
     Rows are taken in ``order``; ``position`` must lead that order (a numeric
     column such as the log position) and is used to cut hot keys.
     """
     plan = hot_key_ranges(df, keys, position, rows_per_task)
+    df = _distinct(df, keys, plan) if distinct_first else df
     d = with_chunks(df, keys, position, plan)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if plan is None:
@@ -108,13 +116,14 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column,
                   columns: Sequence[str], out: str, direction: int = -1,
-                  rows_per_task: int | None = None) -> DataFrame:
+                  rows_per_task: int | None = None, distinct_first: bool = False) -> DataFrame:
     """``out`` = struct of ``columns`` from the previous (-1) or next (+1) row of the same key.
 
     Null for the first (or last) row of a key. ``order`` names the ordering
     columns, led by ``position``; they must order a key's rows strictly.
     """
     plan = hot_key_ranges(df, keys, position, rows_per_task)
+    df = _distinct(df, keys, plan) if distinct_first else df
     d = with_chunks(df, keys, position, plan)
     row = F.struct(*[F.col(c) for c in columns])
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
@@ -132,9 +141,10 @@ def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], posi
 
 
 def rank_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column, out: str,
-                rows_per_task: int | None = None) -> DataFrame:
+                rows_per_task: int | None = None, distinct_first: bool = False) -> DataFrame:
     """``out`` = 1-based rank of the row among its key's rows in ``order`` (led by ``position``)."""
     plan = hot_key_ranges(df, keys, position, rows_per_task)
+    df = _distinct(df, keys, plan) if distinct_first else df
     d = with_chunks(df, keys, position, plan)
     local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(*order))
     if plan is None:

@@ -69,7 +69,7 @@ def history(changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame
     """
     from keyledger.operators.joins import EFF_TS, with_eff_ts
 
-    ch = with_eff_ts(keyed_changelog(dedup_records(changelog)), rows_per_task=rows_per_task)
+    ch = with_eff_ts(keyed_changelog(changelog), rows_per_task=rows_per_task, distinct_first=True)
     nxt = keyed.neighbour_row(ch, ["key"], ["seq"], "seq", [EFF_TS], "_next", +1, rows_per_task)
     return nxt.where(F.col("value").isNotNull()).select(
         "key", "seq", "value", F.col(EFF_TS).alias("valid_from"), F.col("_next.eff_ts").alias("valid_to")
@@ -117,8 +117,8 @@ def daily_live(changelog: DataFrame, rows_per_task: int | None = None) -> DataFr
 
 def rename_stats(changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Per key: records, tombstones, renames, revivals and distinct names, in seq order."""
-    ch = keyed_changelog(dedup_records(changelog))
-    prev = keyed.neighbour_row(ch, ["key"], ["seq"], "seq", ["value"], "_prev", -1, rows_per_task)
+    ch = keyed_changelog(changelog)
+    prev = keyed.neighbour_row(ch, ["key"], ["seq"], "seq", ["value"], "_prev", -1, rows_per_task, distinct_first=True)
     has_prev = F.col("_prev").isNotNull()
     pv = F.col("_prev.value")
     v = F.col("value")

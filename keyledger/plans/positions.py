@@ -82,7 +82,7 @@ CURRENT_LOCATIONS_SQL = with_logs(
 
 def observed_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed actually moved between consecutive parsed events of each user."""
-    ev = dedup_records(locations(spark, tables_dir)).where(F.col("key").isNotNull())
+    ev = locations(spark, tables_dir).where(F.col("key").isNotNull())
     return positions.observed_speeds(ev)
 
 
@@ -167,13 +167,14 @@ KEY_SKEW_TOP_SQL = with_logs(
 
 def movement_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's events split into sessions by silences of more than a minute."""
-    ev = usable_events(dedup_records(locations(spark, tables_dir)))
-    return sessions(ev)
+    return sessions(usable_events(locations(spark, tables_dir)))
 
 
 def sessions(events: DataFrame, gap_seconds: int = 60, rows_per_task: int | None = None) -> DataFrame:
     """Sessions per key: a new one starts where the gap to the previous event's ts exceeds the limit.
 
+    ``events`` may hold copied rows; they are dropped on the key partitioning.
+
     Each event learns its predecessor in ``(ts, seq)`` order; session starts
     are carried forward as a running maximum of start times, and the
     sessions are then an aggregation. Hot keys are cut by time.
@@ -181,7 +182,9 @@ def sessions(events: DataFrame, gap_seconds: int = 60, rows_per_task: int | None
     from keyledger.functions.columns import epoch_micros
 
     d = events.select("key", "ts", "seq", "part_id", epoch_micros("ts").alias("_us"))
-    prev = keyed.neighbour_row(d, ["key"], ["_us", "seq", "part_id"], "_us", ["_us"], "_prev", -1, rows_per_task)
+    prev = keyed.neighbour_row(
+        d, ["key"], ["_us", "seq", "part_id"], "_us", ["_us"], "_prev", -1, rows_per_task, distinct_first=True
+    )
     starts = prev.withColumn(
         "_start",
         F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev._us") > gap_seconds * 1_000_000), F.col("_us")),

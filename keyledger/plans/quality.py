@@ -157,7 +157,7 @@ SELECT key, count(*) FILTER (WHERE log = 'info') AS name_records, count(*) FILTE
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location records carrying an earlier time than a record before them of the same key."""
     _, loc = _logs(spark, tables_dir)
-    recs = joins.with_eff_ts(dedup_records(loc).where(F.col("key").isNotNull()))
+    recs = joins.with_eff_ts(loc.where(F.col("key").isNotNull()), distinct_first=True)
     return recs.where(F.col("ts") < F.col("eff_ts")).select(
         "part_id", "seq", "key", "ts", "eff_ts", seconds_between("eff_ts", "ts").alias("lag_seconds")
     )
