@@ -35,10 +35,10 @@ def hot_key_ranges(df: DataFrame, keys: Sequence[str], position: str | Column,
     """Chunk plan for keys with more than ``rows_per_task`` rows, or None if there are none.
 
     One row per hot key: the number of chunks and the position range to cut.
-    The plan has at most ``rows / rows_per_task`` rows, and it is counted
-    before use: a plan within ``keyledger.maxBroadcastKeys`` is brought to
-    the driver and broadcast, a larger one is checkpointed and joined with a
-    shuffle.
+    The plan has at most ``rows / rows_per_task`` rows. At most
+    ``keyledger.maxBroadcastKeys + 1`` of them are fetched: a plan within that
+    bound is broadcast from the driver, a larger one is checkpointed to the
+    shared folder and joined with a shuffle.
     """
     spark = df.sparkSession
     limit = rows_per_task or rows_per_key_task(spark)
@@ -54,12 +54,12 @@ def hot_key_ranges(df: DataFrame, keys: Sequence[str], position: str | Column,
             (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double").alias(_SPAN),
         )
     )
-    n_hot = stats.count()
-    if n_hot == 0:
+    cap = max_broadcast_keys(spark)
+    rows = stats.limit(cap + 1).collect()
+    if not rows:
         return None
-    if n_hot <= max_broadcast_keys(spark):
-        local = spark.createDataFrame(stats.collect(), schema=stats.schema)
-        return F.broadcast(local)
+    if len(rows) <= cap:
+        return F.broadcast(spark.createDataFrame(rows, schema=stats.schema))
     return stats.checkpoint()
 
 
