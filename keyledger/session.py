@@ -31,14 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names shared storage every executor can reach.
     Only when the session leaves it unset (a local run or a test) is a fresh
-    local folder made and set, so later calls in the session reuse it.
+    local folder made and set as the context's checkpoint folder, so later
+    calls in the session reuse it.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="keyledger-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyledger-"))
+        path = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
