@@ -21,7 +21,7 @@ from keyledger.plans import positions as batch_positions
 from keyledger.plans import tables as batch_tables
 from keyledger.plans.positions import parse_sql
 from keyledger.plans.sql import with_logs
-from keyledger.session import new_run_dir
+from keyledger.session import max_bytes_per_trigger, new_run_dir
 from keyledger.sources.logs import RECORD_COLUMNS, RECORD_SCHEMA, read_log, read_log_stream
 from keyledger.streaming import sinks
 from keyledger.streaming import tables as live_tables
@@ -32,7 +32,8 @@ INFO_GLOB = "user_info_log.parquet"
 
 
 def _stream(spark: SparkSession, folder: str, glob: str | None, max_files: int | None = None) -> DataFrame:
-    return read_log_stream(spark, folder, glob, max_files)
+    """A log stream whose micro-batches are capped by files, or else by ``keyledger.maxBytesPerTrigger``."""
+    return read_log_stream(spark, folder, glob, max_files, max_bytes_per_trigger(spark))
 
 
 def _run(query) -> None:

@@ -18,6 +18,15 @@ MAX_BROADCAST_KEYS_CONF = "keyledger.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 200_000
 
 
+# Session setting capping the input bytes (a whole number) of one micro-batch of the streaming jobs.
+MAX_BYTES_PER_TRIGGER_CONF = "keyledger.maxBytesPerTrigger"
+DEFAULT_MAX_BYTES_PER_TRIGGER = str(1 << 30)
+
+
+def max_bytes_per_trigger(spark: SparkSession) -> str:
+    return spark.conf.get(MAX_BYTES_PER_TRIGGER_CONF, DEFAULT_MAX_BYTES_PER_TRIGGER)
+
+
 def rows_per_key_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_TASK_CONF, str(DEFAULT_ROWS_PER_KEY_TASK)))
 

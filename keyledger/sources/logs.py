@@ -55,18 +55,22 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Read a log folder as a stream from its earliest file.
 
     Each file is read once; the query's checkpoint records which files were
     taken, so a restart resumes after the last committed micro-batch.
     ``file_glob`` selects the log's files when a folder holds several tables.
+    A cap per trigger (files or bytes) bounds each micro-batch, and with it
+    what one key can bring to one task of a stateful step.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder).select(*RECORD_COLUMNS)
 
 
