@@ -15,20 +15,30 @@ from pyspark.sql import functions as F
 
 
 def components(edges: DataFrame, node: str = "key", via: str = "value", max_rounds: int = 10_000) -> DataFrame:
-    """``node, group_id, group_size``; group_id is the smallest node (code-point order) of its component."""
+    """``node, group_id, group_size``; group_id is the smallest node (code-point order) of its component.
+
+    Each round takes minima across the edges, then lets every node jump to
+    the label of the node its label names (pointer jumping), so long chains
+    collapse in a logarithmic number of rounds instead of one hop per round.
+    """
     e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v")).distinct().checkpoint()
     labels = e.select("_n").distinct().select("_n", F.col("_n").alias("_label")).checkpoint()
     for _ in range(max_rounds):
         via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))
         proposed = e.join(via_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_new"))
-        updated = (
-            labels.join(proposed, "_n", "left")
-            .select("_n", F.least(F.col("_label"), F.coalesce("_new", "_label")).alias("_label"),
-                    (F.col("_new") < F.col("_label")).alias("_moved"))
+        stepped = labels.join(proposed, "_n", "left").select(
+            "_n", F.col("_label").alias("_old"), F.least(F.col("_label"), F.coalesce("_new", "_label")).alias("_label")
+        )
+        target = stepped.select(F.col("_n").alias("_t"), F.col("_label").alias("_tl"))
+        jumped = (
+            stepped.join(target, stepped["_label"] == target["_t"], "left")
+            .select("_n", F.least(F.col("_label"), F.coalesce("_tl", "_label")).alias("_label"), "_old")
+            .withColumn("_moved", F.col("_label") < F.col("_old"))
+            .drop("_old")
             .checkpoint()
         )
-        moved = updated.where("_moved").count()
-        labels = updated.select("_n", "_label")
+        moved = jumped.where("_moved").count()
+        labels = jumped.select("_n", "_label")
         if moved == 0:
             break
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("group_size"))
