@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators import keyed
-from keyledger.sources.logs import RECORD_COLUMNS, dedup_records, keyed_changelog
+from keyledger.sources.logs import RECORD_COLUMNS, keyed_changelog
 
 
 def _last_record(changelog: DataFrame, columns: list[str]) -> DataFrame:

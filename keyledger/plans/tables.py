@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import user_line
 from keyledger.operators import graph, records, tables
 from keyledger.plans.sql import with_logs
 from keyledger.session import new_run_dir
@@ -221,7 +220,3 @@ DROP_NULL_RECORDS_SQL = with_logs(
     "SELECT 'location' AS log, key, value, ts, part_id, seq FROM loc "
     "UNION ALL SELECT 'info', key, value, ts, part_id, seq FROM info"
 )
-
-
-def store_lines(table: DataFrame) -> DataFrame:
-    return table.select("key", "value", user_line("key", "value").alias("line"))

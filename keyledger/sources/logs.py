@@ -117,10 +117,6 @@ def append_records(records: DataFrame, folder: str) -> None:
     records.select(*RECORD_COLUMNS).write.mode("append").parquet(folder)
 
 
-def tag_log(records: DataFrame, log: str) -> DataFrame:
-    return records.select(F.lit(log).alias("log"), *RECORD_COLUMNS)
-
-
 def from_kafka(df: DataFrame) -> DataFrame:
     """Records from a DataFrame shaped like Spark's Kafka source.
 
