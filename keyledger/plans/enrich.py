@@ -170,3 +170,35 @@ UNMATCHED_EVENTS_SQL = with_logs(
     "EXISTS (SELECT 1 FROM info_e i WHERE i.key = j.key AND i.value IS NOT NULL AND i.eff_ts > j.eff_ts) AS named_later "
     "FROM joined j WHERE j.name IS NULL"
 )
+
+
+def snapshot_names_then(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each producer snapshot with the name its user held at ``taken_at``.
+
+    The snapshot table is read as a location log (user as key, reading id as
+    ``seq``, ``taken_at`` as time), so the same as-of rule applies: the name
+    record in force at the reading's ``eff_ts``, or null. Readings without
+    position text are skipped, like events without a value.
+    """
+    from keyledger.operators.positions import parse_position
+    from keyledger.sources.logs import read_table, to_records
+
+    snaps = read_table(spark, tables_dir, "position_snapshots")
+    as_log = to_records(snaps, "user_id", "x", "taken_at", "snapshot_id")
+    _, ch = load_logs(spark, tables_dir)
+    j = joins.asof_left_join(as_log, ch)
+    return j.select(
+        F.col("seq").alias("snapshot_id"), F.col("key").alias("user_id"),
+        parse_position("location").alias("x"), "name",
+    )
+
+
+SNAPSHOT_NAMES_THEN_SQL = with_logs(
+    "SELECT s.snapshot_id, s.user_id, s.x, v.value AS name FROM ("
+    "  SELECT snapshot_id, user_id, x_raw, "
+    "    CASE WHEN regexp_full_match(trim(x_raw, ' ' || chr(9)), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "      AND isfinite(TRY_CAST(trim(x_raw, ' ' || chr(9)) AS DOUBLE)) THEN TRY_CAST(trim(x_raw, ' ' || chr(9)) AS DOUBLE) END AS x, "
+    "    max(taken_at) OVER (PARTITION BY user_id ORDER BY snapshot_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eff_ts "
+    "  FROM (SELECT snapshot_id, user_id, x AS x_raw, taken_at FROM position_snapshots WHERE x IS NOT NULL)"
+    ") s ASOF LEFT JOIN info_v v ON s.user_id = v.key AND s.eff_ts >= v.eff_ts"
+)
