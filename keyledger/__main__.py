@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         from keyledger.plans.live import run_monitor_locations
 
         result = run_monitor_locations(spark, args.locations, args.names, args.output, trigger=trigger)
-        result.where("kind = 'user'").select("line").write.mode("overwrite").text(f"{args.output}/user_dump")
+        result.where("kind = 'user'").select("line").write.text(f"{args.output}/user_dump")
     elif args.job == "quarantine":
         from keyledger.plans.quality import run_quarantine
 
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         for mod in (enrich, feeds, live, positions, quality, tables):
             fn = getattr(mod, args.name or "", None)
             if callable(fn):
-                fn(spark, args.tables).write.mode("overwrite").parquet(args.output)
+                fn(spark, args.tables).write.parquet(args.output)
                 break
         else:
             raise SystemExit(f"unknown job {args.name!r}")

@@ -69,9 +69,9 @@ def enriched(ev: DataFrame, ch: DataFrame) -> DataFrame:
 def run_enrich_locations(spark: SparkSession, location_log: str, name_log: str, output: str) -> DataFrame:
     """Batch enricher from log folders to ``output``: rows as Parquet, lines as text."""
     ev, ch = read_log(spark, location_log), read_log(spark, name_log)
-    enriched(ev, ch).write.mode("overwrite").parquet(f"{output}/rows")
+    enriched(ev, ch).write.parquet(f"{output}/rows")
     rows = spark.read.parquet(f"{output}/rows")
-    rows.select("line").write.mode("overwrite").text(f"{output}/lines")
+    rows.select("line").write.text(f"{output}/lines")
     return rows.select("part_id", "seq", "key", "value", "is_matched", "line")
 
 

@@ -44,7 +44,8 @@ def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log:
 
     Record seqs are ``base`` plus the line's rank within its key, so a rerun
     over the same lines produces the same records; those already in the log
-    (same ``part_id`` and ``seq``) are not appended again.
+    (same ``part_id`` and ``seq``) and rejects already set aside (same
+    ``line_id``) are not appended again.
     """
     split = number_by_key(split_keyed_lines(lines), base=base)
     rows = split.select("line_id", "accepted", "key", "value", "seq")
@@ -59,7 +60,11 @@ def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log:
         ).select("seq")
         recs = recs.join(have, "seq", "left_anti")
     append_records(recs.select(*RECORD_COLUMNS), name_log)
-    split.where(~F.col("accepted")).select("line_id", "line").write.mode("overwrite").parquet(rejects)
+    bad = split.where(~F.col("accepted")).select("line_id", "line")
+    rej_path = spark._jvm.org.apache.hadoop.fs.Path(rejects)
+    if rej_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(rej_path):
+        bad = bad.join(spark.read.parquet(rejects).select("line_id"), "line_id", "left_anti")
+    bad.write.mode("append").parquet(rejects)
     return rows
 
 
@@ -121,7 +126,7 @@ def run_publish_feeds(spark: SparkSession, roster: DataFrame, snapshots: DataFra
             (F.lit(after + 1) + F.monotonically_increasing_id()).cast("long").alias("seq"),
         )
     )
-    staged.write.mode("overwrite").parquet(f"{output}/staged_locations")
+    staged.write.parquet(f"{output}/staged_locations")
     staged = spark.read.parquet(f"{output}/staged_locations")
     append_records(staged.select(*RECORD_COLUMNS), loc)
     users = read_log(spark, info).select(

@@ -71,16 +71,16 @@ LOG_SOURCE_SQL = "SELECT DISTINCT key, value, ts, part_id, seq FROM user_locatio
 
 def run_record_sink(spark: SparkSession, folder: str, output: str, glob: str | None = None,
                     trigger: dict | None = None) -> DataFrame:
-    """Write one report line per usable record to ``output/lines``, exactly once per record."""
+    """Write one report line per usable record as text under ``output/batches``, exactly once per record."""
     recs = _stream(spark, folder, glob).dropDuplicates(["part_id", "seq"])
     usable = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     lines = usable.select("part_id", "seq", location_line("key", "value").alias("line"))
     q = (
-        lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/rows", f"{output}/lines"))
+        lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q)
-    return sinks.read_committed(spark, f"{output}/rows", lines.schema)
+    return sinks.read_committed(spark, f"{output}/batches", lines.schema)
 
 
 def record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,16 +154,16 @@ def enrich_rows(joined: DataFrame) -> DataFrame:
 def run_enrich_locations_live(spark: SparkSession, location_folder: str, info_folder: str, output: str,
                               location_glob: str | None = None, info_glob: str | None = None,
                               trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
-    """The enricher as a stream: rows to ``output/rows``, report lines to ``output/lines``."""
+    """The enricher as a stream: rows and report lines per committed batch under ``output/batches``."""
     ev = _stream(spark, location_folder, location_glob, max_files)
     ch = _stream(spark, info_folder, info_glob, max_files)
     rows = enrich_rows(live_join(ev, ch))
     q = (
-        rows.writeStream.foreachBatch(sinks.rows_writer(f"{output}/rows", f"{output}/lines"))
+        rows.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q)
-    return sinks.read_committed(spark, f"{output}/rows", rows.schema)
+    return sinks.read_committed(spark, f"{output}/batches", rows.schema)
 
 
 def enrich_locations_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,14 +192,14 @@ def run_snapshot_enrich_live(spark: SparkSession, location_folder: str, info_log
         return enrich_rows(j.select("part_id", "seq", "key", F.col("value").alias("location"), "name"))
 
     q = (
-        ev.writeStream.foreachBatch(sinks.rows_writer(f"{output}/rows", f"{output}/lines", enrich))
+        ev.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True, enrich))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q)
     schema = "part_id INT, seq BIGINT, key STRING, value STRING, is_matched BOOLEAN, line STRING"
     from pyspark.sql.types import _parse_datatype_string
 
-    return sinks.read_committed(spark, f"{output}/rows", _parse_datatype_string(schema))
+    return sinks.read_committed(spark, f"{output}/batches", _parse_datatype_string(schema))
 
 
 def snapshot_enrich_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def latest_windows(spark: SparkSession, root: str, schema) -> DataFrame:
     batches = store.committed_batches(spark, root)
     if not batches:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*batches).withColumn(
+    rows = spark.read.schema(schema).parquet(*[f"{b}/rows" for b in batches]).withColumn(
         "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1)
     )
     last = F.max_by(F.struct("events", "parsed", "min_x", "max_x"), F.col("_batch"))
@@ -297,7 +297,7 @@ def run_monitor_locations(spark: SparkSession, location_folder: str, info_folder
     recs = _stream(spark, location_folder, location_glob).dropDuplicates(["part_id", "seq"])
     lines = recs.select("part_id", "seq", "key", location_line("key", "value").alias("line"))
     q_lines = (
-        lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/rows", f"{output}/lines"))
+        lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
         .option("checkpointLocation", f"{output}/checkpoint-lines").trigger(**_trigger(trigger)).start()
     )
     q_table = live_tables.materialize(
@@ -307,7 +307,7 @@ def run_monitor_locations(spark: SparkSession, location_folder: str, info_folder
     _run(q_table)
     _run(q_lines)
     dump = live_tables.scan(spark, f"{output}/store")
-    loc = sinks.read_committed(spark, f"{output}/rows", lines.schema)
+    loc = sinks.read_committed(spark, f"{output}/batches", lines.schema)
     return loc.select(F.lit("location").alias("kind"), "part_id", "seq", "key", "line").unionByName(
         dump.select(
             F.lit("user").alias("kind"), F.lit(None).cast("int").alias("part_id"), F.lit(None).cast("bigint").alias("seq"),

@@ -210,10 +210,10 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
 def run_quarantine(spark: SparkSession, log_path: str, output: str) -> DataFrame:
     """Split a location log into a clean log and a quarantine table with reasons."""
     checked = quarantine_reason(dedup_records(read_log(spark, log_path)))
-    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{output}/checked")
+    checked.write.partitionBy("reason").parquet(f"{output}/checked")
     back = spark.read.parquet(f"{output}/checked")
     append_records(back.where(F.col("reason") == "ok").select(*RECORD_COLUMNS), f"{output}/clean_log")
-    back.where(F.col("reason") != "ok").write.mode("overwrite").parquet(f"{output}/quarantine")
+    back.where(F.col("reason") != "ok").write.parquet(f"{output}/quarantine")
     return back.select("part_id", "seq", "reason")
 
 

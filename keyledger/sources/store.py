@@ -5,15 +5,20 @@ base batch plus one batch per merge or micro-batch, each holding only the
 keys it changed: ``key, value, seq`` with a null value for a deleted key.
 Reading applies the changes in ``seq`` order (last write per key wins).
 
-A batch counts once its writer has committed it (Spark writes ``_SUCCESS``
-at job commit); readers list committed batches only, so a scan sees the
-state after some committed batch, never half of one. Writing a batch that is
-already committed does nothing, so a retried micro-batch or a repeated merge
-leaves the table unchanged.
+Each attempt at a batch writes a fresh ``attempt-<id>`` folder and then
+creates the batch's ``_COMMITTED`` marker naming it; creating the marker
+fails if another attempt got there first. Readers take only the attempt a
+marker names, so a scan sees the state after some committed batch, never
+half of one, and nothing is ever overwritten or deleted. Writing a batch
+that is already committed does nothing, so a retried micro-batch or a
+repeated merge leaves the table unchanged. Folders of failed attempts are
+ignored and may be removed by the operator.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,13 +42,24 @@ def batch_path(path: str, batch_id: str) -> str:
     return f"{path.rstrip('/')}/batch={batch_id}"
 
 
+MARKER = "_COMMITTED"
+
+
 def is_committed(spark: SparkSession, path: str, batch_id: str) -> bool:
-    fs, p = _fs(spark, batch_path(path, batch_id) + "/_SUCCESS")
+    fs, p = _fs(spark, f"{batch_path(path, batch_id)}/{MARKER}")
     return bool(fs.exists(p))
 
 
+def _read_marker(spark: SparkSession, fs, marker) -> str:
+    stream = fs.open(marker)
+    try:
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")).strip()
+    finally:
+        stream.close()
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the committed batches of a store, in name order."""
+    """Paths of the committed attempts of a store's batches, in batch order."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
@@ -51,10 +67,32 @@ def committed_batches(spark: SparkSession, path: str) -> list[str]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
             if fs.exists(marker):
-                out.append(status.getPath().toString())
-    return sorted(out)
+                attempt = _read_marker(spark, fs, marker)
+                out.append((name, f"{status.getPath().toString()}/{attempt}"))
+    return [p for _, p in sorted(out)]
+
+
+def commit_attempt(spark: SparkSession, folder: str, write) -> bool:
+    """Run ``write(attempt_path)`` into a fresh attempt folder under ``folder``, then commit it.
+
+    Returns False, writing nothing, when ``folder`` already holds a commit.
+    """
+    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    if fs.exists(marker):
+        return False
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    write(f"{folder}/{attempt}")
+    try:
+        out = fs.create(marker, False)
+    except Exception:
+        return False
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
+    return True
 
 
 def last_per_key(changelog: DataFrame) -> DataFrame:
@@ -70,10 +108,9 @@ def last_per_key(changelog: DataFrame) -> DataFrame:
 
 def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: str) -> bool:
     """Write ``(key, value, seq)`` rows as batch ``batch_id`` unless it is already committed."""
-    if is_committed(spark, path, batch_id):
-        return False
-    rows.select("key", "value", "seq").write.mode("overwrite").parquet(batch_path(path, batch_id))
-    return True
+    return commit_attempt(
+        spark, batch_path(path, batch_id), lambda target: rows.select("key", "value", "seq").write.parquet(target)
+    )
 
 
 def write_table(spark: SparkSession, changelog: DataFrame, path: str, batch_id: str = "base") -> bool:

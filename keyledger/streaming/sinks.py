@@ -2,8 +2,9 @@
 
 ``foreachBatch`` is at-least-once: after a failure Spark replays the last
 micro-batch with the same id. Each batch here goes to its own folder named by
-the batch id, written in overwrite mode and skipped once committed, so a
-replay leaves the output unchanged.
+the batch id and is committed by a marker (see ``keyledger.sources.store``);
+a replay of a committed batch writes nothing, so the output holds every
+batch exactly once.
 """
 
 from __future__ import annotations
@@ -21,35 +22,50 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_rows_and_lines(spark: SparkSession, batch: DataFrame, batch_id: int, rows_root: str,
-                         lines_root: str | None, line_column: str = "line") -> None:
-    """Write a micro-batch's rows as Parquet and, if asked, its lines as text, once per batch id."""
-    rows_dir = batch_folder(rows_root, batch_id)
-    fs, marker = store._fs(spark, rows_dir + "/_SUCCESS")
-    if fs.exists(marker):
+                         with_lines: bool = False, line_column: str = "line") -> None:
+    """Write a micro-batch's rows as Parquet and, if asked, its lines as text, once per batch id.
+
+    Rows and lines go into one attempt folder of the batch (``rows/`` and
+    ``lines/`` inside it), committed together by the batch's marker.
+    """
+    folder = batch_folder(rows_root, batch_id)
+    if store.is_committed(spark, rows_root, f"{batch_id:012d}"):
         return
-    batch.persist()
-    try:
-        if lines_root:
-            batch.select(line_column).write.mode("overwrite").text(batch_folder(lines_root, batch_id))
-        batch.write.mode("overwrite").parquet(rows_dir)
-    finally:
-        batch.unpersist()
 
+    def write(target: str) -> None:
+        batch.persist()
+        try:
+            if with_lines:
+                batch.select(line_column).write.text(f"{target}/lines")
+            batch.write.parquet(f"{target}/rows")
+        finally:
+            batch.unpersist()
+
+    store.commit_attempt(spark, folder, write)
 
-def rows_writer(rows_root: str, lines_root: str | None = None,
+
+def rows_writer(rows_root: str, with_lines: bool = False,
                 transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing rows (and lines) idempotently per batch id."""
+    """A ``foreachBatch`` function writing rows (and their ``line`` column as text) once per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        write_rows_and_lines(batch.sparkSession, out, batch_id, rows_root, lines_root)
+        write_rows_and_lines(batch.sparkSession, out, batch_id, rows_root, with_lines)
 
     return write
 
 
 def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType) -> DataFrame:
-    """All committed batch folders of a rows sink."""
+    """All committed rows of a rows sink."""
     batches = store.committed_batches(spark, rows_root)
     if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*batches)
+    return spark.read.schema(schema).parquet(*[f"{b}/rows" for b in batches])
+
+
+def committed_lines(spark: SparkSession, rows_root: str) -> DataFrame:
+    """All committed report lines of a rows-and-lines sink."""
+    batches = store.committed_batches(spark, rows_root)
+    if not batches:
+        return spark.createDataFrame([], "value string")
+    return spark.read.text([f"{b}/lines" for b in batches])

@@ -120,8 +120,10 @@ def test_alerts_and_lines_written_once_across_restarts(spark):
     lines = live.run_record_sink(spark, f"{work}/loc", f"{work}/sink")
     assert_same(alerts, d, ENDPOINT_ALERTS_SQL)
     assert_same(lines, d, live.RECORD_SINK_SQL)
-    text = spark.read.text(f"{work}/sink/lines/*")
-    assert text.count() == lines.count()
+    from keyledger.streaming.sinks import committed_lines
+
+    text = committed_lines(spark, f"{work}/sink/batches")
+    assert sorted(r.value for r in text.collect()) == sorted(r.line for r in lines.collect())
 
 
 def test_hourly_activity_over_slices_equals_batch(spark):
