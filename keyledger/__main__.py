@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
         from keyledger.plans.quality import run_quarantine
 
         run_quarantine(spark, args.locations, args.output)
-    else:
+    elif args.job == "table":
         from keyledger.plans import enrich, feeds, live, positions, quality, tables
 
         for mod in (enrich, feeds, live, positions, quality, tables):
@@ -59,6 +59,8 @@ def main(argv: list[str] | None = None) -> None:
                 break
         else:
             raise SystemExit(f"unknown job {args.name!r}")
+    if args.continuous:
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

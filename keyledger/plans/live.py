@@ -36,8 +36,17 @@ def _stream(spark: SparkSession, folder: str, glob: str | None, max_files: int |
     return read_log_stream(spark, folder, glob, max_files, max_bytes_per_trigger(spark))
 
 
-def _run(query) -> None:
-    query.awaitTermination()
+def _run(query, trigger: dict | None) -> None:
+    """Wait until the query has taken everything available.
+
+    An ``availableNow`` query (the default) then stops. A continuous one
+    keeps running, so callers can act on caught-up output (such as the
+    monitor's dump) while it goes on.
+    """
+    if "availableNow" in _trigger(trigger) or "once" in _trigger(trigger):
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
     if query.exception():
         raise query.exception()
 
@@ -57,7 +66,7 @@ def run_log_source(spark: SparkSession, folder: str, output: str, glob: str | No
         recs.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**_trigger(trigger)).start(f"{output}/records")
     )
-    _run(q)
+    _run(q, trigger)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{output}/records").select(*RECORD_COLUMNS)
 
 
@@ -79,7 +88,7 @@ def run_record_sink(spark: SparkSession, folder: str, output: str, glob: str | N
         lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
-    _run(q)
+    _run(q, trigger)
     return sinks.read_committed(spark, f"{output}/batches", lines.schema)
 
 
@@ -103,7 +112,7 @@ def run_materialized_table(spark: SparkSession, folder: str, output: str, glob:
     q = live_tables.materialize(
         _stream(spark, folder, glob), f"{output}/store", f"{output}/checkpoint", trigger=_trigger(trigger)
     )
-    _run(q)
+    _run(q, trigger)
     return live_tables.scan(spark, f"{output}/store")
 
 
@@ -132,7 +141,7 @@ def run_stream_table_left_join(spark: SparkSession, location_folder: str, info_f
         joined.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
         .outputMode("append").trigger(**_trigger(trigger)).start(f"{output}/rows")
     )
-    _run(q)
+    _run(q, trigger)
     return spark.read.schema(joined.schema).parquet(f"{output}/rows")
 
 
@@ -162,7 +171,7 @@ def run_enrich_locations_live(spark: SparkSession, location_folder: str, info_fo
         rows.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
-    _run(q)
+    _run(q, trigger)
     return sinks.read_committed(spark, f"{output}/batches", rows.schema)
 
 
@@ -195,7 +204,7 @@ def run_snapshot_enrich_live(spark: SparkSession, location_folder: str, info_log
         ev.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True, enrich))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
-    _run(q)
+    _run(q, trigger)
     schema = "part_id INT, seq BIGINT, key STRING, value STRING, is_matched BOOLEAN, line STRING"
     from pyspark.sql.types import _parse_datatype_string
 
@@ -223,7 +232,7 @@ def run_endpoint_alerts_live(spark: SparkSession, folder: str, output: str, glob
         alerts.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**_trigger(trigger)).start(f"{output}/alerts")
     )
-    _run(q)
+    _run(q, trigger)
     return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
 
 
@@ -252,7 +261,7 @@ def run_hourly_activity(spark: SparkSession, folder: str, output: str, glob: str
         .foreachBatch(sinks.rows_writer(f"{output}/windows"))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
-    _run(q)
+    _run(q, trigger)
     return latest_windows(spark, f"{output}/windows", agg.schema)
 
 
@@ -304,8 +313,8 @@ def run_monitor_locations(spark: SparkSession, location_folder: str, info_folder
         _stream(spark, info_folder, info_glob), f"{output}/store", f"{output}/checkpoint-store",
         trigger=_trigger(trigger),
     )
-    _run(q_table)
-    _run(q_lines)
+    _run(q_table, trigger)
+    _run(q_lines, trigger)
     dump = live_tables.scan(spark, f"{output}/store")
     loc = sinks.read_committed(spark, f"{output}/batches", lines.schema)
     return loc.select(F.lit("location").alias("kind"), "part_id", "seq", "key", "line").unionByName(

@@ -139,3 +139,17 @@ def test_hourly_activity_over_slices_equals_batch(spark):
 def test_record_copies_in_one_batch_count_once(spark):
     log = records(spark, [(1, 0, "a", "x"), (1, 0, "a", "x"), (2, 0, "a", "y")])
     assert dedup_records(log).count() == 2
+
+
+def test_continuous_monitor_dumps_after_catching_up(spark):
+    d = tables("sf0.001")
+    work = tempfile.mkdtemp(prefix="mon-")
+    try:
+        got = live.run_monitor_locations(
+            spark, d, d, work, live.LOCATION_GLOB, live.INFO_GLOB, trigger={"processingTime": "1 second"}
+        )
+        assert len(spark.streams.active) == 2
+        assert_same(got, d, live.MONITOR_LOCATIONS_SQL)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
