@@ -82,3 +82,26 @@ def epoch_micros(col: str | Column) -> Column:
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """(later - earlier) in seconds with microsecond precision, as DOUBLE."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))).cast("double") / F.lit(1_000_000.0)
+
+
+# Calendar arithmetic in UTC, whatever the session time zone.
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(col: str | Column) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(col: str | Column) -> Column:
+    """A timestamp truncated to its UTC hour."""
+    us = F.unix_micros(_c(col))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
+
+
+def utc_moment(text: str) -> Column:
+    """A ``YYYY-MM-DD HH:MM:SS`` wall time read as UTC."""
+    import datetime as dt
+
+    return F.lit(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)).cast("timestamp")

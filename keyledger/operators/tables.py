@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyledger.functions.columns import utc_date, utc_moment
 from keyledger.operators import keyed
 from keyledger.sources.logs import RECORD_COLUMNS, keyed_changelog
 
@@ -39,8 +40,11 @@ def compact(changelog: DataFrame) -> DataFrame:
 
 
 def _as_ts(moment: dt.datetime | str):
+    """A moment as a timestamp literal; wall times without a zone are UTC."""
     if isinstance(moment, str):
-        return F.to_timestamp(F.lit(moment))
+        return utc_moment(moment)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
     return F.lit(moment).cast("timestamp")
 
 
@@ -99,14 +103,14 @@ def daily_live(changelog: DataFrame, rows_per_task: int | None = None) -> DataFr
     ``valid_to``. A running sum over the days (one row per day) gives the count.
     """
     versions = history(changelog, rows_per_task)
-    start = F.to_date("valid_from")
-    stop = F.to_date("valid_to")
+    start = utc_date("valid_from")
+    stop = utc_date("valid_to")
     spans_midnight = versions.where(F.col("valid_to").isNull() | (stop > start))
     deltas = spans_midnight.select(start.alias("day"), F.lit(1).alias("d")).unionByName(
         spans_midnight.where(F.col("valid_to").isNotNull()).select(stop.alias("day"), F.lit(-1).alias("d"))
     )
     per_day = deltas.groupBy("day").agg(F.sum("d").alias("d"))
-    span = changelog.agg(F.to_date(F.min("ts")).alias("lo"), F.to_date(F.max("ts")).alias("hi"))
+    span = changelog.agg(utc_date(F.min("ts")).alias("lo"), utc_date(F.max("ts")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
     # One row per calendar day: the running sum runs in one small task.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

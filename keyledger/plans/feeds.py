@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import location_line
+from keyledger.functions.columns import location_line, utc_moment
 from keyledger.operators.positions import normalize_positions
 from keyledger.plans.positions import parse_sql, two_decimals_sql
 from keyledger.session import new_run_dir
@@ -50,7 +50,7 @@ def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log:
     split = number_by_key(split_keyed_lines(lines), base=base)
     rows = split.select("line_id", "accepted", "key", "value", "seq")
     recs = rows.where("accepted").select(
-        "key", "value", F.to_timestamp(F.lit(ts)).alias("ts"), F.lit(part_id).alias("part_id"), "seq"
+        "key", "value", utc_moment(ts).alias("ts"), F.lit(part_id).alias("part_id"), "seq"
     )
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(name_log)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())

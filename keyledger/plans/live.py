@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import location_line, parse_position, user_line
+from keyledger.functions.columns import location_line, parse_position, user_line, utc_hour
 from keyledger.operators import positions, tables
 from keyledger.operators.records import DEFAULT_NAME
 from keyledger.plans import enrich as batch_enrich
@@ -252,7 +252,7 @@ def run_hourly_activity(spark: SparkSession, folder: str, output: str, glob: str
     recs = _stream(spark, folder, glob).dropDuplicates(["part_id", "seq"])
     usable = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     x = parse_position("value")
-    agg = usable.groupBy("key", F.date_trunc("hour", "ts").alias("window_start")).agg(
+    agg = usable.groupBy("key", utc_hour("ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"), F.count(x).alias("parsed"), F.min(x).alias("min_x"), F.max(x).alias("max_x")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.functions.columns import utc_hour
 from keyledger.operators import keyed, positions, sketches
 from keyledger.plans.sql import with_logs
 from keyledger.sources.logs import dedup_records, read_log, read_table, table_path, usable_events
@@ -129,7 +130,7 @@ def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users per hour of event time, from HLL sketches."""
     ev = usable_events(dedup_records(locations(spark, tables_dir)))
-    hourly = ev.select(F.date_trunc("hour", "ts").alias("hour"), "key")
+    hourly = ev.select(utc_hour("ts").alias("hour"), "key")
     return sketches.approx_distinct_by(hourly, "hour", "key").select("hour", F.col("est").alias("est_users"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.functions.columns import utc_moment
 from keyledger.operators import graph, records, tables
 from keyledger.plans.sql import with_logs
 from keyledger.session import new_run_dir
@@ -195,7 +196,7 @@ def merge_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     The merge is applied twice to show that a repeated merge changes nothing.
     """
     log = dedup_records(name_log(spark, tables_dir))
-    cut = log.where(F.col("ts") >= F.to_timestamp(F.lit(MERGE_SLICE_FROM))).agg(F.min("seq")).first()[0]
+    cut = log.where(F.col("ts") >= utc_moment(MERGE_SLICE_FROM)).agg(F.min("seq")).first()[0]
     if cut is None:
         older, newer = log, log.limit(0)
     else:
