@@ -60,14 +60,14 @@ def _trigger(trigger: dict | None) -> dict:
 
 def run_log_source(spark: SparkSession, folder: str, output: str, glob: str | None = None,
                    trigger: dict | None = None) -> DataFrame:
-    """Copy a log stream to ``output/records`` once per record; return the records read back."""
-    recs = _stream(spark, folder, glob).dropDuplicates(["part_id", "seq"])
+    """Copy a log stream to committed batches under ``output/batches``, once per record."""
     q = (
-        recs.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**_trigger(trigger)).start(f"{output}/records")
+        _stream(spark, folder, glob).writeStream
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, lambda new: {"rows": (new, "parquet")}))
+        .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{output}/records").select(*RECORD_COLUMNS)
+    return sinks.read_committed(spark, f"{output}/batches", RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
 def log_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,18 +78,26 @@ def log_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 LOG_SOURCE_SQL = "SELECT DISTINCT key, value, ts, part_id, seq FROM user_location_log"
 
 
+def _with_lines(new: DataFrame) -> dict:
+    return {"rows": (new, "parquet"), "lines": (new.select("line"), "text")}
+
+
 def run_record_sink(spark: SparkSession, folder: str, output: str, glob: str | None = None,
                     trigger: dict | None = None) -> DataFrame:
     """Write one report line per usable record as text under ``output/batches``, exactly once per record."""
-    recs = _stream(spark, folder, glob).dropDuplicates(["part_id", "seq"])
-    usable = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    lines = usable.select("part_id", "seq", location_line("key", "value").alias("line"))
+
+    def lines(batch: DataFrame) -> DataFrame:
+        usable = batch.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        return usable.select("part_id", "seq", location_line("key", "value").alias("line"))
+
     q = (
-        lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
+        _stream(spark, folder, glob).writeStream
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", lines, _with_lines))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return sinks.read_committed(spark, f"{output}/batches", lines.schema)
+    schema = "part_id INT, seq BIGINT, line STRING"
+    return sinks.read_committed(spark, f"{output}/batches", schema)
 
 
 def record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,26 +197,24 @@ def run_snapshot_enrich_live(spark: SparkSession, location_folder: str, info_log
     names reach later batches; unlike the keyed-state join it needs no state
     and takes names written after an event if they arrive before its batch.
     """
-    ev = _stream(spark, location_folder, location_glob).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
+    def usable(batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        snapshot = tables.latest(read_log(batch.sparkSession, info_log))
-        j = batch.dropDuplicates(["part_id", "seq"]).join(
+    def enrich(new: DataFrame) -> dict:
+        snapshot = tables.latest(read_log(new.sparkSession, info_log))
+        j = new.join(
             snapshot.select(F.col("key").alias("_k"), F.col("value").alias("name")), F.col("key") == F.col("_k"), "left"
         )
-        return enrich_rows(j.select("part_id", "seq", "key", F.col("value").alias("location"), "name"))
+        return _with_lines(enrich_rows(j.select("part_id", "seq", "key", F.col("value").alias("location"), "name")))
 
     q = (
-        ev.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True, enrich))
+        _stream(spark, location_folder, location_glob).writeStream
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", usable, enrich))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
     schema = "part_id INT, seq BIGINT, key STRING, value STRING, is_matched BOOLEAN, line STRING"
-    from pyspark.sql.types import _parse_datatype_string
-
-    return sinks.read_committed(spark, f"{output}/batches", _parse_datatype_string(schema))
+    return sinks.read_committed(spark, f"{output}/batches", schema)
 
 
 def snapshot_enrich_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,16 +230,19 @@ def snapshot_enrich_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_endpoint_alerts_live(spark: SparkSession, folder: str, output: str, glob: str | None = None,
                              trigger: dict | None = None) -> DataFrame:
-    """End-of-line alerts from the streamed location log into ``output/alerts``, each once."""
-    recs = _stream(spark, folder, glob).dropDuplicates(["part_id", "seq"])
-    usable = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    alerts = positions.endpoint_alerts(usable)
+    """End-of-line alerts from the streamed location log into ``output/batches``, each once."""
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        return positions.endpoint_alerts(batch.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
+
     q = (
-        alerts.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**_trigger(trigger)).start(f"{output}/alerts")
+        _stream(spark, folder, glob).writeStream
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", alerts, lambda new: {"rows": (new, "parquet")}))
+        .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
+    schema = "part_id INT, seq BIGINT, key STRING, x DOUBLE, endpoint DOUBLE, direction INT"
+    return sinks.read_committed(spark, f"{output}/batches", schema)
 
 
 def endpoint_alerts_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,46 +250,50 @@ def endpoint_alerts_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_endpoint_alerts_live(spark, tables_dir, new_run_dir(spark, "endpoint_alerts_live"), LOCATION_GLOB)
 
 
+WINDOW_SCHEMA = "key STRING, window_start TIMESTAMP, events BIGINT, parsed BIGINT, min_x DOUBLE, max_x DOUBLE"
+
+
 def run_hourly_activity(spark: SparkSession, folder: str, output: str, glob: str | None = None,
                         trigger: dict | None = None) -> DataFrame:
     """Per key and UTC hour of event time: events, parsed events and the position range.
 
-    A streaming aggregation in update mode with no watermark, so late events
-    still count in their own hour; each batch's updated windows are written
-    as one committed batch and the newest row of each window wins on read.
+    Each micro-batch commits the ids of its new usable records and its
+    per-window partial counts; a window's row is the sum (and min, max) of
+    its partials, so late events still count in their own hour and no
+    aggregation state is kept between batches.
     """
-    recs = _stream(spark, folder, glob).dropDuplicates(["part_id", "seq"])
-    usable = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    x = parse_position("value")
-    agg = usable.groupBy("key", utc_hour("ts").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("events"), F.count(x).alias("parsed"), F.min(x).alias("min_x"), F.max(x).alias("max_x")
-    )
+
+    def usable(batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+
+    def outputs(new: DataFrame) -> dict:
+        x = parse_position("value")
+        partial = new.groupBy("key", utc_hour("ts").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("events"), F.count(x).alias("parsed"), F.min(x).alias("min_x"), F.max(x).alias("max_x")
+        )
+        return {"ids": (new.select("part_id", "seq"), "parquet"), "windows": (partial, "parquet")}
 
     q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(sinks.rows_writer(f"{output}/windows"))
+        _stream(spark, folder, glob).writeStream
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", usable, outputs, ids="ids"))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return latest_windows(spark, f"{output}/windows", agg.schema)
-
+    return window_totals(spark, f"{output}/batches")
 
-def latest_windows(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Newest committed row of each (key, window) across the update batches.
 
-    Batch folders are named by zero-padded batch id, so the folder name orders them.
-    """
+def window_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per (key, window): the committed partials combined."""
     from keyledger.sources import store
 
+    schema = WINDOW_SCHEMA
     batches = store.committed_batches(spark, root)
     if not batches:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*[f"{b}/rows" for b in batches]).withColumn(
-        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1)
-    )
-    last = F.max_by(F.struct("events", "parsed", "min_x", "max_x"), F.col("_batch"))
-    return rows.groupBy("key", "window_start").agg(last.alias("_w")).select(
-        "key", "window_start", "_w.events", "_w.parsed", "_w.min_x", "_w.max_x"
+    parts = spark.read.schema(schema).parquet(*[f"{b}/windows" for b in batches])
+    return parts.groupBy("key", "window_start").agg(
+        F.sum("events").alias("events"), F.sum("parsed").alias("parsed"), F.min("min_x").alias("min_x"),
+        F.max("max_x").alias("max_x"),
     )
 
 
@@ -303,10 +316,12 @@ def run_monitor_locations(spark: SparkSession, location_folder: str, info_folder
                           location_glob: str | None = None, info_glob: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """The monitor: location lines streamed to a text folder, plus a dump of the caught-up name table."""
-    recs = _stream(spark, location_folder, location_glob).dropDuplicates(["part_id", "seq"])
-    lines = recs.select("part_id", "seq", "key", location_line("key", "value").alias("line"))
+    def lines(batch: DataFrame) -> DataFrame:
+        return batch.select("part_id", "seq", "key", location_line("key", "value").alias("line"))
+
     q_lines = (
-        lines.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
+        _stream(spark, location_folder, location_glob).writeStream
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", lines, _with_lines))
         .option("checkpointLocation", f"{output}/checkpoint-lines").trigger(**_trigger(trigger)).start()
     )
     q_table = live_tables.materialize(
@@ -316,7 +331,7 @@ def run_monitor_locations(spark: SparkSession, location_folder: str, info_folder
     _run(q_table, trigger)
     _run(q_lines, trigger)
     dump = live_tables.scan(spark, f"{output}/store")
-    loc = sinks.read_committed(spark, f"{output}/batches", lines.schema)
+    loc = sinks.read_committed(spark, f"{output}/batches", "part_id INT, seq BIGINT, key STRING, line STRING")
     return loc.select(F.lit("location").alias("kind"), "part_id", "seq", "key", "line").unionByName(
         dump.select(
             F.lit("user").alias("kind"), F.lit(None).cast("int").alias("part_id"), F.lit(None).cast("bigint").alias("seq"),

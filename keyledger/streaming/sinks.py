@@ -5,6 +5,11 @@ micro-batch with the same id. Each batch here goes to its own folder named by
 the batch id and is committed by a marker (see ``keyledger.sources.store``);
 a replay of a committed batch writes nothing, so the output holds every
 batch exactly once.
+
+Copies of a record that arrive in different micro-batches are dropped
+against the record ids ``(part_id, seq)`` already committed, read back from
+the output itself for the seq range of the new batch. The output is the
+state: nothing grows in Spark's state store with the number of records.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyledger.sources import store
@@ -55,7 +61,7 @@ def rows_writer(rows_root: str, with_lines: bool = False,
     return write
 
 
-def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType) -> DataFrame:
+def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType | str) -> DataFrame:
     """All committed rows of a rows sink."""
     batches = store.committed_batches(spark, rows_root)
     if not batches:
@@ -69,3 +75,62 @@ def committed_lines(spark: SparkSession, rows_root: str) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], "value string")
     return spark.read.text([f"{b}/lines" for b in batches])
+
+
+def commit_outputs(spark: SparkSession, root: str, batch_id: int, outputs: dict[str, tuple[DataFrame, str]]) -> bool:
+    """Write several outputs of one micro-batch (name -> (frame, format)) and commit them together."""
+    if store.is_committed(spark, root, f"{batch_id:012d}"):
+        return False
+
+    def write(target: str) -> None:
+        for name, (frame, fmt) in outputs.items():
+            frame.write.format(fmt).save(f"{target}/{name}")
+
+    return store.commit_attempt(spark, batch_folder(root, batch_id), write)
+
+
+def committed_ids(spark: SparkSession, root: str, sub: str = "rows") -> DataFrame | None:
+    """``(part_id, seq)`` of every committed batch's ``sub`` output, or None before the first commit."""
+    batches = store.committed_batches(spark, root)
+    if not batches:
+        return None
+    ids = T.StructType([T.StructField("part_id", T.IntegerType()), T.StructField("seq", T.LongType())])
+    return spark.read.schema(ids).parquet(*[f"{b}/{sub}" for b in batches])
+
+
+def unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The batch's rows once per ``(part_id, seq)``, minus ids already in ``seen``.
+
+    Only the committed ids within the batch's seq range are read; Parquet
+    statistics skip the files of other ranges.
+    """
+    once = batch.dropDuplicates(["part_id", "seq"])
+    if seen is None:
+        return once
+    lo, hi = once.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return once
+    known = seen.where(F.col("seq").between(lo, hi)).select("part_id", "seq")
+    return once.join(known, ["part_id", "seq"], "left_anti")
+
+
+def exactly_once(root: str, prepare: Callable[[DataFrame], DataFrame],
+                 outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, str]]], ids: str = "rows"):
+    """A ``foreachBatch`` function: each record's outputs are committed once across batches and restarts.
+
+    ``prepare`` maps the micro-batch to rows carrying ``part_id`` and
+    ``seq``; rows whose id an earlier batch committed (in output ``ids``)
+    are dropped; ``outputs`` turns the new rows into the named outputs.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if store.is_committed(spark, root, f"{batch_id:012d}"):
+            return
+        new = unseen(prepare(batch), committed_ids(spark, root, ids)).persist()
+        try:
+            commit_outputs(spark, root, batch_id, outputs(new))
+        finally:
+            new.unpersist()
+
+    return write

@@ -130,9 +130,13 @@ def test_hourly_activity_over_slices_equals_batch(spark):
     d = tables("sf0.001")
     work = tempfile.mkdtemp(prefix="hour-")
     loc = read_log(spark, table_path(d, "user_location_log"))
-    for i, part in enumerate(slices(spark, loc)):
+    parts = slices(spark, loc)
+    for i, part in enumerate(parts):
         deliver(spark, part, f"{work}/loc", f"s{i}")
         got = live.run_hourly_activity(spark, f"{work}/loc", f"{work}/out")
+    # Copies of early records arrive again after a restart and must not count twice.
+    deliver(spark, parts[0].limit(100), f"{work}/loc", "replay")
+    got = live.run_hourly_activity(spark, f"{work}/loc", f"{work}/out")
     assert_same(got, d, live.HOURLY_ACTIVITY_SQL)
 
 
