@@ -31,7 +31,7 @@ def with_eff_ts(records: DataFrame, keys: tuple[str, ...] = ("key",), rows_per_t
 
 
 def logs_with_eff_ts(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None):
-    """Deduplicated usable events and keyed changelog records, both with ``eff_ts``.
+    """Usable events and keyed changelog records (copies already dropped), both with ``eff_ts``.
 
     Both logs are scanned in one windowed pass keyed by ``(log, key)``.
     """

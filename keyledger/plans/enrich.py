@@ -67,12 +67,16 @@ def enriched(ev: DataFrame, ch: DataFrame) -> DataFrame:
 
 
 def run_enrich_locations(spark: SparkSession, location_log: str, name_log: str, output: str) -> DataFrame:
-    """Batch enricher from log folders to ``output``: rows as Parquet, lines as text."""
+    """Batch enricher from log folders to ``output``: rows as Parquet, lines as text.
+
+    The rows are written once without their line, which is rendered again
+    from key and value when the text is written and when the rows are read.
+    """
     ev, ch = read_log(spark, location_log), read_log(spark, name_log)
-    enriched(ev, ch).write.parquet(f"{output}/rows")
-    rows = spark.read.parquet(f"{output}/rows")
+    enriched(ev, ch).select("part_id", "seq", "key", "value", "is_matched").write.parquet(f"{output}/rows")
+    rows = spark.read.parquet(f"{output}/rows").withColumn("line", location_line("key", "value"))
     rows.select("line").write.text(f"{output}/lines")
-    return rows.select("part_id", "seq", "key", "value", "is_matched", "line")
+    return rows
 
 
 def enrich_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
