@@ -121,3 +121,17 @@ def test_default_and_rekey_keep_one_row_per_event(spark):
     rk = records.rekey(j, "name", "location")
     assert rk.count() == j.count() == len(replay(names, events))
     assert rk.where(F.col("key").isNull()).count() == 0
+
+
+def test_large_hot_key_plan_is_joined_not_broadcast(spark):
+    names, events = random_logs(21)
+    spark.conf.set("keyledger.maxBroadcastKeys", "1")
+    try:
+        e = spark.createDataFrame(events, RECORD_SCHEMA).where("key IS NOT NULL")
+        plan = keyed.hot_key_ranges(e, ["key"], "seq", 5)
+        assert plan is not None and "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+        assert asof(spark, names, events, 5) == replay(names, events)
+        whole = joins.with_eff_ts(e, rows_per_task=10**9)
+        assert rows(whole) == rows(joins.with_eff_ts(e, rows_per_task=5))
+    finally:
+        spark.conf.unset("keyledger.maxBroadcastKeys")
