@@ -134,3 +134,16 @@ def exactly_once(root: str, prepare: Callable[[DataFrame], DataFrame],
             new.unpersist()
 
     return write
+
+
+def for_each_record(stream: DataFrame, action: Callable, checkpoint: str, trigger: dict | None = None):
+    """Run ``action(row)`` on every row of a stream, on the executors (at least once).
+
+    For side effects such as printing or calling a service; an action that
+    must not repeat after a failure should be idempotent or use the batch
+    sinks above.
+    """
+    return (
+        stream.writeStream.foreach(action).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )

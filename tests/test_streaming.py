@@ -157,3 +157,22 @@ def test_continuous_monitor_dumps_after_catching_up(spark):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_per_record_action_sees_every_record(spark):
+    from keyledger.sources.logs import read_log_stream
+    from keyledger.streaming.sinks import for_each_record
+
+    work = tempfile.mkdtemp(prefix="action-")
+    deliver(spark, records(spark, [(1, 0, "a", "1.00"), (2, 5, "b", None)]), f"{work}/loc", "a")
+    out = os.path.join(work, "printed")
+    os.makedirs(out)
+
+    def action(row):
+        with open(os.path.join(out, f"{row.part_id}-{row.seq}.txt"), "w") as f:
+            f.write(f"user [{row.key}] current location [{row.value}]")
+
+    q = for_each_record(read_log_stream(spark, f"{work}/loc"), action, f"{work}/ck")
+    q.awaitTermination()
+    printed = sorted(open(os.path.join(out, n)).read() for n in os.listdir(out))
+    assert printed == ["user [a] current location [1.00]", "user [b] current location [None]"]
