@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.columns import canonical_key, is_plain_key, parse_position, seconds_between
@@ -24,6 +24,7 @@ def _logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both logs in one frame with a ``log`` column; ``.distinct()`` on it drops copies per log."""
     info, loc = _logs(spark, tables_dir)
     return info.select(F.lit(INFO_LOG).alias("log"), *RECORD_COLUMNS).unionByName(
         loc.select(F.lit(LOCATION_LOG).alias("log"), *RECORD_COLUMNS)
@@ -32,7 +33,7 @@ def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log and source partition: records, keys, null keys and the seq and time ranges."""
-    recs = _tagged(spark, tables_dir).dropDuplicates(["log", "part_id", "seq"])
+    recs = _tagged(spark, tables_dir).distinct()
     return recs.groupBy("log", "part_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("key").alias("keys"),
@@ -60,7 +61,7 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = _tagged(spark, tables_dir)
     rows = raw.groupBy("log").agg(F.count(F.lit(1)).alias("rows"))
-    recs = raw.dropDuplicates(["log", "part_id", "seq"])
+    recs = raw.distinct()
     groups = recs.groupBy("log", "key", "value", "ts").agg(F.count(F.lit(1)).alias("n"))
     per_log = groups.groupBy("log").agg(F.sum("n").alias("records"), F.sum(F.col("n") - 1).alias("resent_records"))
     return rows.join(per_log, "log").select(
@@ -84,10 +85,10 @@ SELECT r.log, r.rows, d.records, r.rows - d.records AS replayed_rows, d.resent A
 
 def key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw keys sharing a canonical form with another raw key, with their record counts."""
-    recs = _tagged(spark, tables_dir).dropDuplicates(["log", "part_id", "seq"]).where(F.col("key").isNotNull())
+    recs = _tagged(spark, tables_dir).distinct().where(F.col("key").isNotNull())
     per_raw = recs.groupBy("key").agg(F.count(F.lit(1)).alias("records")).withColumn("canonical", canonical_key("key"))
-    forms = per_raw.groupBy("canonical").agg(F.count(F.lit(1)).alias("_forms"))
-    return per_raw.join(forms.where(F.col("_forms") >= 2), "canonical").select(
+    forms = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
+    return per_raw.withColumn("_forms", forms).where(F.col("_forms") >= 2).select(
         F.col("key").alias("raw_key"), "canonical", "records"
     )
 
@@ -137,7 +138,7 @@ SILENT_USERS_SQL = (
 
 def user_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: records in each log and the first and last record time across both."""
-    recs = _tagged(spark, tables_dir).dropDuplicates(["log", "part_id", "seq"]).where(F.col("key").isNotNull())
+    recs = _tagged(spark, tables_dir).distinct().where(F.col("key").isNotNull())
     return recs.groupBy("key").agg(
         F.count(F.when(F.col("log") == INFO_LOG, 1)).alias("name_records"),
         F.count(F.when(F.col("log") == LOCATION_LOG, 1)).alias("location_records"),
