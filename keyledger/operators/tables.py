@@ -48,20 +48,37 @@ def _as_ts(moment: dt.datetime | str):
     return F.lit(moment).cast("timestamp")
 
 
-def as_of(changelog: DataFrame, moment: dt.datetime | str) -> DataFrame:
+def _with_eff(changelog: DataFrame, rows_per_task: int | None) -> DataFrame:
+    from keyledger.operators.joins import with_eff_ts
+
+    return with_eff_ts(keyed_changelog(changelog), rows_per_task=rows_per_task, distinct_first=True)
+
+
+def _in_force(moment_col) -> F.Column:
+    """Per-key aggregate: the value of the last record with ``eff_ts <= moment`` (a struct, null if none)."""
+    return F.max_by(F.struct("value"), F.when(F.col("eff_ts") <= moment_col, F.col("seq")))
+
+
+def as_of(changelog: DataFrame, moment: dt.datetime | str, rows_per_task: int | None = None) -> DataFrame:
     """The table as it stood at ``moment``: per key, the last record with ``eff_ts <= moment``.
 
-    ``eff_ts`` is a running max of ``ts`` in ``seq`` order, so ``eff_ts <= T``
-    holds exactly for the records before the key's first record with
-    ``ts > T``. That needs two aggregations and one equi-join, with no
-    per-key sort: the first late record's seq per key, then the last record
-    below it.
+    ``eff_ts`` comes from the skew-safe per-key scan; the deciding record is
+    then an aggregation whose ordering is null for records after the moment.
+    Without hot keys the scan and the aggregation share one exchange.
     """
-    ch = keyed_changelog(changelog)
-    t = _as_ts(moment)
-    cut = ch.where(F.col("ts") > t).groupBy("key").agg(F.min("seq").alias("_cut"))
-    before = ch.join(cut, "key", "left").where(F.col("_cut").isNull() | (F.col("seq") < F.col("_cut")))
-    return latest(before.select(*RECORD_COLUMNS))
+    ch = _with_eff(changelog, rows_per_task)
+    last = ch.groupBy("key").agg(_in_force(_as_ts(moment)).alias("_r"))
+    return last.where(F.col("_r.value").isNotNull()).select("key", F.col("_r.value").alias("value"))
+
+
+def changes_between(changelog: DataFrame, before: dt.datetime | str, after: dt.datetime | str,
+                    rows_per_task: int | None = None) -> DataFrame:
+    """Keys added, removed or changed between the tables as of two moments, in one pass."""
+    ch = _with_eff(changelog, rows_per_task)
+    both = ch.groupBy("key").agg(
+        _in_force(_as_ts(before)).alias("_a"), _in_force(_as_ts(after)).alias("_b")
+    )
+    return _label_changes(both.select("key", F.col("_a.value").alias("old_value"), F.col("_b.value").alias("new_value")))
 
 
 def history(changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame:
@@ -84,13 +101,17 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys added, removed or changed between two tables ``(key, value)``."""
     a = before.select("key", F.col("value").alias("old_value"))
     b = after.select("key", F.col("value").alias("new_value"))
-    j = a.join(b, "key", "full_outer")
+    return _label_changes(a.join(b, "key", "full_outer"))
+
+
+def _label_changes(pairs: DataFrame) -> DataFrame:
+    """Rows ``key, old_value, new_value`` (null for absent) that differ, labelled by kind of change."""
     change = (
         F.when(F.col("old_value").isNull(), "added")
         .when(F.col("new_value").isNull(), "removed")
         .otherwise("changed")
     )
-    return j.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         "key", "old_value", "new_value", change.alias("change")
     )
 

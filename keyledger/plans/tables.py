@@ -63,8 +63,7 @@ USER_TABLE_AS_OF_SQL = with_logs(_as_of_sql(AS_OF_MOMENT))
 
 def user_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys added, removed or renamed between two moments."""
-    log = name_log(spark, tables_dir)
-    return tables.changes(tables.as_of(log, CHANGES_FROM), tables.as_of(log, CHANGES_TO))
+    return tables.changes_between(name_log(spark, tables_dir), CHANGES_FROM, CHANGES_TO)
 
 
 USER_TABLE_CHANGES_SQL = with_logs(

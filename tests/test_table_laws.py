@@ -50,3 +50,22 @@ def test_latest_as_of_and_history_agree_with_replay(spark, rows, cut):
         if r.valid_from <= moment and (r.valid_to is None or r.valid_to > moment)
     }
     assert live == replay_as_of(recs, moment)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(record, min_size=5, max_size=30), cut=st.integers(0, 110))
+def test_as_of_and_changes_with_hot_keys_split(spark, rows, cut):
+    recs = build(rows)
+    log = spark.createDataFrame(recs, RECORD_SCHEMA).repartition(3)
+    moment = T0 + dt.timedelta(seconds=cut)
+    later = T0 + dt.timedelta(seconds=cut + 20)
+    spark.conf.set("keyledger.rowsPerKeyTask", "3")
+    try:
+        got = {tuple(r) for r in tables.as_of(log, moment).collect()}
+        changed = {(r.key, r.old_value, r.new_value) for r in tables.changes_between(log, moment, later).collect()}
+    finally:
+        spark.conf.unset("keyledger.rowsPerKeyTask")
+    assert got == replay_as_of(recs, moment)
+    a, b = dict(replay_as_of(recs, moment)), dict(replay_as_of(recs, later))
+    want = {(k, a.get(k), b.get(k)) for k in set(a) | set(b) if a.get(k) != b.get(k)}
+    assert changed == want
