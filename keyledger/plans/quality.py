@@ -1,4 +1,4 @@
-"""Data-quality jobs over the logs and the reference tables: what consumers must handle."""
+"""Data-quality jobs over the logs, the roster and the speed table: what consumers must handle."""
 
 from __future__ import annotations
 
