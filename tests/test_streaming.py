@@ -176,3 +176,16 @@ def test_per_record_action_sees_every_record(spark):
     q.awaitTermination()
     printed = sorted(open(os.path.join(out, n)).read() for n in os.listdir(out))
     assert printed == ["user [a] current location [1.00]", "user [b] current location [None]"]
+
+
+def test_snapshot_enrichment_uses_the_table_at_batch_time(spark):
+    from keyledger.plans.sql import with_logs
+
+    d = tables("odd")
+    got = live.snapshot_enrich_live(spark, d)
+    sql = with_logs(
+        "SELECT l.part_id, l.seq, coalesce(t.value, 'unknown') AS key, l.value AS value, t.value IS NOT NULL AS is_matched, "
+        "'user [' || coalesce(t.value, 'unknown') || '] current location [' || l.value || ']' AS line "
+        "FROM loc l LEFT JOIN (SELECT * FROM latest WHERE value IS NOT NULL) t ON l.key = t.key"
+    )
+    assert_same(got, d, sql) > 0
