@@ -153,3 +153,16 @@ def merge_changes(spark: SparkSession, path: str, changelog: DataFrame, batch_id
         )
         new = j.where(keep).select("key", "value", "seq")
     return write_batch(spark, new, path, batch_id)
+
+
+def compact_into(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Write a store's committed state as the base batch of a new store at ``new_path``.
+
+    Reads of a store reduce every committed batch, so their cost grows with
+    its history; the compacted store holds one row per live key. Nothing is
+    removed: the caller points readers and writers at ``new_path`` once this
+    returns and retires the old folder itself. Deleted keys are left out,
+    since no older record of them remains in the new store.
+    """
+    last = last_per_key(read_changes(spark, path)).where(F.col("value").isNotNull())
+    return write_batch(spark, last, new_path, "base")

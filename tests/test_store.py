@@ -29,3 +29,14 @@ def test_merge_rewrites_changed_keys_once(spark):
     changed = spark.read.parquet(f"{store.committed_batches(spark, path)[-1]}")
     assert {(r.key, r.value) for r in changed.collect()} == {("b", None), ("d", "Di")}
     assert {tuple(r) for r in store.read_table_state(spark, path).collect()} == {("a", "Ann"), ("c", "Cy"), ("d", "Di")}
+
+
+def test_compacted_store_reads_the_same_and_takes_new_batches(spark):
+    path, new = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="store-") + "/compact"
+    store.write_table(spark, records(spark, [(1, 0, "a", "Ann"), (2, 0, "b", "Bo")]), path)
+    store.merge_changes(spark, path, records(spark, [(3, 1, "a", None), (4, 1, "c", "Cy")]), "s1")
+    assert store.compact_into(spark, path, new)
+    assert sorted(store.read_table_state(spark, new).collect()) == sorted(store.read_table_state(spark, path).collect())
+    assert spark.read.parquet(store.committed_batches(spark, new)[0]).count() == 2
+    store.merge_changes(spark, new, records(spark, [(5, 2, "a", "Ada")]), "s2")
+    assert {tuple(r) for r in store.read_table_state(spark, new).collect()} == {("a", "Ada"), ("b", "Bo"), ("c", "Cy")}
