@@ -21,13 +21,16 @@ EFF_TS = "eff_ts"
 
 
 def with_eff_ts(records: DataFrame, keys: tuple[str, ...] = ("key",), rows_per_task: int | None = None,
-                distinct_first: bool = False) -> DataFrame:
+                distinct_first: bool = False, plan=keyed.AUTO) -> DataFrame:
     """Add ``eff_ts``: running max of ``ts`` per key in ``seq`` order.
 
     Pass ``keys=("log", "key")`` to compute it for several logs in one pass,
-    and ``distinct_first`` to drop copied rows on the way.
+    ``distinct_first`` to drop copied rows on the way, and a hot-key ``plan``
+    over ``seq`` to share one with a following scan.
     """
-    return keyed.running_max(records, list(keys), ["seq", "part_id"], "seq", "ts", EFF_TS, rows_per_task, distinct_first)
+    return keyed.running_max(
+        records, list(keys), ["seq", "part_id"], "seq", "ts", EFF_TS, rows_per_task, distinct_first, plan
+    )
 
 
 def logs_with_eff_ts(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None):

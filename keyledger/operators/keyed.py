@@ -11,6 +11,9 @@ threshold keep a single chunk and pay nothing but a broadcast lookup.
 
 The chunk of a row is a monotone function of its position, so rows in chunk
 ``c`` precede rows in chunk ``c + 1`` and equal positions share a chunk.
+Scans chained over the same keys and position can share one plan (pass
+``plan=``), so the second scan does not recount rows over the first one's
+output.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from keyledger.session import max_broadcast_keys, rows_per_key_task
 CHUNK = "_chunk"
 _N, _LO, _SPAN = "_n_chunks", "_chunk_lo", "_chunk_span"
 
+# Default for the ``plan`` argument of the scans: compute the hot-key plan from the input.
+AUTO = "auto"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,13 +99,15 @@ def all_chunks(plan: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], position: str | Column,
-                value: str, out: str, rows_per_task: int | None = None, distinct_first: bool = False) -> DataFrame:
+                value: str, out: str, rows_per_task: int | None = None, distinct_first: bool = False,
+                plan: DataFrame | None | str = AUTO) -> DataFrame:
     """``out`` = the largest ``value`` among rows of the same key up to and including this one.
 
     Rows are taken in ``order``; ``position`` must lead that order (a numeric
     column such as the log position) and is used to cut hot keys.
     """
-    plan = hot_key_ranges(df, keys, position, rows_per_task)
+    if isinstance(plan, str):
+        plan = hot_key_ranges(df, keys, position, rows_per_task)
     df = _distinct(df, keys, plan) if distinct_first else df
     d = with_chunks(df, keys, position, plan)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -116,13 +124,15 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column,
                   columns: Sequence[str], out: str, direction: int = -1,
-                  rows_per_task: int | None = None, distinct_first: bool = False) -> DataFrame:
+                  rows_per_task: int | None = None, distinct_first: bool = False,
+                  plan: DataFrame | None | str = AUTO) -> DataFrame:
     """``out`` = struct of ``columns`` from the previous (-1) or next (+1) row of the same key.
 
     Null for the first (or last) row of a key. ``order`` names the ordering
     columns, led by ``position``; they must order a key's rows strictly.
     """
-    plan = hot_key_ranges(df, keys, position, rows_per_task)
+    if isinstance(plan, str):
+        plan = hot_key_ranges(df, keys, position, rows_per_task)
     df = _distinct(df, keys, plan) if distinct_first else df
     d = with_chunks(df, keys, position, plan)
     row = F.struct(*[F.col(c) for c in columns])
@@ -141,9 +151,11 @@ def neighbour_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], posi
 
 
 def rank_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str | Column, out: str,
-                rows_per_task: int | None = None, distinct_first: bool = False) -> DataFrame:
+                rows_per_task: int | None = None, distinct_first: bool = False,
+                plan: DataFrame | None | str = AUTO) -> DataFrame:
     """``out`` = 1-based rank of the row among its key's rows in ``order`` (led by ``position``)."""
-    plan = hot_key_ranges(df, keys, position, rows_per_task)
+    if isinstance(plan, str):
+        plan = hot_key_ranges(df, keys, position, rows_per_task)
     df = _distinct(df, keys, plan) if distinct_first else df
     d = with_chunks(df, keys, position, plan)
     local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(*order))

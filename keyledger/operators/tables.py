@@ -90,8 +90,10 @@ def history(changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame
     """
     from keyledger.operators.joins import EFF_TS, with_eff_ts
 
-    ch = with_eff_ts(keyed_changelog(changelog), rows_per_task=rows_per_task, distinct_first=True)
-    nxt = keyed.neighbour_row(ch, ["key"], ["seq"], "seq", [EFF_TS], "_next", +1, rows_per_task)
+    keyed_log = keyed_changelog(changelog)
+    plan = keyed.hot_key_ranges(keyed_log, ["key"], "seq", rows_per_task)
+    ch = with_eff_ts(keyed_log, rows_per_task=rows_per_task, distinct_first=True, plan=plan)
+    nxt = keyed.neighbour_row(ch, ["key"], ["seq"], "seq", [EFF_TS], "_next", +1, rows_per_task, plan=plan)
     return nxt.where(F.col("value").isNotNull()).select(
         "key", "seq", "value", F.col(EFF_TS).alias("valid_from"), F.col("_next.eff_ts").alias("valid_to")
     )

@@ -183,14 +183,18 @@ def sessions(events: DataFrame, gap_seconds: int = 60, rows_per_task: int | None
     from keyledger.functions.columns import epoch_micros
 
     d = events.select("key", "ts", "seq", "part_id", epoch_micros("ts").alias("_us"))
+    plan = keyed.hot_key_ranges(d, ["key"], "_us", rows_per_task)
     prev = keyed.neighbour_row(
-        d, ["key"], ["_us", "seq", "part_id"], "_us", ["_us"], "_prev", -1, rows_per_task, distinct_first=True
+        d, ["key"], ["_us", "seq", "part_id"], "_us", ["_us"], "_prev", -1, rows_per_task, distinct_first=True,
+        plan=plan,
     )
     starts = prev.withColumn(
         "_start",
         F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev._us") > gap_seconds * 1_000_000), F.col("_us")),
     )
-    carried = keyed.running_max(starts, ["key"], ["_us", "seq", "part_id"], "_us", "_start", "_session", rows_per_task)
+    carried = keyed.running_max(
+        starts, ["key"], ["_us", "seq", "part_id"], "_us", "_start", "_session", rows_per_task, plan=plan
+    )
     return carried.groupBy("key", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events")
     ).select("key", "session_start", "session_end", "events")
