@@ -80,8 +80,16 @@ def ingest_console_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGEST_CONSOLE_UPDATES_SQL = _SPLIT_SQL + "SELECT line_id, accepted, key, value, rank AS seq FROM n"
 
 
-def publish(df: DataFrame, folder: str, key: str, value: str, ts, seq_after: int = 0, part_id: int = 0) -> None:
-    """Append ``df`` to a log folder as records, numbered after ``seq_after`` in row order."""
+def publish(df: DataFrame, folder: str, key: str, value: str, ts, seq_after: int | None = None,
+            part_id: int = 0) -> None:
+    """Append ``df`` to a log folder as records, numbered after the folder's last seq.
+
+    Seqs are unique in the folder but need not be dense:
+    ``monotonically_increasing_id`` numbers rows without moving them to one
+    task, and a recomputed partition gets the same numbers.
+    """
+    if seq_after is None:
+        seq_after = last_seq(df.sparkSession, folder)
     recs = df.select(
         F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"),
         (ts if not isinstance(ts, str) else F.col(ts)).cast("timestamp").alias("ts"),
@@ -104,6 +112,10 @@ PUBLISH_RECORDS_SQL = "SELECT user_id AS key, name AS value, count(*) AS copies
 
 
 def last_seq(spark: SparkSession, folder: str) -> int:
+    """Highest seq in a log folder, 0 for a folder not written yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return 0
     return read_log(spark, folder).agg(F.max("seq")).first()[0] or 0
 
 

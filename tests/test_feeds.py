@@ -50,3 +50,13 @@ def test_published_records_read_back_intact(spark):
     roster = read_table(spark, d, "user_roster")
     both = got.join(roster, (got.key == roster.user_id) & got.value.eqNullSafe(roster.name), "full_outer")
     assert both.where("key IS NULL OR user_id IS NULL").count() == 0
+
+
+def test_publishing_twice_keeps_seqs_unique(spark):
+    folder = tempfile.mkdtemp(prefix="pub-") + "/log"
+    roster = read_table(spark, tables("sf0.001"), "user_roster")
+    feeds.publish(roster, folder, "user_id", "name", F.current_timestamp())
+    feeds.publish(roster, folder, "user_id", "name", F.current_timestamp())
+    log = read_log(spark, folder)
+    assert log.count() == 2 * roster.count()
+    assert log.select("seq").distinct().count() == log.count()
