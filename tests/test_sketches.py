@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -39,8 +41,9 @@ def test_heavy_keys_with_tiny_summaries_keep_the_bound(spark):
     assert set(got) == {"h"} and abs(got["h"] - 500) <= 0.02 * 3500
 
 
-def test_hourly_users_within_five_percent(spark):
-    d, ev = usable(spark, "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_hourly_users_within_five_percent(spark, scale):
+    d, ev = usable(spark, scale)
     exact = {
         r.hour: r.c for r in ev.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(F.count_distinct("key").alias("c")).collect()
     }
