@@ -141,16 +141,17 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_table_left_join(spark: SparkSession, location_folder: str, info_folder: str, output: str,
                                location_glob: str | None = None, info_glob: str | None = None,
                                trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
-    """Live as-of enrichment into ``output/rows`` (file sink); return the rows read back."""
+    """Live as-of enrichment committed under ``output/batches``, once per event; return the rows read back."""
     ev = _stream(spark, location_folder, location_glob, max_files)
     ch = _stream(spark, info_folder, info_glob, max_files)
     joined = live_join(ev, ch)
     q = (
-        joined.writeStream.format("parquet").option("checkpointLocation", f"{output}/checkpoint")
-        .outputMode("append").trigger(**_trigger(trigger)).start(f"{output}/rows")
+        joined.writeStream.outputMode("append")
+        .foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, lambda new: {"rows": (new, "parquet")}))
+        .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return spark.read.schema(joined.schema).parquet(f"{output}/rows")
+    return sinks.read_committed(spark, f"{output}/batches", joined.schema)
 
 
 def stream_table_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def run_enrich_locations_live(spark: SparkSession, location_folder: str, info_fo
     ch = _stream(spark, info_folder, info_glob, max_files)
     rows = enrich_rows(live_join(ev, ch))
     q = (
-        rows.writeStream.foreachBatch(sinks.rows_writer(f"{output}/batches", True))
+        rows.writeStream.foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, _with_lines))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)

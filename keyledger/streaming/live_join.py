@@ -9,8 +9,12 @@ key's state lives as long as the key. The state is one row per key:
 
 * the last applied changelog ``seq`` and its value (a tombstone is kept, so an
   older write arriving later cannot undo a delete),
-* the running max ``ts`` of each log (the ``eff_ts`` carried across batches),
-* the highest event ``seq`` emitted, so a replayed event is emitted once.
+* the running max ``ts`` of each log (the ``eff_ts`` carried across batches).
+
+Copies of an event within a micro-batch are dropped here; a copy arriving in
+a later micro-batch is looked up again and dropped by the sink, which
+commits each event id ``(part_id, seq)`` once. An original arriving late,
+with a lower ``seq`` than events already seen, is still emitted.
 
 A key's rows of one micro-batch meet in one Python call, so the per-trigger
 input is capped (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) to bound
@@ -38,7 +42,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("name_max_us", T.LongType()),
         T.StructField("event_max_us", T.LongType()),
-        T.StructField("event_seq", T.LongType()),
     ]
 )
 
@@ -79,9 +82,9 @@ def apply_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     """Apply one key's micro-batch to its state and emit its events (numpy on the batch's columns)."""
     (k,) = key
     if state.exists:
-        name_seq, has_name, name, name_max, event_max, event_seq = state.get
+        name_seq, has_name, name, name_max, event_max = state.get
     else:
-        name_seq, has_name, name, name_max, event_max, event_seq = _NONE, False, None, _NONE, _NONE, _NONE
+        name_seq, has_name, name, name_max, event_max = _NONE, False, None, _NONE, _NONE
     parts = list(chunks)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     side = pdf["side"].to_numpy(dtype="int64")
@@ -90,12 +93,12 @@ def apply_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     ts = pdf["ts_us"].to_numpy(dtype="int64")
     val = pdf["value"].to_numpy(dtype=object)
 
-    # Each side in log order, copies (same side, part_id, seq) once, records already applied skipped.
+    # Each side in log order, copies (same side, part_id, seq) once, changelog records already applied skipped.
     order = np.lexsort((part, seq, side))
     side, seq, part, ts, val = side[order], seq[order], part[order], ts[order], val[order]
     keep = np.ones(len(seq), dtype=bool)
     keep[1:] = (side[1:] != side[:-1]) | (seq[1:] != seq[:-1]) | (part[1:] != part[:-1])
-    keep &= np.where(side == NAME_SIDE, seq > name_seq, seq > event_seq)
+    keep &= (side != NAME_SIDE) | (seq > name_seq)
     side, seq, part, ts, val = side[keep], seq[keep], part[keep], ts[keep], val[keep]
     is_name = side == NAME_SIDE
     eff = np.empty(len(seq), dtype="int64")
@@ -127,10 +130,8 @@ def apply_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
         name_seq, has_name, name = int(seq[i]), True, val[i]
         name_max = int(eff[i])
     if ev.any():
-        j = np.flatnonzero(ev)
-        event_seq = int(seq[j].max())
-        event_max = int(eff[j].max())
-    state.update((name_seq, has_name, name if pd.notna(name) else None, name_max, event_max, event_seq))
+        event_max = int(eff[ev].max())
+    state.update((name_seq, has_name, name if pd.notna(name) else None, name_max, event_max))
 
 
 def stream_table_left_join(events: DataFrame, changelog: DataFrame) -> DataFrame:

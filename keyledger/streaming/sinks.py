@@ -27,40 +27,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_rows_and_lines(spark: SparkSession, batch: DataFrame, batch_id: int, rows_root: str,
-                         with_lines: bool = False, line_column: str = "line") -> None:
-    """Write a micro-batch's rows as Parquet and, if asked, its lines as text, once per batch id.
-
-    Rows and lines go into one attempt folder of the batch (``rows/`` and
-    ``lines/`` inside it), committed together by the batch's marker.
-    """
-    folder = batch_folder(rows_root, batch_id)
-    if store.is_committed(spark, rows_root, f"{batch_id:012d}"):
-        return
-
-    def write(target: str) -> None:
-        batch.persist()
-        try:
-            if with_lines:
-                batch.select(line_column).write.text(f"{target}/lines")
-            batch.write.parquet(f"{target}/rows")
-        finally:
-            batch.unpersist()
-
-    store.commit_attempt(spark, folder, write)
-
-
-def rows_writer(rows_root: str, with_lines: bool = False,
-                transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing rows (and their ``line`` column as text) once per batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        write_rows_and_lines(batch.sparkSession, out, batch_id, rows_root, with_lines)
-
-    return write
-
-
 def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType | str) -> DataFrame:
     """All committed rows of a rows sink."""
     batches = store.committed_batches(spark, rows_root)

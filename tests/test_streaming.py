@@ -189,3 +189,14 @@ def test_snapshot_enrichment_uses_the_table_at_batch_time(spark):
         "FROM loc l LEFT JOIN (SELECT * FROM latest WHERE value IS NOT NULL) t ON l.key = t.key"
     )
     assert_same(got, d, sql) > 0
+
+
+def test_late_original_event_is_emitted_and_copies_once(spark):
+    work = tempfile.mkdtemp(prefix="lateev-")
+    deliver(spark, records(spark, [(1, 0, "k", "Ann")]), f"{work}/info", "a")
+    deliver(spark, records(spark, [(5, 10, "k", "5.00")]), f"{work}/loc", "a")
+    live.run_stream_table_left_join(spark, f"{work}/loc", f"{work}/info", f"{work}/out")
+    # A record with a lower seq arrives after a higher one, next to a copy of the first.
+    deliver(spark, records(spark, [(3, 8, "k", "3.00"), (5, 10, "k", "5.00")]), f"{work}/loc", "b")
+    out = live.run_stream_table_left_join(spark, f"{work}/loc", f"{work}/info", f"{work}/out")
+    assert sorted((r.seq, r.name) for r in out.collect()) == [(3, "Ann"), (5, "Ann")]
