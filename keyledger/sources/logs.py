@@ -138,3 +138,29 @@ def from_kafka(df: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records as the ``key``/``value`` columns Spark's Kafka sink writes (nulls stay tombstones)."""
     return records.select(F.col("key").alias("key"), F.col("value").alias("value"))
+
+
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:
+    """A Kafka topic as records, from its earliest offset (needs Spark's Kafka connector).
+
+    Streaming reads resume from the query's checkpoint after a restart.
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return from_kafka(df)
+
+
+def publish_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Append records to a Kafka topic (batch); a null value is sent as a tombstone."""
+    (
+        to_kafka(records).write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
