@@ -32,9 +32,9 @@ def parse_position(col: str | Column) -> Column:
     NULL rather than an error, so one bad record never stops a job.
     """
     text = trim_blanks(col)
-    num = F.when(text.rlike(POSITION_PATTERN), text.try_cast("double"))
-    # The pattern admits no NaN or infinity text; overflow gives infinity, and NaN fails the test too.
-    return F.when(F.abs(num) < F.lit(float("inf")), num)
+    num = text.try_cast("double")
+    # The pattern admits no NaN or infinity text; overflow gives infinity, which fails the bound.
+    return F.when(text.rlike(POSITION_PATTERN) & (F.abs(num) < F.lit(float("inf"))), num)
 
 
 def two_decimals(x: str | Column) -> Column:
