@@ -138,7 +138,7 @@ def asof_enrich(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
             )
             out = out.join(named, out["key"] == named["_k"], "left").drop("_k")
         return out
-    d = tagged.repartition("key").distinct()
+    d = keyed.repartition_by_key(tagged, ["key"]).distinct()
     per_log = Window.partitionBy("key", "_side").orderBy("seq", "part_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -31,6 +31,9 @@ _N, _LO, _SPAN = "_n_chunks", "_chunk_lo", "_chunk_span"
 # Default for the ``plan`` argument of the scans: compute the hot-key plan from the input.
 AUTO = "auto"
 
+# Upper bound on the partitions of an explicit repartition.
+MAX_PARTITIONS = 100_000
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -86,11 +89,36 @@ def with_chunks(df: DataFrame, keys: Sequence[str], position: str | Column,
     return joined.select(*[F.col(c) for c in df.columns], F.col(_N), chunk.alias(CHUNK))
 
 
+def partitions_for(df: DataFrame) -> int:
+    """Shuffle partitions for an explicit repartition of ``df``.
+
+    At least ``spark.sql.shuffle.partitions``, and enough that each holds
+    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of the input as
+    the optimizer estimates it (file sizes for a scan). AQE coalesces the
+    partitions that come out small; it cannot split the ones that come out
+    large, so the count errs on the side of more.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target_bytes = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 1 << 62:
+        # No estimate (Spark reports a huge default): keep the session's setting.
+        return base
+    return int(min(max(base, -(-size // max(target_bytes, 1))), MAX_PARTITIONS))
+
+
+def repartition_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into :func:`partitions_for` partitions."""
+    return df.repartition(partitions_for(df), *keys)
+
+
 def _distinct(df: DataFrame, keys: Sequence[str], plan: DataFrame | None) -> DataFrame:
     """Drop equal rows. Without hot keys, on the key partitioning the scan needs anyway
     (no key, so no group of copies, exceeds the task budget); with hot keys, with a map-side
     partial step first."""
-    return df.repartition(*keys).distinct() if plan is None else df.distinct()
+    return repartition_by_key(df, keys).distinct() if plan is None else df.distinct()
 
 
 def all_chunks(plan: DataFrame, keys: Sequence[str]) -> DataFrame:
