@@ -39,3 +39,28 @@ def test_job_matches_sql(spark, job, sql, scale):
     if not os.path.isdir(d):
         pytest.skip(f"no tables at {d}")
     assert_same(job(spark, d), d, sql) >= 0
+
+
+SCAN_JOBS = [
+    p for p in JOBS
+    if p.id.split(".")[1] in {
+        "asof_left_join", "default_unmatched", "rekey", "enrich_locations", "latest_location_by_name",
+        "events_per_name", "stale_name_events", "unmatched_events", "snapshot_names_then", "user_table_as_of",
+        "user_table_changes", "name_history", "rename_activity", "daily_live_users", "observed_speeds",
+        "movement_sessions", "late_events", "keyed_text_ingest", "ingest_console_updates",
+    }
+]
+
+
+@pytest.mark.parametrize("job,sql", SCAN_JOBS)
+def test_job_matches_sql_with_every_key_split(spark, job, sql):
+    d = tables("odd")
+    spark.conf.set("keyledger.rowsPerKeyTask", "50")
+    try:
+        assert_same(job(spark, d), d, sql) >= 0
+    finally:
+        spark.conf.unset("keyledger.rowsPerKeyTask")
+
+
+def test_split_variant_covers_the_scans():
+    assert len(SCAN_JOBS) == 19
