@@ -10,7 +10,7 @@ recomputes at most one round and the plan does not grow with the rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -23,23 +23,26 @@ def components(edges: DataFrame, node: str = "key", via: str = "value", max_roun
     """
     e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v")).distinct().checkpoint()
     labels = e.select("_n").distinct().select("_n", F.col("_n").alias("_label")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))
         proposed = e.join(via_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_new"))
         stepped = labels.join(proposed, "_n", "left").select(
             "_n", F.col("_label").alias("_old"), F.least(F.col("_label"), F.coalesce("_new", "_label")).alias("_label")
         )
         target = stepped.select(F.col("_n").alias("_t"), F.col("_label").alias("_tl"))
-        jumped = (
+        moved = Observation(f"moved-{round_no}")
+        step = (
             stepped.join(target, stepped["_label"] == target["_t"], "left")
             .select("_n", F.least(F.col("_label"), F.coalesce("_tl", "_label")).alias("_label"), "_old")
-            .withColumn("_moved", F.col("_label") < F.col("_old"))
-            .drop("_old")
-            .checkpoint()
+            .observe(moved, F.count(F.when(F.col("_label") < F.col("_old"), 1)).alias("moved"))
+            .select("_n", "_label")
+            .persist()
         )
-        moved = jumped.where("_moved").count()
-        labels = jumped.select("_n", "_label")
-        if moved == 0:
+        # The checkpoint's first job computes the round (and observes how many labels moved);
+        # writing the checkpoint then reads the persisted round instead of computing it again.
+        labels = step.checkpoint()
+        step.unpersist()
+        if moved.get["moved"] == 0:
             break
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "_label").select(
