@@ -60,13 +60,18 @@ OUTPUT_SCHEMA = T.StructType(
 _NONE = np.iinfo(np.int64).min
 
 
+def _tag(side: int) -> F.Column:
+    """``part_id`` and side packed in one number (``part_id * 2 + side``): one column fewer to ship to Python."""
+    return (F.col("part_id").cast("long") * 2 + F.lit(side)).alias("tag")
+
+
 def tagged_stream(events: DataFrame, changelog: DataFrame) -> DataFrame:
     """One stream of both logs: usable events and keyed changelog records, tagged by side."""
     ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        F.lit(EVENT_SIDE).alias("side"), "key", "value", F.unix_micros("ts").alias("ts_us"), "part_id", "seq"
+        "key", "value", F.unix_micros("ts").alias("ts_us"), "seq", _tag(EVENT_SIDE)
     )
     ch = changelog.where(F.col("key").isNotNull()).select(
-        F.lit(NAME_SIDE).alias("side"), "key", "value", F.unix_micros("ts").alias("ts_us"), "part_id", "seq"
+        "key", "value", F.unix_micros("ts").alias("ts_us"), "seq", _tag(NAME_SIDE)
     )
     return ev.unionByName(ch)
 
@@ -87,9 +92,9 @@ def apply_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
         name_seq, has_name, name, name_max, event_max = _NONE, False, None, _NONE, _NONE
     parts = list(chunks)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    side = pdf["side"].to_numpy(dtype="int64")
+    tag = pdf["tag"].to_numpy(dtype="int64")
+    side, part = tag & 1, tag >> 1
     seq = pdf["seq"].to_numpy(dtype="int64")
-    part = pdf["part_id"].to_numpy(dtype="int64")
     ts = pdf["ts_us"].to_numpy(dtype="int64")
     val = pdf["value"].to_numpy(dtype=object)
 
