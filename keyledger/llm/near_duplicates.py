@@ -91,7 +91,8 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
 
 def _with_sets(rows: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     for c in columns:
-        rows = rows.join(sets.select(F.col("id").alias(c), F.col("hashes").alias(f"{c}_hashes")), c)
+        # Stored sets look small to the planner but are large in memory: never broadcast them.
+        rows = rows.join(sets.select(F.col("id").alias(c), F.col("hashes").alias(f"{c}_hashes")).hint("merge"), c)
     return rows
 
 
@@ -190,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = stored(members.join(centres, "bucket").where("id <> centre").select("centre", "id").distinct(), "stars")
 
     involved = stars.select("id").union(stars.select("centre")).distinct()
-    needed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(involved, "id")
+    needed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(involved.hint("merge"), "id")
     sets = stored(_sets(needed, "id", "text", size), "sets")
     stars = stored(_star_overlaps(stars, sets, percent), "overlaps")
     links = stars.where("linked").select("centre", "id").union(_missed_links(stars, sets, percent))

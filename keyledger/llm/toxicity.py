@@ -170,6 +170,29 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     return (model, intercept) if intercept is not None else train([], np.zeros(0, bool))
 
 
+class Scorer:
+    """Scores texts with a trained model, remembering which words have a weight."""
+
+    def __init__(self, model: tuple[dict[int, float], float]):
+        self.weights, self.intercept = model
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def __call__(self, texts: list[str | None]) -> np.ndarray:
+        sums, known, weights = [], self.known, self.weights
+        for text in texts:
+            found: set[int] = set()
+            for word in set(WORD.findall((text or "").lower())):
+                ids = known.get(word)
+                if ids is None:
+                    if len(known) >= 500_000:
+                        known.clear()
+                    ids = known[word] = tuple(i for i in term_ids(word) if i in weights)
+                if ids:
+                    found.update(ids)
+            sums.append(self.intercept + sum(weights[i] for i in found))
+        return 1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30)))
+
+
 def score(docs: DataFrame, model: tuple[dict[int, float], float], id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """``id, score`` for every row: the probability that the whole text is toxic.
@@ -178,30 +201,29 @@ def score(docs: DataFrame, model: tuple[dict[int, float], float], id_col: str =
     Repeated rows give repeated results; other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    weights, intercept = model
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[int, ...]] = {}  # terms with a weight, by word
+        scorer = Scorer(model)
         for batch in small_batches(batches, 1):
-            sums = []
-            for text in batch.column(1).to_pylist():
-                found: set[int] = set()
-                for word in set(WORD.findall((text or "").lower())):
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = tuple(i for i in term_ids(word) if i in weights)
-                        if len(known) >= 500_000:
-                            known.clear()
-                        known[word] = ids
-                    if ids:
-                        found.update(ids)
-                sums.append(intercept + sum(weights[i] for i in found))
-            p = 1 / (1 + np.exp(-np.clip(np.array(sums), -30, 30)))
+            p = scorer(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p)], names=[id_col, "score"])
 
     return docs.select(id_col, text_col).mapInArrow(scored, f"`{id_col}` {id_type}, score double")
 
 
+def keep_below(docs: DataFrame, model: tuple[dict[int, float], float], threshold: float,
+               text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+    at = docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
+        for batch in small_batches(batches, at):
+            yield batch.filter(pa.array(scorer(batch.column(at).to_pylist()) < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(id_col: str | Column = "doc_id") -> Column:
     """A fixed quarter of the ids, kept out of all training."""
     text = (F.col(id_col) if isinstance(id_col, str) else id_col).cast("string")
