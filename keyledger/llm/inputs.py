@@ -14,6 +14,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path`` and read them from there: a cut in the lineage whose size the planner knows."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)

@@ -15,7 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyledger.llm.inputs import read_table
+from keyledger.llm.inputs import read_table, stored
+from keyledger.session import new_run_dir
 
 Weights = Mapping[str, Mapping[str, float]]
 
@@ -69,20 +70,22 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_
     Empty and null texts have no tokens and are read in every epoch that comes
     to them. Rows with the same id are read together. All columns are kept.
     """
+    run = new_run_dir(docs.sparkSession, "mixing")
     names = [f"_level_{i}" for i in range(len(levels))]
     own = {f"_level_{i}": F.coalesce(c.cast("string"), F.lit("")) for i, c in enumerate(levels.values())}
     tokens = F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4)
     turn = F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11).alias("h"), F.col(id_col).alias("i"))
     rows = docs.select(*[c.alias(n) for n, c in own.items()], tokens.alias("tokens"), turn.alias("turn"))
 
-    leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).checkpoint()
+    leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
+    leaves = stored(leaves, f"{run}/leaves")
     by_name = {n: weights.get(level, {}) for n, level in zip(names, levels, strict=True)}
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     plan = leaf_budgets(leaves, names, by_name, budget_share * total, max_epochs)
     epochs = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(1))
-    plan = plan.withColumn("epochs", epochs).select(
+    plan = stored(plan.withColumn("epochs", epochs).select(
         *names, "epochs", F.greatest(F.col("budget") - F.col("epochs") * F.col("tokens"), F.lit(0.0)).alias("rest"),
-        F.ceil(F.sqrt("n")).alias("stretches")).checkpoint()
+        F.ceil(F.sqrt("n")).alias("stretches")), f"{run}/epochs")
 
     # Where the last epoch stops: sum stretches of each leaf's order first, then look into one stretch.
     stretch = F.floor(F.col("turn")["h"] / F.lit(float(1 << 53)) * F.col("stretches"))
@@ -96,6 +99,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_
              .withColumn("upto", F.col("before") + F.sum("tokens").over(within))
              .where("upto > rest").groupBy(*names).agg(F.min("turn").alias("stop")))
     plan = plan.join(stops, names, "left").select(*names, "epochs", "stop", (F.col("rest") > 0).alias("more"))
+    plan = stored(plan, f"{run}/stops")
 
     joined = docs.withColumns(own).join(plan, names)
     again = F.col("more") & F.coalesce(turn < F.col("stop"), F.lit(True))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.inputs import read_table, small_batches
+from keyledger.llm.inputs import read_table, small_batches, stored
 from keyledger.llm.shingles import PLACES, mix, shingle_sets
 from keyledger.operators.graph import components
 from keyledger.session import new_run_dir
@@ -170,32 +170,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are kept. Ids are whole numbers; rows with the same id count as linked.
     Other columns are ignored.
     """
-    spark = docs.sparkSession
-    run = new_run_dir(spark, "near-duplicates")
+    run = new_run_dir(docs.sparkSession, "near-duplicates")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
-
-    signed = stored(_signatures(docs, id_col, text_col, size), "signatures")
+    signed = stored(_signatures(docs, id_col, text_col, size), f"{run}/signatures")
     has_set = F.col("id").isNotNull() & F.col("set_key").isNotNull()
     nodes = signed.where(has_set).groupBy("set_key").agg(F.min(F.struct("id", "bands")).alias("first"))
-    nodes = stored(nodes.select("set_key", "first.*"), "nodes")
+    nodes = stored(nodes.select("set_key", "first.*"), f"{run}/nodes")
 
     banded = nodes.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(banded.join(shared, "bucket"), "members")
+    members = stored(banded.join(shared, "bucket"), f"{run}/members")
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     centres = members.join(company, "id").groupBy("bucket").agg(
         F.min(F.struct((-F.col("company")).alias("c"), "id"))["id"].alias("centre"))
-    stars = stored(members.join(centres, "bucket").where("id <> centre").select("centre", "id").distinct(), "stars")
+    stars = stored(members.join(centres, "bucket").where("id <> centre").select("centre", "id").distinct(), f"{run}/stars")
 
     involved = stars.select("id").union(stars.select("centre")).distinct()
     needed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(involved.hint("merge"), "id")
-    sets = stored(_sets(needed, "id", "text", size), "sets")
-    stars = stored(_star_overlaps(stars, sets, percent), "overlaps")
+    sets = stored(_sets(needed, "id", "text", size), f"{run}/sets")
+    stars = stored(_star_overlaps(stars, sets, percent), f"{run}/overlaps")
     links = stars.where("linked").select("centre", "id").union(_missed_links(stars, sets, percent))
-    links = stored(links, "links")
+    links = stored(links, f"{run}/links")
     links = links.union(links.select("centre", F.col("centre").alias("id")))
     groups = components(links, "id", "centre").select("id", F.col("group_id").alias("component_id"))
 

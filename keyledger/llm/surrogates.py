@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.inputs import read_table, small_batches
+from keyledger.llm.inputs import read_table, small_batches, stored
 from keyledger.session import new_run_dir
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -215,10 +215,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     column for the number of replaced mentions. Keep ``key`` secret; another
     key gives other surrogates.
     """
-    spark, secret = docs.sparkSession, hashlib.blake2b(key.encode()).digest()
-    path = f"{new_run_dir(spark, 'entities')}/mentions"
-    _mentioned(docs, id_col, text_col).write.parquet(path)
-    mentions = spark.read.parquet(path)
+    secret = hashlib.blake2b(key.encode()).digest()
+    mentions = stored(_mentioned(docs, id_col, text_col), f"{new_run_dir(docs.sparkSession, 'entities')}/mentions")
     again = redrawn(mentions.select("kind", "entity").distinct(), secret)
 
     fixes = "attempts"
