@@ -6,6 +6,8 @@ Examples::
     python -m keyledger monitor --locations LOG_DIR --names LOG_DIR --output OUT_DIR
     python -m keyledger enrich-live --locations LOG_DIR --names LOG_DIR --output OUT_DIR
     python -m keyledger quarantine --locations LOG_DIR --output OUT_DIR
+    python -m keyledger publish --tables TABLES_DIR --output OUT_DIR
+    python -m keyledger ingest --lines TABLE_OR_FOLDER --base N --names LOG_DIR --output REJECTS_DIR
     python -m keyledger table JOB_NAME --tables TABLES_DIR --output OUT_DIR
 
 Streaming jobs resume from ``OUT_DIR/checkpoint`` when run again with the same output.
@@ -14,17 +16,21 @@ Streaming jobs resume from ``OUT_DIR/checkpoint`` when run again with the same o
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import time
 
 from keyledger.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyledger")
-    parser.add_argument("job", choices=["enrich", "enrich-live", "monitor", "quarantine", "table"])
+    parser.add_argument("job", choices=["enrich", "enrich-live", "monitor", "quarantine", "publish", "ingest", "table"])
     parser.add_argument("name", nargs="?", help="job name for 'table', e.g. latest_table")
     parser.add_argument("--locations", help="location log folder")
     parser.add_argument("--names", help="name log folder")
     parser.add_argument("--tables", help="folder of Parquet tables, for 'table'")
+    parser.add_argument("--lines", help="Parquet table of line_id, line for 'ingest'")
+    parser.add_argument("--base", type=int, default=0, help="number the ingested records after this seq")
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
     parser.add_argument("--continuous", action="store_true", help="keep streaming jobs running")
@@ -44,11 +50,24 @@ def main(argv: list[str] | None = None) -> None:
         from keyledger.plans.live import run_monitor_locations
 
         result = run_monitor_locations(spark, args.locations, args.names, args.output, trigger=trigger)
-        result.where("kind = 'user'").select("line").write.text(f"{args.output}/user_dump")
+        result.where("kind = 'user'").select("line").write.mode("append").text(
+            f"{args.output}/user_dump/run={int(time.time() * 1000)}")  # every run leaves a dump of its own
     elif args.job == "quarantine":
         from keyledger.plans.quality import run_quarantine
 
         run_quarantine(spark, args.locations, args.output)
+    elif args.job == "publish":
+        from keyledger.plans.feeds import run_publish_feeds
+        from keyledger.sources.logs import read_table
+
+        run_publish_feeds(spark, read_table(spark, args.tables, "user_roster"),
+                          read_table(spark, args.tables, "position_snapshots"), args.output)
+    elif args.job == "ingest":
+        from keyledger.plans.feeds import run_ingest_console_updates
+
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        lines = spark.read.parquet(args.lines).select("line_id", "line")
+        run_ingest_console_updates(spark, lines, args.names, args.output, now, args.base)
     elif args.job == "table":
         from keyledger.plans import enrich, feeds, live, positions, quality, tables
 

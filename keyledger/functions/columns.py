@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 # A position is an optional sign, ASCII digits with an optional point and
 # fraction (or a point and fraction), and an optional exponent.
-POSITION_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# The report lines the monitor and the enricher print, and the producer's log line.
-LOCATION_LINE = "user [{key}] current location [{value}]"
-USER_LINE = "user info. id: {key}, name: {value}"
+POSITION_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 NULL_TEXT = "null"
 
@@ -72,7 +68,7 @@ def canonical_key(col: str | Column) -> Column:
 
 def is_plain_key(col: str | Column) -> Column:
     """ASCII digits without a leading zero (a lone '0' is plain)."""
-    return _c(col).rlike(r"^(0|[1-9][0-9]*)$")
+    return _c(col).rlike(r"^(0|[1-9][0-9]*)\z")
 
 
 def epoch_micros(col: str | Column) -> Column:

@@ -10,20 +10,23 @@ recomputes at most one round and the plan does not grow with the rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def components(edges: DataFrame, node: str = "key", via: str = "value", max_rounds: int = 10_000) -> DataFrame:
+def components(edges: DataFrame, node: str = "key", via: str = "value") -> DataFrame:
     """``node, group_id, group_size``; group_id is the smallest node (code-point order) of its component.
 
     Each round takes minima across the edges, then lets every node jump to
     the label of the node its label names (pointer jumping), so long chains
     collapse in a logarithmic number of rounds instead of one hop per round.
+    It ends when no label moves.
     """
     e = edges.select(F.col(node).alias("_n"), F.col(via).alias("_v")).distinct().checkpoint()
     labels = e.select("_n").distinct().select("_n", F.col("_n").alias("_label")).checkpoint()
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         via_label = e.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_vl"))
         proposed = e.join(via_label, "_v").groupBy("_n").agg(F.min("_vl").alias("_new"))
         stepped = labels.join(proposed, "_n", "left").select(

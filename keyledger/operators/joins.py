@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.columns import epoch_micros
 from keyledger.operators import keyed
 from keyledger.operators.keyed import CHUNK
+from keyledger.session import max_broadcast_keys, rows_per_key_task
 from keyledger.sources.logs import INFO_LOG, LOCATION_LOG, RECORD_COLUMNS
 
 EFF_TS = "eff_ts"
@@ -115,29 +116,45 @@ def asof_enrich(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
     When no key holds more than ``keyledger.rowsPerKeyTask`` rows of the two
     logs together, the whole job runs on one hash partitioning by key: copy
     removal, both ``eff_ts`` scans and the as-of scan share a single
-    exchange. Otherwise hot keys take the chunked path. With ``last_named``
+    exchange. Otherwise only the rows of hot keys take the chunked path. With ``last_named``
     the result also carries ``_last_named``, the key's latest ``eff_ts`` of a
     non-null changelog value.
     """
     from keyledger.operators.records import prepare_logs
-    from keyledger.session import rows_per_key_task
 
     ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     ch = changelog.where(F.col("key").isNotNull())
     tagged = ev.select(F.lit(1).alias("_side"), *RECORD_COLUMNS).unionByName(
         ch.select(F.lit(0).alias("_side"), *RECORD_COLUMNS)
     )
-    limit = rows_per_task or rows_per_key_task(tagged.sparkSession)
-    hot = tagged.groupBy("key").count().where(F.col("count") > F.lit(limit)).limit(1).count()
-    if hot:
-        ev_e, ch_e = prepare_logs(events, changelog, rows_per_task)
-        out = asof_lookup(ev_e, ch_e, rows_per_task)
-        if last_named:
-            named = ch_e.where(F.col("value").isNotNull()).groupBy(F.col("key").alias("_k")).agg(
-                F.max(EFF_TS).alias("_last_named")
-            )
-            out = out.join(named, out["key"] == named["_k"], "left").drop("_k")
-        return out
+    hot = _hot_keys(tagged, rows_per_task)
+    if hot is None:
+        return _asof_in_one_exchange(tagged, last_named)
+    some_ev, some_ch = events.join(hot, "key", "left_semi"), changelog.join(hot, "key", "left_semi")
+    ev_e, ch_e = prepare_logs(some_ev.select(*RECORD_COLUMNS), some_ch.select(*RECORD_COLUMNS), rows_per_task)
+    out = asof_lookup(ev_e, ch_e, rows_per_task)
+    if last_named:
+        named = ch_e.where(F.col("value").isNotNull()).groupBy(F.col("key").alias("_k")).agg(
+            F.max(EFF_TS).alias("_last_named")
+        )
+        out = out.join(named, out["key"] == named["_k"], "left").drop("_k")
+    rest = tagged.join(hot, "key", "left_anti").select(*tagged.columns)
+    return _asof_in_one_exchange(rest, last_named).unionByName(out)
+
+
+def _hot_keys(tagged: DataFrame, rows_per_task: int | None) -> DataFrame | None:
+    """Keys with more rows than one task should sort, or None; a list within the bound of keys is broadcast."""
+    spark = tagged.sparkSession
+    limit, most = rows_per_task or rows_per_key_task(spark), max_broadcast_keys(spark)
+    hot = tagged.groupBy("key").count().where(F.col("count") > F.lit(limit)).select("key")
+    rows = hot.limit(most + 1).collect()
+    if not rows:
+        return None
+    return F.broadcast(spark.createDataFrame(rows, hot.schema)) if len(rows) <= most else hot.checkpoint()
+
+
+def _asof_in_one_exchange(tagged: DataFrame, last_named: bool) -> DataFrame:
+    """The as-of lookup of keys that each fit one task."""
     d = keyed.repartition_by_key(tagged, ["key"]).distinct()
     per_log = Window.partitionBy("key", "_side").orderBy("seq", "part_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

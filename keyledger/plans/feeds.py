@@ -44,8 +44,10 @@ def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log:
 
     Record seqs are ``base`` plus the line's rank within its key, so a rerun
     over the same lines produces the same records; those already in the log
-    (same ``part_id`` and ``seq``) and rejects already set aside (same
-    ``line_id``) are not appended again.
+    (same ``part_id``, ``key`` and ``seq``) and rejects already set aside (same
+    ``line_id``) are not appended again. It is an error if the log holds
+    another value for such a record: give the lines of another file a higher
+    ``base``.
     """
     split = number_by_key(split_keyed_lines(lines), base=base)
     rows = split.select("line_id", "accepted", "key", "value", "seq")
@@ -57,8 +59,12 @@ def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log:
     if fs.exists(fs_path):
         have = read_log(spark, name_log).where(
             (F.col("part_id") == part_id) & (F.col("seq") > F.lit(base))
-        ).select("seq")
-        recs = recs.join(have, "seq", "left_anti")
+        ).select(F.col("key").alias("_key"), F.col("seq").alias("_seq"), F.col("value").alias("_value")).distinct()
+        same = (F.col("key") == F.col("_key")) & (F.col("seq") == F.col("_seq"))
+        other = recs.join(have, same & ~F.col("value").eqNullSafe(F.col("_value"))).select("key", "seq").first()
+        if other:
+            raise ValueError(f"the log holds another value for key {other['key']!r}, seq {other['seq']}")
+        recs = recs.join(have, same, "left_anti")
     append_records(recs.select(*RECORD_COLUMNS), name_log)
     bad = split.where(~F.col("accepted")).select("line_id", "line")
     rej_path = spark._jvm.org.apache.hadoop.fs.Path(rejects)
@@ -124,10 +130,12 @@ def run_publish_feeds(spark: SparkSession, roster: DataFrame, snapshots: DataFra
 
     Users are appended first; location seqs start after the last user seq
     and follow ``(taken_at, snapshot_id)``: a distributed range sort, then
-    ids that rise with the sorted partitions.
+    ids that rise with the sorted partitions. Publishing again into the same
+    output appends a further round after the last one.
     """
     info, loc = f"{output}/user_info_log", f"{output}/user_location_log"
-    publish(roster, info, "user_id", "name", F.current_timestamp())
+    rounds = f"{output}/staged_locations"
+    publish(roster, info, "user_id", "name", F.current_timestamp(), max(last_seq(spark, info), last_seq(spark, loc)))
     after = last_seq(spark, info)
     staged = (
         normalize_positions(snapshots, "x", keep=("snapshot_id", "user_id", "taken_at"))
@@ -138,9 +146,9 @@ def run_publish_feeds(spark: SparkSession, roster: DataFrame, snapshots: DataFra
             (F.lit(after + 1) + F.monotonically_increasing_id()).cast("long").alias("seq"),
         )
     )
-    staged.write.parquet(f"{output}/staged_locations")
-    staged = spark.read.parquet(f"{output}/staged_locations")
-    append_records(staged.select(*RECORD_COLUMNS), loc)
+    staged.write.parquet(f"{rounds}/after={after}")
+    append_records(spark.read.parquet(f"{rounds}/after={after}").select(*RECORD_COLUMNS), loc)
+    staged = spark.read.parquet(rounds)
     users = read_log(spark, info).select(
         F.lit("user_info").alias("topic"), F.lit(None).cast("long").alias("source_id"), "key", "value", "ts", "seq"
     )

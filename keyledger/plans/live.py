@@ -5,7 +5,9 @@ progress in a checkpoint under its run folder and writes through an
 exactly-once sink (the file sink, or an idempotent ``foreachBatch``). Run
 with ``trigger={"availableNow": True}`` a job processes what is there and
 stops; run again with the same folders it resumes after the last committed
-batch. The returned DataFrame is read back from the committed output.
+batch. The returned DataFrame is read back from the committed output. In
+place of a log folder, every ``run_*`` function also takes a streaming
+DataFrame of records, such as ``sources.logs.read_kafka_log`` returns.
 """
 
 from __future__ import annotations
@@ -31,9 +33,19 @@ LOCATION_GLOB = "user_location_log.parquet"
 INFO_GLOB = "user_info_log.parquet"
 
 
-def _stream(spark: SparkSession, folder: str, glob: str | None, max_files: int | None = None) -> DataFrame:
-    """A log stream whose micro-batches are capped by files, or else by ``keyledger.maxBytesPerTrigger``."""
-    return read_log_stream(spark, folder, glob, max_files, max_bytes_per_trigger(spark))
+def _stream(spark: SparkSession, log: str | DataFrame, glob: str | None, max_files: int | None = None,
+            joined: bool = False) -> DataFrame:
+    """A log as a stream: the given streaming records, or those of a folder.
+
+    The micro-batches of a folder are capped by files, or else by
+    ``keyledger.maxBytesPerTrigger``. Logs to be ``joined`` have no cap by
+    default: a cap on each would let one log run ahead of the other, and an
+    event would see a name written after it.
+    """
+    if isinstance(log, DataFrame):
+        return log
+    limit = max_bytes_per_trigger(spark, None) if joined else max_bytes_per_trigger(spark)
+    return read_log_stream(spark, log, glob, max_files, limit)
 
 
 def _run(query, trigger: dict | None) -> None:
@@ -58,7 +70,7 @@ def _trigger(trigger: dict | None) -> dict:
 # --- record source and sink -------------------------------------------------------------------
 
 
-def run_log_source(spark: SparkSession, folder: str, output: str, glob: str | None = None,
+def run_log_source(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                    trigger: dict | None = None) -> DataFrame:
     """Copy a log stream to committed batches under ``output/batches``, once per record."""
     q = (
@@ -82,7 +94,7 @@ def _with_lines(new: DataFrame) -> dict:
     return {"rows": (new, "parquet"), "lines": (new.select("line"), "text")}
 
 
-def run_record_sink(spark: SparkSession, folder: str, output: str, glob: str | None = None,
+def run_record_sink(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                     trigger: dict | None = None) -> DataFrame:
     """Write one report line per usable record as text under ``output/batches``, exactly once per record."""
 
@@ -114,7 +126,7 @@ RECORD_SINK_SQL = (
 # --- maintained name table ---------------------------------------------------------------------
 
 
-def run_materialized_table(spark: SparkSession, folder: str, output: str, glob: str | None = None,
+def run_materialized_table(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                            trigger: dict | None = None) -> DataFrame:
     """Maintain the name table under ``output/store`` from the streamed changelog; return its state."""
     q = live_tables.materialize(
@@ -138,12 +150,12 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- live enrichment ----------------------------------------------------------------------------
 
 
-def run_stream_table_left_join(spark: SparkSession, location_folder: str, info_folder: str, output: str,
+def run_stream_table_left_join(spark: SparkSession, location_folder: str | DataFrame, info_folder: str | DataFrame, output: str,
                                location_glob: str | None = None, info_glob: str | None = None,
                                trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
     """Live as-of enrichment committed under ``output/batches``, once per event; return the rows read back."""
-    ev = _stream(spark, location_folder, location_glob, max_files)
-    ch = _stream(spark, info_folder, info_glob, max_files)
+    ev = _stream(spark, location_folder, location_glob, max_files, joined=True)
+    ch = _stream(spark, info_folder, info_glob, max_files, joined=True)
     joined = live_join(ev, ch)
     q = (
         joined.writeStream.outputMode("append")
@@ -169,12 +181,12 @@ def enrich_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def run_enrich_locations_live(spark: SparkSession, location_folder: str, info_folder: str, output: str,
+def run_enrich_locations_live(spark: SparkSession, location_folder: str | DataFrame, info_folder: str | DataFrame, output: str,
                               location_glob: str | None = None, info_glob: str | None = None,
                               trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
     """The enricher as a stream: rows and report lines per committed batch under ``output/batches``."""
-    ev = _stream(spark, location_folder, location_glob, max_files)
-    ch = _stream(spark, info_folder, info_glob, max_files)
+    ev = _stream(spark, location_folder, location_glob, max_files, joined=True)
+    ch = _stream(spark, info_folder, info_glob, max_files, joined=True)
     rows = enrich_rows(live_join(ev, ch))
     q = (
         rows.writeStream.foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, _with_lines))
@@ -190,7 +202,7 @@ def enrich_locations_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_enrich_locations_live(spark, tables_dir, tables_dir, out, LOCATION_GLOB, INFO_GLOB)
 
 
-def run_snapshot_enrich_live(spark: SparkSession, location_folder: str, info_log: str, output: str,
+def run_snapshot_enrich_live(spark: SparkSession, location_folder: str | DataFrame, info_log: str, output: str,
                              location_glob: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed events joined, batch by batch, to the name table as it stands when the batch runs.
 
@@ -229,7 +241,7 @@ def snapshot_enrich_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- alerts and windows -------------------------------------------------------------------------
 
 
-def run_endpoint_alerts_live(spark: SparkSession, folder: str, output: str, glob: str | None = None,
+def run_endpoint_alerts_live(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                              trigger: dict | None = None) -> DataFrame:
     """End-of-line alerts from the streamed location log into ``output/batches``, each once."""
 
@@ -254,7 +266,7 @@ def endpoint_alerts_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 WINDOW_SCHEMA = "key STRING, window_start TIMESTAMP, events BIGINT, parsed BIGINT, min_x DOUBLE, max_x DOUBLE"
 
 
-def run_hourly_activity(spark: SparkSession, folder: str, output: str, glob: str | None = None,
+def run_hourly_activity(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                         trigger: dict | None = None) -> DataFrame:
     """Per key and UTC hour of event time: events, parsed events and the position range.
 
@@ -313,7 +325,7 @@ def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the monitor --------------------------------------------------------------------------------
 
 
-def run_monitor_locations(spark: SparkSession, location_folder: str, info_folder: str, output: str,
+def run_monitor_locations(spark: SparkSession, location_folder: str | DataFrame, info_folder: str | DataFrame, output: str,
                           location_glob: str | None = None, info_glob: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """The monitor: location lines streamed to a text folder, plus a dump of the caught-up name table."""

@@ -124,12 +124,12 @@ POSITION_HISTOGRAM_SQL = with_logs(
 def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys with at least one per cent of usable events, from one bounded-memory pass."""
     ev = usable_events(dedup_records(locations(spark, tables_dir)))
-    return sketches.heavy_hitters(ev.select("key"), share=0.01, slack=0.0005)
+    return sketches.heavy_hitters(ev.select("key"), share=0.01)
 
 
 def approx_hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct users per hour of event time, from HLL sketches."""
-    ev = usable_events(dedup_records(locations(spark, tables_dir)))
+    """Estimated distinct users per hour of event time, from HLL sketches; copies of a record do not change them."""
+    ev = usable_events(locations(spark, tables_dir))
     hourly = ev.select(utc_hour("ts").alias("hour"), "key")
     return sketches.approx_distinct_by(hourly, "hour", "key").select("hour", F.col("est").alias("est_users"))
 
@@ -148,14 +148,15 @@ def key_skew_top(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFra
     """The keys with the most usable events, with their share of all usable events."""
     ev = usable_events(dedup_records(locations(spark, tables_dir)))
     counts = ev.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
-    total = counts.agg(F.sum("events")).first()[0] or 0
-    ranked = counts.orderBy(F.col("events").desc(), F.col("key").asc()).limit(top)
+    # Both sides reuse one exchange of the counts, so the log is read once; the total is one row.
+    total = counts.agg(F.sum("events").alias("total"))
+    ranked = counts.orderBy(F.col("events").desc(), F.col("key").asc()).limit(top).crossJoin(F.broadcast(total))
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col("events").desc(), F.col("key").asc())
     return ranked.select(
         F.row_number().over(w).alias("rank"), "key", "events",
-        (F.col("events") / F.lit(float(total) if total else None)).alias("share"),
+        (F.col("events") / F.col("total")).alias("share"),
     )
 
 

@@ -11,7 +11,7 @@ from keyledger.plans.positions import parse_sql
 from keyledger.plans.sql import with_logs
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import (
-    INFO_LOG, LOCATION_LOG, RECORD_COLUMNS, append_records, dedup_records, read_log, read_table, table_path,
+    INFO_LOG, LOCATION_LOG, RECORD_COLUMNS, dedup_records, read_log, read_table, table_path,
     usable_events,
 )
 
@@ -57,13 +57,15 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log: raw rows, distinct records, replayed rows and resent records.
 
     A resent record repeats another record's key, value and ts under a higher
-    seq: in each group of equal ``(key, value, ts)`` all but the first are resent.
+    seq: in each group of equal ``(key, value, ts)`` all above the lowest seq are resent.
     """
     raw = _tagged(spark, tables_dir)
     rows = raw.groupBy("log").agg(F.count(F.lit(1)).alias("rows"))
     recs = raw.distinct()
-    groups = recs.groupBy("log", "key", "value", "ts").agg(F.count(F.lit(1)).alias("n"))
-    per_log = groups.groupBy("log").agg(F.sum("n").alias("records"), F.sum(F.col("n") - 1).alias("resent_records"))
+    by_seq = recs.groupBy("log", "key", "value", "ts", "seq").agg(F.count(F.lit(1)).alias("n"))
+    groups = by_seq.groupBy("log", "key", "value", "ts").agg(
+        F.sum("n").alias("n"), F.min(F.struct("seq", "n"))["n"].alias("first"))
+    per_log = groups.groupBy("log").agg(F.sum("n").alias("records"), F.sum(F.col("n") - F.col("first")).alias("resent_records"))
     return rows.join(per_log, "log").select(
         "log", "rows", F.col("records").cast("long").alias("records"),
         (F.col("rows") - F.col("records")).cast("long").alias("replayed_rows"),
@@ -176,13 +178,13 @@ def speed_table_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     roster = read_table(spark, tables_dir, "user_roster").select("user_id", F.lit(True).alias("_in_roster"))
     speeds = read_table(spark, tables_dir, "user_speeds").select("user_id", "speed", F.lit(True).alias("_has_row"))
     j = roster.join(speeds, "user_id", "full_outer")
-    size = F.abs(F.col("speed"))
+    in_range = F.col("speed").between(60, 180) | F.col("speed").between(-180, -60)
     issue = (
         F.when(F.col("_in_roster").isNull(), "not_in_roster")
         .when(F.col("_has_row").isNull(), "missing")
         .when(F.col("speed").isNull(), "null")
         .when(F.col("speed") == 0, "zero")
-        .when((size < 60) | (size > 180), "out_of_range")
+        .when(~in_range, "out_of_range")
     )
     return j.select("user_id", "speed", issue.alias("issue")).where(F.col("issue").isNotNull())
 
@@ -209,13 +211,14 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, log_path: str, output: str) -> DataFrame:
-    """Split a location log into a clean log and a quarantine table with reasons."""
+    """Split a location log by reason, each record written once.
+
+    ``output/reason=ok`` is the clean log, a log folder by itself; the other
+    ``reason=...`` folders are the quarantine.
+    """
     checked = quarantine_reason(dedup_records(read_log(spark, log_path)))
-    checked.write.partitionBy("reason").parquet(f"{output}/checked")
-    back = spark.read.parquet(f"{output}/checked")
-    append_records(back.where(F.col("reason") == "ok").select(*RECORD_COLUMNS), f"{output}/clean_log")
-    back.where(F.col("reason") != "ok").write.parquet(f"{output}/quarantine")
-    return back.select("part_id", "seq", "reason")
+    checked.write.partitionBy("reason").parquet(output)
+    return spark.read.parquet(output).select("part_id", "seq", "reason")
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:

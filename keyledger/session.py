@@ -23,8 +23,8 @@ MAX_BYTES_PER_TRIGGER_CONF = "keyledger.maxBytesPerTrigger"
 DEFAULT_MAX_BYTES_PER_TRIGGER = str(1 << 30)
 
 
-def max_bytes_per_trigger(spark: SparkSession) -> str:
-    return spark.conf.get(MAX_BYTES_PER_TRIGGER_CONF, DEFAULT_MAX_BYTES_PER_TRIGGER)
+def max_bytes_per_trigger(spark: SparkSession, default: str | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> str | None:
+    return spark.conf.get(MAX_BYTES_PER_TRIGGER_CONF, default)
 
 
 def rows_per_key_task(spark: SparkSession) -> int:
@@ -39,13 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage every executor can reach.
-    Only when the session leaves it unset (a local run or a test) is a fresh
-    local folder made and set as the context's checkpoint folder, so later
+    A cluster session must set it. Only in a local run is a fresh local
+    folder made and set as the context's checkpoint folder, so later
     calls in the session reuse it.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyledger-"))
         path = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:

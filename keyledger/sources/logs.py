@@ -54,18 +54,27 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Read a log folder as a stream from its earliest file.
 
     Each file is read once; the query's checkpoint records which files were
     taken, so a restart resumes after the last committed micro-batch.
-    ``file_glob`` selects the log's files when a folder holds several tables.
+    ``file_glob`` selects the log's file when a folder holds several tables; a
+    table of that name that is itself a folder is read whole.
     A cap per trigger (files or bytes) bounds each micro-batch, and with it
     what one key can bring to one task of a stateful step.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
+    if file_glob and is_folder(spark, f"{folder.rstrip('/')}/{file_glob}"):
+        folder = f"{folder.rstrip('/')}/{file_glob}"
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

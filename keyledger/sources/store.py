@@ -5,9 +5,10 @@ base batch plus one batch per merge or micro-batch, each holding only the
 keys it changed: ``key, value, seq`` with a null value for a deleted key.
 Reading applies the changes in ``seq`` order (last write per key wins).
 
-Each attempt at a batch writes a fresh ``attempt-<id>`` folder and then
-creates the batch's ``_COMMITTED`` marker naming it; creating the marker
-fails if another attempt got there first. Readers take only the attempt a
+Each attempt at a batch writes a fresh ``attempt-<id>`` folder and then a
+marker naming it, which appears whole as the batch's ``_COMMITTED`` by a
+rename; the rename fails if another attempt got there first. Any other
+failure to commit is raised, so a stream does not pass over the batch. Readers take only the attempt a
 marker names, so a scan sees the state after some committed batch, never
 half of one, and nothing is ever overwritten or deleted. Writing a batch
 that is already committed does nothing, so a retried micro-batch or a
@@ -84,14 +85,21 @@ def commit_attempt(spark: SparkSession, folder: str, write) -> bool:
         return False
     attempt = f"attempt-{uuid.uuid4().hex}"
     write(f"{folder}/{attempt}")
-    try:
-        out = fs.create(marker, False)
-    except Exception:
-        return False
+    jvm = spark._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(f"{folder}/_{attempt}.marker")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(attempt.encode("utf-8")))
     finally:
         out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(marker.toUri(), spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(draft, marker, no_options)  # never replaces a marker
+    except Exception:
+        if fs.exists(marker):
+            return False  # another attempt was first
+        raise
     return True
 
 
@@ -136,21 +144,20 @@ def merge_changes(spark: SparkSession, path: str, changelog: DataFrame, batch_id
     """Merge a changelog slice into a store as batch ``batch_id``.
 
     Each key's last record in the slice replaces the key or deletes it. With
-    ``only_changed`` the batch holds just the keys whose value differs from
-    the stored one (deletions of live keys included); otherwise every key the
-    slice touched. A batch already committed is skipped.
+    ``only_changed`` the batch holds just the keys whose record is newer than
+    the stored one, also where the value is the same: the newer ``seq`` keeps
+    older records that arrive later from replacing it. Otherwise it holds
+    every key the slice touched. A batch already committed is skipped.
     """
     if is_committed(spark, path, batch_id):
         return False
     new = last_per_key(changelog)
     if only_changed:
         cur = last_per_key(read_changes(spark, path)).select(
-            F.col("key").alias("_k"), F.col("value").alias("_old"), F.col("seq").alias("_old_seq")
+            F.col("key").alias("_k"), F.col("seq").alias("_old_seq")
         )
         j = new.join(cur, new["key"] == cur["_k"], "left")
-        keep = (F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq"))) & ~F.col("value").eqNullSafe(
-            F.col("_old")
-        )
+        keep = F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq"))
         new = j.where(keep).select("key", "value", "seq")
     return write_batch(spark, new, path, batch_id)
 
@@ -159,10 +166,10 @@ def compact_into(spark: SparkSession, path: str, new_path: str) -> bool:
     """Write a store's committed state as the base batch of a new store at ``new_path``.
 
     Reads of a store reduce every committed batch, so their cost grows with
-    its history; the compacted store holds one row per live key. Nothing is
+    its history; the compacted store holds one row per key. Nothing is
     removed: the caller points readers and writers at ``new_path`` once this
-    returns and retires the old folder itself. Deleted keys are left out,
-    since no older record of them remains in the new store.
+    returns and retires the old folder itself. Deleted keys keep their
+    tombstones, so an older record that arrives later stays deleted.
     """
-    last = last_per_key(read_changes(spark, path)).where(F.col("value").isNotNull())
+    last = last_per_key(read_changes(spark, path))
     return write_batch(spark, last, new_path, "base")
