@@ -60,6 +60,12 @@ def user_line(key: str | Column, value: str | Column) -> Column:
     return F.concat(F.lit("user info. id: "), text_or_null(key), F.lit(", name: "), text_or_null(value))
 
 
+def sent_line(key: str | Column, value: str | Column, topic: str | Column) -> Column:
+    """``send KeyValue(K, V) to T topic`` with nulls written as ``null``."""
+    return F.concat(F.lit("send KeyValue("), text_or_null(key), F.lit(", "), text_or_null(value), F.lit(") to "),
+                    _c(topic), F.lit(" topic"))
+
+
 def canonical_key(col: str | Column) -> Column:
     """Key with surrounding spaces and tabs removed, then leading zeros (all zeros give '0')."""
     stripped = F.regexp_replace(trim_blanks(col), r"^0+", "")

@@ -99,6 +99,25 @@ def history(changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame
     )
 
 
+def merged_history(changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """The versioned table with neighbouring versions of one name merged.
+
+    A record starts a version if the key's record before it held another value
+    or was a tombstone; the version lasts until the next record that differs.
+    """
+    from keyledger.operators.joins import EFF_TS, with_eff_ts
+
+    keyed_log = keyed_changelog(changelog)
+    plan = keyed.hot_key_ranges(keyed_log, ["key"], "seq", rows_per_task)
+    ch = with_eff_ts(keyed_log, rows_per_task=rows_per_task, distinct_first=True, plan=plan)
+    ch = keyed.neighbour_row(ch, ["key"], ["seq"], "seq", ["value"], "_before", -1, rows_per_task, plan=plan)
+    differs = F.col("_before").isNull() | ~F.col("value").eqNullSafe(F.col("_before.value"))
+    nxt = keyed.neighbour_row(ch.where(differs), ["key"], ["seq"], "seq", [EFF_TS], "_next", +1, rows_per_task, plan=plan)
+    return nxt.where(F.col("value").isNotNull()).select(
+        "key", "seq", "value", F.col(EFF_TS).alias("valid_from"), F.col("_next.eff_ts").alias("valid_to")
+    )
+
+
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys added, removed or changed between two tables ``(key, value)``."""
     a = before.select("key", F.col("value").alias("old_value"))

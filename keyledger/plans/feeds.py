@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import location_line, utc_moment
+from keyledger.functions.columns import location_line, sent_line, utc_moment
+from keyledger.operators import tables
 from keyledger.operators.positions import normalize_positions
+from keyledger.operators.records import DEFAULT_NAME
 from keyledger.plans.positions import parse_sql, two_decimals_sql
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import (
@@ -167,6 +169,36 @@ def publish_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_publish_feeds(spark, roster, snaps, out)
 
 
+def publish_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both feeds and report every record sent: one line with its key, value and topic."""
+    return publish_feeds(spark, tables_dir).select("topic", "source_id", "key", sent_line("key", "value", "topic").alias("line"))
+
+
+def run_publish_update_enrich(spark: SparkSession, roster: DataFrame, lines: DataFrame, snapshots: DataFrame,
+                              output: str) -> DataFrame:
+    """Publish users and positions under ``output``, apply typed name updates, and enrich the positions.
+
+    All names count before any position. The report lines go to ``output/lines``.
+    """
+    sent = run_publish_feeds(spark, roster, snapshots, output)
+    names = f"{output}/user_info_log"
+    run_ingest_console_updates(spark, lines, names, f"{output}/rejects", "2026-03-02 00:00:00", last_seq(spark, names))
+    positions = sent.where("topic = 'user_location' and value is not null").select("source_id", F.col("key").alias("user"), "value")
+    table = tables.latest(read_log(spark, names)).select(F.col("key").alias("user"), F.col("value").alias("name"))
+    name = F.coalesce("name", F.lit(DEFAULT_NAME))
+    rows = positions.join(table, "user", "left").select(
+        F.col("source_id").alias("snapshot_id"), name.alias("key"), "value", F.col("name").isNotNull().alias("is_matched"),
+        location_line(name, "value").alias("line"))
+    rows.select("line").write.text(f"{output}/lines")
+    return rows
+
+
+def publish_update_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole flow from tables: users, hand-typed updates and positions published, then enriched."""
+    roster, snaps = (read_table(spark, tables_dir, n) for n in ("user_roster", "position_snapshots"))
+    return run_publish_update_enrich(spark, roster, _console(spark, tables_dir), snaps, new_run_dir(spark, "publish_update_enrich"))
+
+
 def render_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each location record as the monitor's report line; nulls print as null."""
     recs = dedup_records(read_log(spark, table_path(tables_dir, "user_location_log")))
@@ -183,3 +215,14 @@ PUBLISHED_LOCATIONS_SQL = (
     f"SELECT snapshot_id AS source_id, user_id AS key, {two_decimals_sql('x')} AS value, taken_at AS ts "
     f"FROM (SELECT snapshot_id, user_id, taken_at, {parse_sql('x')} AS x FROM position_snapshots)"
 )
+
+PUBLISH_UPDATE_ENRICH_SQL = _SPLIT_SQL.rstrip() + f""", names AS (
+  SELECT user_id AS key, name AS value, 0 AS place FROM user_roster
+  UNION ALL SELECT key, value, line_id + 1 FROM n WHERE accepted
+), last AS (
+  SELECT key, value FROM names QUALIFY row_number() OVER (PARTITION BY key ORDER BY place DESC) = 1
+), sent AS ({PUBLISHED_LOCATIONS_SQL})
+SELECT source_id AS snapshot_id, coalesce(l.value, 'unknown') AS key, s.value, l.value IS NOT NULL AS is_matched,
+  'user [' || coalesce(l.value, 'unknown') || '] current location [' || s.value || ']' AS line
+FROM sent s LEFT JOIN last l ON s.key = l.key WHERE s.value IS NOT NULL
+"""

@@ -24,7 +24,7 @@ from keyledger.plans import tables as batch_tables
 from keyledger.plans.positions import parse_sql
 from keyledger.plans.sql import with_logs
 from keyledger.session import max_bytes_per_trigger, new_run_dir
-from keyledger.sources.logs import RECORD_COLUMNS, RECORD_SCHEMA, read_log, read_log_stream
+from keyledger.sources.logs import RECORD_COLUMNS, RECORD_SCHEMA, from_kafka, read_log, read_log_stream
 from keyledger.streaming import sinks
 from keyledger.streaming import tables as live_tables
 from keyledger.streaming.live_join import stream_table_left_join as live_join
@@ -202,6 +202,12 @@ def enrich_locations_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_enrich_locations_live(spark, tables_dir, tables_dir, out, LOCATION_GLOB, INFO_GLOB)
 
 
+def run_enrich_broker_feed(spark: SparkSession, feed: DataFrame, output: str, trigger: dict | None = None) -> DataFrame:
+    """The enricher on one stream of broker records that carries both topics; other topics are ignored."""
+    events, names = (from_kafka(feed.where(F.col("topic") == t)) for t in ("user_location", "user_info"))
+    return run_enrich_locations_live(spark, events, names, output, trigger=trigger)
+
+
 def run_snapshot_enrich_live(spark: SparkSession, location_folder: str | DataFrame, info_log: str, output: str,
                              location_glob: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streamed events joined, batch by batch, to the name table as it stands when the batch runs.

@@ -167,6 +167,26 @@ KEY_SKEW_TOP_SQL = with_logs(
 )
 
 
+def hot_key_chunks(spark: SparkSession, tables_dir: str, limit: int = 250) -> DataFrame:
+    """The chunks, of at most ``limit`` events, that each key with more events needs, and the log positions they cover."""
+    ev = usable_events(dedup_records(locations(spark, tables_dir))).select("key", "seq", "part_id")
+    counts = ev.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
+    ranked = keyed.rank_in_key(ev.join(counts.select("key"), "key", "left_semi"), ["key"], ["seq", "part_id"], "seq", "rank")
+    chunk = (F.floor((F.col("rank") - 1) / limit) + 1).cast("int")
+    covered = ranked.groupBy("key", chunk.alias("chunk")).agg(
+        F.count(F.lit(1)).alias("events"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    return covered.join(counts, "key").select(
+        "key", "chunk", F.ceil(F.col("n") / limit).cast("int").alias("chunks"), "events", "first_seq", "last_seq")
+
+
+HOT_KEY_CHUNKS_SQL = with_logs(
+    "SELECT key, CAST(chunk AS INTEGER) AS chunk, CAST(ceil(max(n) / 250) AS INTEGER) AS chunks, count(*) AS events, "
+    "min(seq) AS first_seq, max(seq) AS last_seq FROM (SELECT key, seq, count(*) OVER (PARTITION BY key) AS n, "
+    "(row_number() OVER (PARTITION BY key ORDER BY seq, part_id) - 1) // 250 + 1 AS chunk FROM loc) "
+    "WHERE n > 250 GROUP BY key, chunk"
+)
+
+
 def movement_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's events split into sessions by silences of more than a minute."""
     return sessions(usable_events(locations(spark, tables_dir)))

@@ -213,12 +213,12 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
 def run_quarantine(spark: SparkSession, log_path: str, output: str) -> DataFrame:
     """Split a location log by reason, each record written once.
 
-    ``output/reason=ok`` is the clean log, a log folder by itself; the other
+    ``output/records/reason=ok`` is the clean log, a log folder by itself; the other
     ``reason=...`` folders are the quarantine.
     """
     checked = quarantine_reason(dedup_records(read_log(spark, log_path)))
-    checked.write.partitionBy("reason").parquet(output)
-    return spark.read.parquet(output).select("part_id", "seq", "reason")
+    checked.write.partitionBy("reason").parquet(f"{output}/records")
+    return spark.read.parquet(f"{output}/records").select("part_id", "seq", "reason")
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:

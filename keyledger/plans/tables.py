@@ -85,6 +85,19 @@ NAME_HISTORY_SQL = with_logs(
 )
 
 
+def name_history_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each user's name actually changed: the history with repeated writes of a name merged."""
+    return tables.merged_history(name_log(spark, tables_dir))
+
+
+NAME_HISTORY_COMPACTED_SQL = with_logs(
+    "SELECT key, seq, value, valid_from, valid_to FROM (SELECT key, seq, value, eff_ts AS valid_from, "
+    "lead(eff_ts) OVER (PARTITION BY key ORDER BY seq) AS valid_to FROM (SELECT *, row_number() OVER w = 1 OR "
+    "value IS DISTINCT FROM lag(value) OVER w AS differs FROM info_e WINDOW w AS (PARTITION BY key ORDER BY seq)) "
+    "WHERE differs) WHERE value IS NOT NULL"
+)
+
+
 def rename_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: writes, tombstones, renames, revivals and distinct names."""
     return tables.rename_stats(name_log(spark, tables_dir))
