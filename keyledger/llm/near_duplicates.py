@@ -66,7 +66,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 2 << 20):
             sets = shingle_sets([t or "" for t in batch.column(1).to_pylist()], size)
             bands = [band_keys(s).astype(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -81,7 +81,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataF
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 2 << 20):
             sets = shingle_sets([t or "" for t in batch.column(1).to_pylist()], size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "hashes"])
