@@ -45,10 +45,10 @@ class WordEncoder:
         split = [BLANK.split(t) for t in texts]
         if len(self.words) > MAX_REMEMBERED_WORDS:
             self.words.clear()
-        new = list({w for ws in split for w in ws} - self.words.keys())
+        new = list(set().union(*split) - self.words.keys())
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.words[w] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([self.words[w] for w in ws]) for ws in split]
+        return [b"".join(map(self.words.__getitem__, ws)) for ws in split]
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
