@@ -108,8 +108,9 @@ def run_record_sink(spark: SparkSession, folder: str | DataFrame, output: str, g
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    schema = "part_id INT, seq BIGINT, line STRING"
-    return sinks.read_committed(spark, f"{output}/batches", schema)
+    rows = sinks.read_committed(spark, f"{output}/batches", "part_id INT, seq BIGINT, line STRING")
+    sinks.check_lines(spark, f"{output}/batches", rows)
+    return rows
 
 
 def record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,11 +36,23 @@ def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType | s
 
 
 def committed_lines(spark: SparkSession, rows_root: str) -> DataFrame:
-    """All committed report lines of a rows-and-lines sink."""
+    """All committed text of a rows-and-lines sink, cut at line feeds only: carriage returns belong to the lines."""
     batches = store.committed_batches(spark, rows_root)
     if not batches:
         return spark.createDataFrame([], "value string")
-    return spark.read.text([f"{b}/lines" for b in batches])
+    return spark.read.text([f"{b}/lines" for b in batches], lineSep="\n")
+
+
+def check_lines(spark: SparkSession, rows_root: str, rows: DataFrame) -> None:
+    """Raise an error unless the committed text holds exactly the ``line`` of every row.
+
+    A line feed inside a line is written as it is, so both sides are compared by their pieces.
+    """
+    pieces = rows.select(F.explode(F.split("line", "\n", -1)).alias("value"))
+    digest = F.sum(F.xxhash64("value").cast("decimal(38,0)"))
+    written, kept = (df.agg(F.count(F.lit(1)), digest).first() for df in (committed_lines(spark, rows_root), pieces))
+    if written != kept:
+        raise ValueError(f"the text under {rows_root} does not hold the lines of its rows")
 
 
 def commit_outputs(spark: SparkSession, root: str, batch_id: int, outputs: dict[str, tuple[DataFrame, str]]) -> bool:

@@ -14,6 +14,7 @@ from keyledger.operators.positions import position_histogram
 from keyledger.plans import feeds, live
 from keyledger.sources import store
 from keyledger.sources.logs import RECORD_SCHEMA, read_log, table_path
+from keyledger.streaming import sinks
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +118,39 @@ def test_records_of_a_broker_run_through_the_enricher(spark, tmp_path):
     got = live.run_enrich_locations_live(spark, *streams, f"{tmp_path}/out")
     want = live.enrich_locations_live(spark, tables("sf0.001"))
     assert got.exceptAll(want).isEmpty() and got.count() == want.count() > 0
+
+
+def test_line_text_matches_its_rows_with_line_breaks_inside(spark, tmp_path):
+    rows = [("a", "1\r", 1), ("b", "2\n3", 2), ("c\r\n", "", 3)]
+    spark.createDataFrame([(k, v, None, 0, s) for k, v, s in rows], RECORD_SCHEMA).write.parquet(f"{tmp_path}/log")
+    got = {r.seq: r.line for r in live.run_record_sink(spark, f"{tmp_path}/log", f"{tmp_path}/out").collect()}
+    assert got == {s: f"user [{k}] current location [{v}]" for k, v, s in rows}
+    text = sinks.committed_lines(spark, f"{tmp_path}/out/batches")
+    assert text.count() == 5
+    with pytest.raises(ValueError, match="does not hold"):
+        sinks.check_lines(spark, f"{tmp_path}/out/batches", spark.createDataFrame([("x",)], "line string"))
+
+
+def test_clean_log_and_quarantine_share_out_every_record(spark, tmp_path):
+    from keyledger.plans.quality import run_quarantine
+
+    log = table_path(tables("odd"), "user_location_log")
+    rows = run_quarantine(spark, log, str(tmp_path))
+    clean = read_log(spark, f"{tmp_path}/records/reason=ok")
+    assert 0 < clean.count() < rows.count() == read_log(spark, log).distinct().count()
+    assert clean.where(parse_position("value").isNull() | ~is_plain_key("key")).isEmpty()
+
+
+def test_command_line_publishes_monitors_twice_and_ingests(spark, tmp_path):
+    from keyledger.__main__ import main
+
+    d, out = tables("sf0.001"), str(tmp_path)
+    main(["publish", "--tables", d, "--output", f"{out}/feeds"])
+    names, places = f"{out}/feeds/user_info_log", f"{out}/feeds/user_location_log"
+    before = read_log(spark, names).count()
+    main(["ingest", "--lines", table_path(d, "console_lines"), "--names", names, "--output", f"{out}/rejects", "--base", str(1 << 50)])
+    assert read_log(spark, names).count() > before
+    for _ in range(2):
+        main(["monitor", "--locations", places, "--names", names, "--output", f"{out}/monitor"])
+    dumps = spark.read.text(f"{out}/monitor/user_dump").groupBy("run").count().collect()
+    assert len(dumps) == 2 and dumps[0]["count"] == dumps[1]["count"] > 0
