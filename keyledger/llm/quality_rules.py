@@ -170,5 +170,5 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, id_col:
 
 
 def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its counts and the verdict of the default rules."""
+    """Every document with its counts and whether the default rules keep it."""
     return apply_rules(read_table(spark, tables_dir, "documents"))
