@@ -24,7 +24,9 @@ from keyledger.plans import tables as batch_tables
 from keyledger.plans.positions import parse_sql
 from keyledger.plans.sql import with_logs
 from keyledger.session import max_bytes_per_trigger, new_run_dir
-from keyledger.sources.logs import RECORD_COLUMNS, RECORD_SCHEMA, from_kafka, read_log, read_log_stream
+from keyledger.sources.logs import (
+    RECORD_COLUMNS, RECORD_SCHEMA, from_kafka, read_log, read_log_stream, usable_events,
+)
 from keyledger.streaming import sinks
 from keyledger.streaming import tables as live_tables
 from keyledger.streaming.live_join import stream_table_left_join as live_join
@@ -329,6 +331,40 @@ def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_hourly_activity(spark, tables_dir, new_run_dir(spark, "hourly_activity"), LOCATION_GLOB)
 
 
+SESSION_SCHEMA = "key STRING, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT"
+
+
+def run_movement_sessions_live(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
+                               trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
+    """Movement sessions of all records received so far.
+
+    Each micro-batch commits the ids of its new usable records and the
+    sessions these form among themselves; the session table joins them with
+    those of earlier batches when it is read. A late event thus extends or
+    joins sessions reported before, and nothing written is ever changed.
+    """
+    q = (
+        _stream(spark, folder, glob, max_files).writeStream
+        .foreachBatch(sinks.exactly_once(
+            f"{output}/batches", usable_events,
+            lambda new: {"ids": (new.select("part_id", "seq"), "parquet"), "sessions": (batch_positions.sessions(new), "parquet")},
+            ids="ids"))
+        .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
+    )
+    _run(q, trigger)
+    return session_table(spark, f"{output}/batches")
+
+
+def session_table(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions as of the last committed micro-batch."""
+    return batch_positions.merged_sessions(sinks.read_committed(spark, root, SESSION_SCHEMA, "sessions"))
+
+
+def movement_sessions_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement sessions kept current from the streamed location log, late events included."""
+    return run_movement_sessions_live(spark, tables_dir, new_run_dir(spark, "movement_sessions_live"), LOCATION_GLOB)
+
+
 # --- the monitor --------------------------------------------------------------------------------
 
 
@@ -373,6 +409,7 @@ MATERIALIZED_TABLE_SQL = batch_tables.LATEST_TABLE_SQL
 STORE_SCAN_SQL = with_logs(
     "SELECT key, value, 'user info. id: ' || key || ', name: ' || value AS line FROM latest WHERE value IS NOT NULL"
 )
+MOVEMENT_SESSIONS_LIVE_SQL = batch_positions.MOVEMENT_SESSIONS_SQL
 ENDPOINT_ALERTS_LIVE_SQL = batch_positions.ENDPOINT_ALERTS_SQL
 MONITOR_LOCATIONS_SQL = with_logs(
     "SELECT 'location' AS kind, part_id, seq, key, 'user [' || coalesce(key, 'null') || '] current location [' || "

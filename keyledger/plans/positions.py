@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import utc_hour
-from keyledger.operators import keyed, positions, sketches
+from keyledger.functions.columns import epoch_micros, utc_hour
+from keyledger.operators import joins, keyed, positions, sketches
 from keyledger.plans.sql import with_logs
 from keyledger.sources.logs import dedup_records, read_log, read_table, table_path, usable_events
 
@@ -121,6 +121,21 @@ POSITION_HISTOGRAM_SQL = with_logs(
 )
 
 
+def hourly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per 50-metre section at every full hour, each where they were last seen."""
+    events = joins.with_eff_ts(usable_events(locations(spark, tables_dir)), distinct_first=True)
+    return positions.hourly_occupancy(events)
+
+
+HOURLY_OCCUPANCY_SQL = with_logs(
+    f"SELECT hour, floor(x / 50) * 50.0 AS section_start, count(*) AS users FROM (SELECT hour, key, arg_max(x, seq) AS x "
+    f"FROM (SELECT key, seq, eff_ts, {parse_sql('value')} AS x FROM loc_e) k JOIN (SELECT unnest(generate_series("
+    "date_trunc('hour', min(eff_ts) + INTERVAL 3599999999 MICROSECOND), "
+    "date_trunc('hour', max(eff_ts) + INTERVAL 3599999999 MICROSECOND), INTERVAL 1 HOUR)) AS hour "
+    f"FROM loc_e WHERE {parse_sql('value')} IS NOT NULL) h ON k.eff_ts <= h.hour WHERE x IS NOT NULL GROUP BY 1, 2) GROUP BY 1, 2"
+)
+
+
 def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys with at least one per cent of usable events, from one bounded-memory pass."""
     ev = usable_events(dedup_records(locations(spark, tables_dir)))
@@ -201,8 +216,6 @@ def sessions(events: DataFrame, gap_seconds: int = 60, rows_per_task: int | None
     are carried forward as a running maximum of start times, and the
     sessions are then an aggregation. Hot keys are cut by time.
     """
-    from keyledger.functions.columns import epoch_micros
-
     d = events.select("key", "ts", "seq", "part_id", epoch_micros("ts").alias("_us"))
     plan = keyed.hot_key_ranges(d, ["key"], "_us", rows_per_task)
     prev = keyed.neighbour_row(
@@ -227,3 +240,24 @@ MOVEMENT_SESSIONS_SQL = with_logs(
     "OVER (PARTITION BY key ORDER BY ts, seq, part_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid "
     "FROM (SELECT *, lag(ts) OVER (PARTITION BY key ORDER BY ts, seq, part_id) AS prev FROM loc)) GROUP BY key, sid"
 )
+
+
+def merged_sessions(parts: DataFrame, gap_seconds: int = 60, rows_per_task: int | None = None) -> DataFrame:
+    """Sessions of all events together, from the sessions of any division of the events.
+
+    ``parts`` holds ``key, session_start, session_end, events`` rows that may
+    overlap; those no further apart than the gap become one.
+    """
+    order = ["_from", "_to"]
+    d = parts.select(
+        "key", "session_start", "session_end", "events",
+        epoch_micros("session_start").alias("_from"), epoch_micros("session_end").alias("_to"))
+    plan = keyed.hot_key_ranges(d, ["key"], "_from", rows_per_task)
+    d = keyed.running_max(d, ["key"], order, "_from", "_to", "_reach", rows_per_task, plan=plan)
+    d = keyed.neighbour_row(d, ["key"], [*order, "_reach"], "_from", ["_reach"], "_prev", -1, rows_per_task, plan=plan)
+    apart = F.col("_prev").isNull() | (F.col("_from") - F.col("_prev._reach") > gap_seconds * 1_000_000)
+    d = d.withColumn("_start", F.when(apart, F.col("_from")))
+    d = keyed.running_max(d, ["key"], order, "_from", "_start", "_session", rows_per_task, plan=plan)
+    return d.groupBy("key", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    ).drop("_session")

@@ -27,12 +27,12 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType | str) -> DataFrame:
-    """All committed rows of a rows sink."""
+def read_committed(spark: SparkSession, rows_root: str, schema: T.StructType | str, sub: str = "rows") -> DataFrame:
+    """All committed rows of a sink's ``sub`` output."""
     batches = store.committed_batches(spark, rows_root)
     if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{b}/rows" for b in batches])
+    return spark.read.schema(schema).parquet(*[f"{b}/{sub}" for b in batches])
 
 
 def committed_lines(spark: SparkSession, rows_root: str) -> DataFrame:

@@ -8,10 +8,10 @@ import pytest
 
 from compare import assert_same
 from conftest import tables
-from keyledger.plans import enrich, feeds, live, positions, quality
+from keyledger.plans import enrich, feeds, live, positions, quality, upkeep
 from keyledger.plans import tables as table_jobs
 
-MODULES = [enrich, feeds, live, positions, quality, table_jobs]
+MODULES = [enrich, feeds, live, positions, quality, table_jobs, upkeep]
 
 
 def _jobs():
@@ -47,7 +47,7 @@ SCAN_JOBS = [
         "asof_left_join", "default_unmatched", "rekey", "enrich_locations", "latest_location_by_name",
         "events_per_name", "stale_name_events", "unmatched_events", "snapshot_names_then", "user_table_as_of",
         "user_table_changes", "name_history", "name_history_compacted", "hot_key_chunks", "rename_activity", "daily_live_users", "observed_speeds",
-        "movement_sessions", "late_events", "keyed_text_ingest", "ingest_console_updates",
+        "movement_sessions", "movement_sessions_live", "hourly_occupancy", "late_events", "keyed_text_ingest", "ingest_console_updates",
     }
 ]
 
@@ -63,4 +63,4 @@ def test_job_matches_sql_with_every_key_split(spark, job, sql):
 
 
 def test_split_variant_covers_the_scans():
-    assert len(SCAN_JOBS) == 21
+    assert len(SCAN_JOBS) == 23
