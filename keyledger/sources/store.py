@@ -33,7 +33,7 @@ STORE_SCHEMA = T.StructType(
 )
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
@@ -47,7 +47,7 @@ MARKER = "_COMMITTED"
 
 
 def is_committed(spark: SparkSession, path: str, batch_id: str) -> bool:
-    fs, p = _fs(spark, f"{batch_path(path, batch_id)}/{MARKER}")
+    fs, p = file_system(spark, f"{batch_path(path, batch_id)}/{MARKER}")
     return bool(fs.exists(p))
 
 
@@ -59,9 +59,15 @@ def _read_marker(spark: SparkSession, fs, marker) -> str:
         stream.close()
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the attempt that a batch's marker names, or None before its commit."""
+    fs, marker = file_system(spark, f"{folder}/{MARKER}")
+    return f"{folder}/{_read_marker(spark, fs, marker)}" if fs.exists(marker) else None
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
     """Paths of the committed attempts of a store's batches, in batch order."""
-    fs, root = _fs(spark, path)
+    fs, root = file_system(spark, path)
     if not fs.exists(root):
         return []
     out = []
@@ -80,7 +86,7 @@ def commit_attempt(spark: SparkSession, folder: str, write) -> bool:
 
     Returns False, writing nothing, when ``folder`` already holds a commit.
     """
-    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    fs, marker = file_system(spark, f"{folder}/{MARKER}")
     if fs.exists(marker):
         return False
     attempt = f"attempt-{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ state: nothing grows in Spark's state store with the number of records.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 
 from keyledger.sources import store
 
+RANGES = "_ranges"  # names of the files in this folder tell which seqs each batch holds
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
@@ -67,29 +70,42 @@ def commit_outputs(spark: SparkSession, root: str, batch_id: int, outputs: dict[
     return store.commit_attempt(spark, batch_folder(root, batch_id), write)
 
 
-def committed_ids(spark: SparkSession, root: str, sub: str = "rows") -> DataFrame | None:
-    """``(part_id, seq)`` of every committed batch's ``sub`` output, or None before the first commit."""
-    batches = store.committed_batches(spark, root)
-    if not batches:
-        return None
-    ids = T.StructType([T.StructField("part_id", T.IntegerType()), T.StructField("seq", T.LongType())])
-    return spark.read.schema(ids).parquet(*[f"{b}/{sub}" for b in batches])
+def note_range(spark: SparkSession, root: str, batch_id: int, low: int, high: int) -> None:
+    """Record that batch ``batch_id`` may commit ids with ``seq`` from ``low`` to ``high``, in the name of an empty file."""
+    fs, path = store.file_system(spark, f"{root}/{RANGES}/{batch_id:012d}.{low}.{high}")
+    fs.create(path, True).close()
+
+
+def overlapping_batches(spark: SparkSession, root: str, low: int, high: int) -> list[str]:
+    """Committed batches that may hold ids with ``seq`` from ``low`` to ``high``; only their markers are opened."""
+    fs, folder = store.file_system(spark, f"{root}/{RANGES}")
+    if not fs.exists(folder):
+        return []
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(folder))
+    names = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)  # all in one call
+    noted = re.findall(r"/(\d{12,})\.(-?\d+)\.(-?\d+)(?=[,}])", names)
+    found = {b for b, first, last in noted if int(first) <= high and int(last) >= low}
+    return [path for b in sorted(found) if (path := store.committed_attempt(spark, store.batch_path(root, b)))]
 
 
-def unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The batch's rows once per ``(part_id, seq)``, minus ids already in ``seen``.
+def unseen(batch: DataFrame, root: str, batch_id: int, ids: str = "rows") -> DataFrame:
+    """The batch's rows once per ``(part_id, seq)``, minus ids that earlier batches committed in output ``ids``.
 
-    Only the committed ids within the batch's seq range are read; Parquet
-    statistics skip the files of other ranges.
+    Only earlier batches whose ``seq`` range meets this one's are read, so the
+    cost does not grow with the history; Parquet statistics skip the files of
+    other ranges within them.
     """
-    once = batch.dropDuplicates(["part_id", "seq"])
-    if seen is None:
+    spark, once = batch.sparkSession, batch.dropDuplicates(["part_id", "seq"])
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
         return once
-    lo, hi = once.agg(F.min("seq"), F.max("seq")).first()
-    if lo is None:
+    earlier = overlapping_batches(spark, root, low, high)
+    note_range(spark, root, batch_id, low, high)
+    if not earlier:
         return once
-    known = seen.where(F.col("seq").between(lo, hi)).select("part_id", "seq")
-    return once.join(known, ["part_id", "seq"], "left_anti")
+    known = spark.read.schema("part_id INT, seq BIGINT").parquet(*[f"{b}/{ids}" for b in earlier])
+    return once.join(known.where(F.col("seq").between(low, high)), ["part_id", "seq"], "left_anti")
 
 
 def exactly_once(root: str, prepare: Callable[[DataFrame], DataFrame],
@@ -105,7 +121,7 @@ def exactly_once(root: str, prepare: Callable[[DataFrame], DataFrame],
         spark = batch.sparkSession
         if store.is_committed(spark, root, f"{batch_id:012d}"):
             return
-        new = unseen(prepare(batch), committed_ids(spark, root, ids)).persist()
+        new = unseen(prepare(batch), root, batch_id, ids).persist()
         try:
             commit_outputs(spark, root, batch_id, outputs(new))
         finally:

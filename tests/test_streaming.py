@@ -16,6 +16,7 @@ from keyledger.plans import enrich, live
 from keyledger.plans import tables as table_jobs
 from keyledger.plans.positions import ENDPOINT_ALERTS_SQL
 from keyledger.sources.logs import RECORD_COLUMNS, dedup_records, read_log, table_path
+from keyledger.streaming import sinks
 from logs import records
 
 CUTS = ["2026-02-10 00:00:00", "2026-02-20 00:00:00"]
@@ -200,3 +201,19 @@ def test_late_original_event_is_emitted_and_copies_once(spark):
     deliver(spark, records(spark, [(3, 8, "k", "3.00"), (5, 10, "k", "5.00")]), f"{work}/loc", "b")
     out = live.run_stream_table_left_join(spark, f"{work}/loc", f"{work}/info", f"{work}/out")
     assert sorted((r.seq, r.name) for r in out.collect()) == [(3, "Ann"), (5, "Ann")]
+
+
+def test_a_batch_reads_only_earlier_batches_of_its_own_seqs(spark):
+    work = tempfile.mkdtemp(prefix="ranges-")
+    for i in range(8):
+        deliver(spark, records(spark, [(10 * i + j, i, "a", str(j)) for j in range(10)]), f"{work}/log", f"b{i}")
+        live.run_log_source(spark, f"{work}/log", f"{work}/out")
+    root = f"{work}/out/batches"
+    assert len(sinks.overlapping_batches(spark, root, 0, 100)) == 8
+    assert len(sinks.overlapping_batches(spark, root, 25, 31)) == 2
+    assert sinks.overlapping_batches(spark, root, 80, 99) == []
+    # A batch that was announced but never committed holds nothing.
+    sinks.note_range(spark, root, 99, 80, 99)
+    assert sinks.overlapping_batches(spark, root, 80, 99) == []
+    deliver(spark, records(spark, [(25, 2, "a", "5"), (80, 9, "a", "new")]), f"{work}/log", "again")
+    assert live.run_log_source(spark, f"{work}/log", f"{work}/out").count() == 81
