@@ -15,11 +15,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyledger.llm.inputs import read_table, stored
+from keyledger.llm.inputs import read_table, stored, tokenizer_path
+from keyledger.llm.token_counts import count_tokens
 from keyledger.session import new_run_dir
 
 Weights = Mapping[str, Mapping[str, float]]
 
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def _name(level: str) -> Column:
     return F.coalesce(F.col(level).cast("string"), F.lit(""))
@@ -60,12 +63,14 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Weights, bud
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_share: float = 1.0,
-        max_epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        max_epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+        tokens_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` that the mixture reads, with ``n_epochs``: how often it reads each.
 
     ``levels`` names the tree from the top down and says how to find a row's
     place; null counts as an empty name. The budget is ``budget_share`` of all
-    tokens, where four bytes of text count as one token. In its last epoch a
+    tokens. ``tokens_col`` names a column with each row's number of tokens;
+    without it, the texts are encoded once to count them. In its last epoch a
     leaf reads the longest beginning of its order that fits the tokens left.
     Empty and null texts have no tokens and are read in every epoch that comes
     to them. Rows with the same id are read together. All columns are kept.
@@ -73,9 +78,13 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_
     run = new_run_dir(docs.sparkSession, "mixing")
     names = [f"_level_{i}" for i in range(len(levels))]
     own = {f"_level_{i}": F.coalesce(c.cast("string"), F.lit("")) for i, c in enumerate(levels.values())}
-    tokens = F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4)
     turn = F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11).alias("h"), F.col(id_col).alias("i"))
-    rows = docs.select(*[c.alias(n) for n, c in own.items()], tokens.alias("tokens"), turn.alias("turn"))
+    place = F.struct(*[c.alias(n) for n, c in own.items()], turn.alias("turn"))
+    if tokens_col:
+        counted = docs.select(place.alias("place"), F.coalesce(F.col(tokens_col), F.lit(0)).alias("n_tokens"))
+    else:
+        counted = count_tokens(docs.select(place.alias("place"), text_col), tokenizer_path(VOCABULARY), "place", text_col)
+    rows = stored(counted.select("place.*", F.col("n_tokens").alias("tokens")), f"{run}/tokens")
 
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
     leaves = stored(leaves, f"{run}/leaves")
@@ -118,5 +127,7 @@ def corpus_levels() -> dict[str, Column]:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that the mixture reads, and how often, without their texts."""
-    mixed = mix(read_table(spark, tables_dir, "documents"), corpus_levels(), {"lang": LANGUAGE_WEIGHTS})
-    return mixed.select("doc_id", "lang", "source", F.ceil(F.octet_length("text") / 4).alias("n_tokens"), "n_epochs")
+    docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id", "lang", "source").alias("row"), "text")
+    counted = count_tokens(docs, tokenizer_path(VOCABULARY), "row").select("row.*", "n_tokens")
+    counted = stored(counted, f"{new_run_dir(spark, 'token-counts')}/documents")
+    return mix(counted, corpus_levels(), {"lang": LANGUAGE_WEIGHTS}, tokens_col="n_tokens")

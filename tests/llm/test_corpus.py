@@ -178,6 +178,21 @@ def test_mixing_fills_siblings_before_ancestors(spark):
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
 
 
+def test_mixing_budgets_the_tokens_of_the_vocabulary(spark, tmp_path):
+    library = Tokenizer.from_file(tokenizer_path(BYTES))
+    texts = {"en": "the house and the garden " * 4, "de": "zq" * 50}  # as many bytes, not as many tokens
+    size = {lang: len(library.encode(t, add_special_tokens=False).ids) for lang, t in texts.items()}
+    assert size["de"] > 1.5 * size["en"]
+    rows = [(i, texts[lang], lang, "s1") for i, lang in enumerate(["en", "de"] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = mixing.mix(docs, {"lang": F.col("lang")}, {}, budget_share=0.25, max_epochs=1)
+    read = {r.lang: r["count"] for r in got.groupBy("lang").count().collect()}
+    half = 0.25 * 200 * sum(size.values()) / 2  # tokens for each language
+    assert all(abs(read[lang] * size[lang] - half) <= size[lang] for lang in texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.lang, r.n_tokens) for r in mixing.mixed_documents(spark, str(tmp_path)).collect()} == set(size.items())
+
+
 def test_id_blocks_come_back_and_notice_damage():
     rng = np.random.default_rng(1)
     for n in (0, 1, 4_096, 9_000):
