@@ -5,7 +5,8 @@ weights. A node never gets more than its texts can supply in the allowed
 number of epochs; what it cannot take goes to its siblings first, and only if
 they are full too does their parent take less and its own siblings more.
 Each leaf then reads its texts in a seeded random order, epoch after epoch,
-until its tokens are spent.
+until its tokens are spent. In the last epoch it passes over texts that are
+larger than the tokens left and goes on with those that fit.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ Weights = Mapping[str, Mapping[str, float]]
 
 VOCABULARY = "byte_bpe_50k.json"
 
+# Texts with more than this part of their leaf's tokens are placed one by one; there are fewer than 200 in a leaf.
+LARGE_PART = 200
+
 
 def _name(level: str) -> Column:
     return F.coalesce(F.col(level).cast("string"), F.lit(""))
@@ -62,6 +66,31 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Weights, bud
     return leaves.join(given, list(levels)).withColumnRenamed("given", "budget")
 
 
+def _read_in_order(rest: Column, pieces: Column) -> Column:
+    """Spend ``rest`` tokens on ``pieces`` in their order: large texts, and stretches of small ones without a ``turn``.
+
+    Gives the stretch in which the small texts stop and the tokens left
+    there, the large texts passed over, and the smallest of these.
+    """
+    start = F.struct(
+        rest.alias("left"), F.lit(None).cast("long").alias("stretch"), F.lit(0).cast("long").alias("left_there"),
+        F.array().cast("array<bigint>").alias("passed"), F.lit(None).cast("struct<tokens:bigint,turn:bigint>").alias("least"))
+
+    def read(s: Column, x: Column) -> Column:
+        fits, small = x["tokens"] <= s["left"], x["turn"].isNull()
+        stops, passes = ~fits & small & s["stretch"].isNull(), ~fits & ~small
+        return F.struct(
+            # What a stretch leaves over is less than a small text, so no large one fits after it.
+            F.when(fits, s["left"] - x["tokens"]).when(small, F.lit(0).cast("long")).otherwise(s["left"]).alias("left"),
+            F.when(stops, x["stretch"]).otherwise(s["stretch"]).alias("stretch"),
+            F.when(stops, s["left"]).otherwise(s["left_there"]).alias("left_there"),
+            F.when(passes, F.concat(s["passed"], F.array(x["turn"]))).otherwise(s["passed"]).alias("passed"),
+            F.when(passes, F.least(s["least"], F.struct(x["tokens"].alias("tokens"), x["turn"].alias("turn"))))
+            .otherwise(s["least"]).alias("least"))
+
+    return F.aggregate(pieces, start, read)
+
+
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_share: float = 1.0,
         max_epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
         tokens_col: str | None = None) -> DataFrame:
@@ -71,20 +100,21 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_
     place; null counts as an empty name. The budget is ``budget_share`` of all
     tokens. ``tokens_col`` names a column with each row's number of tokens;
     without it, the texts are encoded once to count them. In its last epoch a
-    leaf reads the longest beginning of its order that fits the tokens left.
+    leaf passes over texts larger than the tokens left. It reads the smallest
+    of them after all if that brings it nearer to its budget.
     Empty and null texts have no tokens and are read in every epoch that comes
     to them. Rows with the same id are read together. All columns are kept.
     """
     run = new_run_dir(docs.sparkSession, "mixing")
     names = [f"_level_{i}" for i in range(len(levels))]
     own = {f"_level_{i}": F.coalesce(c.cast("string"), F.lit("")) for i, c in enumerate(levels.values())}
-    turn = F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11).alias("h"), F.col(id_col).alias("i"))
+    turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11)
     place = F.struct(*[c.alias(n) for n, c in own.items()], turn.alias("turn"))
     if tokens_col:
         counted = docs.select(place.alias("place"), F.coalesce(F.col(tokens_col), F.lit(0)).alias("n_tokens"))
     else:
         counted = count_tokens(docs.select(place.alias("place"), text_col), tokenizer_path(VOCABULARY), "place", text_col)
-    rows = stored(counted.select("place.*", F.col("n_tokens").alias("tokens")), f"{run}/tokens")
+    rows = stored(counted.groupBy("place").agg(F.sum("n_tokens").alias("tokens")).select("place.*", "tokens"), f"{run}/tokens")
 
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
     leaves = stored(leaves, f"{run}/leaves")
@@ -92,26 +122,31 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     plan = leaf_budgets(leaves, names, by_name, budget_share * total, max_epochs)
     epochs = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(1))
+    rest = F.greatest(F.round(F.col("budget") - F.col("epochs") * F.col("tokens")).cast("long"), F.lit(0))
     plan = stored(plan.withColumn("epochs", epochs).select(
-        *names, "epochs", F.greatest(F.col("budget") - F.col("epochs") * F.col("tokens"), F.lit(0.0)).alias("rest"),
-        F.ceil(F.sqrt("n")).alias("stretches")), f"{run}/epochs")
-
-    # Where the last epoch stops: sum stretches of each leaf's order first, then look into one stretch.
-    stretch = F.floor(F.col("turn")["h"] / F.lit(float(1 << 53)) * F.col("stretches"))
-    placed = rows.join(plan.where("rest > 0"), names).withColumn("stretch", stretch)
-    order = Window.partitionBy(*names).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    sums = placed.groupBy(*names, "rest", "stretch").agg(F.sum("tokens").alias("sum"))
-    sums = sums.withColumn("before", F.coalesce(F.sum("sum").over(order), F.lit(0)))
-    last = sums.where("before <= rest and before + sum > rest").select(*names, "stretch", "before")
-    within = Window.partitionBy(*names).orderBy("turn")  # equal turns count together
-    stops = (placed.join(last, [*names, "stretch"])
-             .withColumn("upto", F.col("before") + F.sum("tokens").over(within))
-             .where("upto > rest").groupBy(*names).agg(F.min("turn").alias("stop")))
-    plan = plan.join(stops, names, "left").select(*names, "epochs", "stop", (F.col("rest") > 0).alias("more"))
-    plan = stored(plan, f"{run}/stops")
+        *names, "epochs", rest.alias("rest"), F.col("tokens").alias("leaf_tokens"), F.ceil(F.sqrt("n")).alias("stretches")),
+        f"{run}/epochs")
+
+    # What the last epoch reads: sum stretches of each leaf's order first, then look into one stretch.
+    stretch = F.floor(F.col("turn") / F.lit(float(1 << 53)) * F.col("stretches"))
+    large = F.col("tokens") * LARGE_PART > F.col("leaf_tokens")
+    placed = rows.join(plan.where("rest > 0"), names).withColumns({"stretch": stretch, "large": F.when(large, F.col("turn"))})
+    pieces = placed.groupBy(*names, "rest", "stretch", "large").agg(F.sum("tokens").alias("tokens"))
+    pieces = pieces.groupBy(*names, "rest").agg(F.sort_array(F.collect_list(
+        F.struct("stretch", F.col("large").alias("turn"), "tokens"))).alias("pieces"))
+    ends = pieces.select(*names, _read_in_order(F.col("rest"), F.col("pieces")).alias("end")).select(*names, "end.*")
+    nearer = F.col("least.tokens") < 2 * F.col("left")
+    ends = stored(ends.withColumn("passed", F.when(nearer, F.array_remove("passed", F.col("least.turn"))).otherwise(F.col("passed")))
+                  .select(*names, "stretch", "left_there", "passed"), f"{run}/ends")
+    within = Window.partitionBy(*names).orderBy("turn")
+    stops = (placed.where("large is null").join(ends.drop("passed"), [*names, "stretch"])
+             .withColumn("upto", F.sum("tokens").over(within))
+             .where("upto > left_there").groupBy(*names).agg(F.min("turn").alias("stop")))
+    plan = plan.join(ends.select(*names, "passed"), names, "left").join(stops, names, "left")
+    plan = stored(plan.select(*names, "epochs", "stop", "passed"), f"{run}/stops")
 
     joined = docs.withColumns(own).join(plan, names)
-    again = F.col("more") & F.coalesce(turn < F.col("stop"), F.lit(True))
+    again = F.coalesce(turn < F.col("stop"), F.lit(True)) & F.coalesce(~F.array_contains("passed", turn), F.lit(False))
     read = F.col("epochs") + again.cast("long")
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], read.alias("n_epochs")).where("n_epochs > 0")
 

@@ -193,6 +193,18 @@ def test_mixing_budgets_the_tokens_of_the_vocabulary(spark, tmp_path):
     assert {(r.lang, r.n_tokens) for r in mixing.mixed_documents(spark, str(tmp_path)).collect()} == set(size.items())
 
 
+def test_mixing_spends_budgets_around_large_texts(spark):
+    kinds = [(40, 60, 100, 3_000), (10, 60, 100, 9_000), (10, 1_000, 10, 5_000)]  # leaves, texts in each, their tokens, one large text
+    leaves = [kind[1:] for kind in kinds for _ in range(kind[0])]
+    sizes = [(f"s{k}", size) for k, (n, small, large) in enumerate(leaves) for size in [small] * n + [large]]
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(sizes)], "doc_id long, source string, n int")
+    got = mixing.mix(docs, {"source": F.col("source")}, {}, budget_share=0.5, max_epochs=1, tokens_col="n")
+    read = {r.source: r.n for r in got.groupBy("source").agg(F.sum(F.col("n") * F.col("n_epochs")).alias("n")).collect()}
+    assert read == {f"s{k}": 5_500 for k in range(60)}  # the second kind's large text exceeds the whole budget
+    alone = docs.where("source = 's0' and n = 3000")  # one text and nine tenths of its tokens
+    assert mixing.mix(alone, {"source": F.col("source")}, {}, budget_share=0.9, tokens_col="n").count() == 1
+
+
 def test_id_blocks_come_back_and_notice_damage():
     rng = np.random.default_rng(1)
     for n in (0, 1, 4_096, 9_000):
