@@ -35,12 +35,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Four fifths of the tokens, nearer the target weights of languages and sources.
-
-    Each document is read at most once, as repeats have just been removed.
-    """
-    mixed = mixing.mix(docs, mixing.corpus_levels(), {"lang": mixing.LANGUAGE_WEIGHTS}, budget_share=0.8, max_epochs=1)
-    return mixed.select(docs.columns)
+    """Documents in the target weights of languages and sources, each as often as the mixture reads it."""
+    mixed = mixing.mix(docs, mixing.corpus_levels(), {"lang": mixing.LANGUAGE_WEIGHTS})
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_epochs")))
+    return mixed.select(*docs.columns, copies.alias("epoch")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -249,3 +249,13 @@ def test_pipeline_keeps_clean_texts_once_without_personal_data(spark, tmp_path):
     assert left == [set(range(44)) - {42}, set(range(44)) - {40, 41, 42}, set(range(44)) - {40, 41, 42}]
     assert docs.where("text like '%a.b@c.example%'").isEmpty()
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "n_tokens", "ids"]
+
+
+def test_pipeline_repeats_small_languages_to_their_weight(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(i, "the same text", "en" if i < 60 else "es", "s1") for i in range(65)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert {r.lang: r["count"] for r in got.groupBy("lang").count().collect()} == {"en": 46, "es": 19}  # 5 to 2
