@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm import byte_pairs, mixing, near_duplicates, surrogates, toxicity
-from keyledger.llm.inputs import read_table, tokenizer_path
+from keyledger.llm.inputs import read_table, stored, tokenizer_path
 from keyledger.session import new_run_dir
 
 TOXIC_AT = 0.3
@@ -24,9 +24,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, by 5-word shingles and a similarity of 0.8."""
-    groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, by 5-word shingles and a similarity of 0.8.
+
+    The smallest ``doc_id`` of a group stays. Rows are told apart by a number
+    of their own, as ids may repeat or be missing.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), f"{new_run_dir(spark, 'numbered')}/documents")
+    groups = near_duplicates.near_duplicates(numbered, id_col=row, size=5, percent=80).select(row, "component_id")
+    groups = stored(groups.join(numbered.select(row, "doc_id"), row), f"{new_run_dir(spark, 'groups')}/rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row))[row]
+    stays = groups.groupBy("component_id").agg(first.alias(row)).select(row)
+    return numbered.join(groups.select(row).join(stays, row, "left_anti"), row, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

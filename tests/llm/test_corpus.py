@@ -259,3 +259,13 @@ def test_pipeline_repeats_small_languages_to_their_weight(spark, tmp_path):
     got = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     assert got.columns == docs.columns
     assert {r.lang: r["count"] for r in got.groupBy("lang").count().collect()} == {"en": 46, "es": 19}  # 5 to 2
+
+
+def test_pipeline_removes_copies_whatever_their_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (7, c), (7, d), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (2, c), (7, d), (3, None), (4, "")], key=str)
