@@ -50,7 +50,7 @@ def term_ids(word: str) -> tuple[int, ...]:
 
 def text_terms(text: str) -> np.ndarray:
     ids = {i for w in set(WORD.findall(text.lower())) for i in term_ids(w)}
-    return np.fromiter(ids, np.int64, len(ids))
+    return np.fromiter(ids, np.int32, len(ids))
 
 
 def association(with_term: np.ndarray, toxic_with: np.ndarray, n: float, toxic: float) -> np.ndarray:
@@ -65,31 +65,37 @@ def association(with_term: np.ndarray, toxic_with: np.ndarray, n: float, toxic:
     return np.where(a * n >= with_term * toxic, g, -g)
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, label_error: float = 0.02, rounds: int = 30) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, label_error: float = 0.02, belief: float = 50.0,
+                     rounds: int = 30) -> np.ndarray:
     """Probability that each text is toxic, from an ``(n texts, m voters)`` table of 0/1 votes.
 
     A silent voter abstains: an insult of one language says nothing by its
     absence from a text in another. That no voter fires at all is itself a vote.
-    The given labels are one more voter, taken to be wrong in ``label_error`` of
-    the texts; they also start the estimate.
+    The given labels are one more voter, which never abstains; they also start
+    the estimate. How often they are wrong in toxic and in clean texts is
+    estimated too, beginning from ``label_error`` with the weight of
+    ``belief`` texts.
     Expectation maximisation over two hidden classes. A voter counts less the
     more its errors go along with those of other voters: its log-odds are
     divided by one plus its correlations with them within the classes.
     """
-    p, n = labels.astype(float), len(labels)
-    given = np.where(labels, 1, -1) * np.log((1 - label_error) / label_error)
-    votes = np.column_stack([votes, votes.sum(1) == 0])
+    given, n = labels.astype(np.float32), len(labels)
+    p = given
+    votes = np.column_stack([votes, votes.sum(1) == 0]).astype(np.float32)
     for _ in range(rounds):
-        prior = (p.sum() + 1) / (n + 2)
-        hit = (votes.T @ p + 0.5) / (p.sum() + 1)
-        false = (votes.T @ (1 - p) + 0.05) / ((1 - p).sum() + 1)
+        toxic, clean = p.sum(dtype=float), (1 - p).sum(dtype=float)
+        prior = (toxic + 1) / (n + 2)
+        named = (given @ p + belief * (1 - label_error)) / (toxic + belief)
+        misnamed = (given @ (1 - p) + belief * label_error) / (clean + belief)
+        hit = (votes.T @ p + 0.5) / (toxic + 1)
+        false = (votes.T @ (1 - p) + 0.05) / (clean + 1)
         rest = votes - np.outer(p, hit) - np.outer(1 - p, false)
         sd = np.sqrt((rest**2).mean(0)) + 1e-9
         together = np.maximum((rest.T @ rest) / n / np.outer(sd, sd), 0)
         trust = 1 / np.maximum(together.sum(1), 1)
-        fired = trust * np.log(hit / false)
-        odds = np.log(prior / (1 - prior)) + given + votes @ fired
-        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        said = np.where(labels, np.log(named / misnamed), np.log((1 - named) / (1 - misnamed)))
+        odds = np.log(prior / (1 - prior)) + said + votes @ (trust * np.log(hit / false))
+        p = (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).astype(np.float32)
     return p
 
 
@@ -106,74 +112,112 @@ def fit_linear(rows: np.ndarray, cols: np.ndarray, n: int, m: int, target: np.nd
     return w[:m], float(w[m])
 
 
-def train(texts: list[str], toxic: np.ndarray) -> tuple[dict[int, float], float]:
-    """Weights of terms and the intercept, from labelled texts.
+def stated_terms() -> list[int]:
+    return sorted({term_ids(w)[0] for ws in INSULTS.values() for w in ws.split()})
+
+
+FOUND = [re.compile(p) for p in PATTERNS]
+
+
+def pattern_votes(text: str) -> list[int]:
+    """Which patterns occur in the text."""
+    return [k for k, found in enumerate(FOUND) if found.search(text.lower())]
+
+
+Model = tuple[dict[int, float], float]
+
+
+def train(terms: list[np.ndarray], patterns: list[list[int]], toxic: np.ndarray) -> Model:
+    """Weights of terms and the intercept, from the terms, pattern votes and labels of some texts.
 
     Without any toxic text, the stated insults alone decide.
     """
-    stated = sorted({i for ws in INSULTS.values() for w in ws.split() for i in term_ids(w)[:1]})
-    n = len(texts)
+    stated, n = np.array(stated_terms()), len(terms)
+    prior = dict.fromkeys(stated.tolist(), 4.0)  # insults that the sample never shows keep a stated weight
     if not toxic.any() or toxic.all():
-        return dict.fromkeys(stated, 4.0), -3.0
-    terms = [text_terms(t) for t in texts]
-    doc = np.repeat(np.arange(n), [len(t) for t in terms])
-    term = np.concatenate(terms)
+        return prior, -3.0
+    texts_with = np.zeros(BUCKETS, np.int32)
+    for t in terms:
+        texts_with[t] += 1
+    least = np.full(BUCKETS, 2, np.int32)  # a term of one text proves nothing
+    least[stated] = 1
+    known = np.flatnonzero(texts_with >= least)
+    number = np.full(BUCKETS, -1, np.int32)
+    number[known] = np.arange(len(known))
+    terms = [t[t >= 0] for t in (number[t] for t in terms)]
+    shown = np.flatnonzero(np.isin(known, stated))
 
     def scored(label: np.ndarray) -> np.ndarray:
-        return association(np.bincount(term, minlength=BUCKETS), np.bincount(term, label[doc], BUCKETS), n, label.sum())
+        toxic_with = np.zeros(len(known))
+        for t, x in zip(terms, label.tolist(), strict=True):
+            toxic_with[t] += x
+        return association(texts_with[known].astype(float), toxic_with, n, label.sum(dtype=float))
 
     def matrix(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.full(BUCKETS, -1)
+        at = np.full(len(known), -1, np.int32)
         at[chosen] = np.arange(len(chosen))
-        kept = at[term] >= 0
-        return doc[kept], at[term[kept]]
+        kept = [t[t >= 0] for t in (at[t] for t in terms)]
+        return np.repeat(np.arange(n), [len(k) for k in kept]), np.concatenate(kept)
 
     g = scored(toxic)
     mined = np.argsort(-g)[:MAX_VOTERS]
-    voters = np.union1d(mined[g[mined] >= SURE], stated)
-    votes = np.zeros((n, len(voters) + len(PATTERNS)))
+    voters = np.union1d(mined[g[mined] >= SURE], shown)
+    votes = np.zeros((n, len(voters) + len(PATTERNS)), np.float32)
     votes[matrix(voters)] = 1
-    for k, pattern in enumerate(PATTERNS):
-        found = re.compile(pattern)
-        votes[:, len(voters) + k] = [bool(found.search(t.lower())) for t in texts]
+    for i, fired in enumerate(patterns):
+        votes[i, [len(voters) + k for k in fired]] = 1
     posterior = posterior_labels(votes, toxic)
 
-    g = scored(posterior)
-    features = np.union1d(np.argsort(-np.abs(g))[:MAX_FEATURES], stated)
-    features = features[(np.abs(g[features]) >= SURE / 2) | np.isin(features, stated)]
+    g = np.abs(scored(posterior))
+    features = np.union1d(np.argsort(-g)[:MAX_FEATURES], shown)
+    features = features[(g[features] >= SURE / 2) | np.isin(features, shown)]
     rows, cols = matrix(features)
     weights, intercept = fit_linear(rows, cols, n, len(features), posterior)
-    seen = np.bincount(cols, minlength=len(features)) > 0
-    prior = dict.fromkeys(stated, 4.0)  # insults that the sample never shows keep a stated weight
-    return prior | dict(zip(features[seen].tolist(), weights[seen].tolist(), strict=True)), intercept
+    return prior | dict(zip(known[features].tolist(), weights.tolist(), strict=True)), intercept
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_rows: int = MAX_SAMPLE_ROWS) -> tuple[dict[int, float], float]:
-    """Train on the ``max_rows`` labelled texts with the smallest hashes of their ids, in one task."""
+        max_rows: int = MAX_SAMPLE_ROWS) -> Model:
+    """Train on the ``max_rows`` labelled texts with the smallest hashes of their ids.
+
+    Texts become numbers of terms where they are; only these meet in the one
+    task that trains.
+    """
     sample = labelled.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label"), id_col)
+        F.xxhash64(id_col).alias("place"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+        (F.col(label_col).cast("double") > 0.5).alias("label"))
+    kind = sample.schema["id"].dataType.simpleString()
+
+    def termed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 2):
+            texts = batch.column(2).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), batch.column(3), pa.array([text_terms(t) for t in texts], pa.list_(pa.int32())),
+                 pa.array([pattern_votes(t) for t in texts], pa.list_(pa.int32()))], names=["place", "id", "label", "terms", "patterns"])
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, labels = [], []
+        terms, patterns, labels = [], [], []
         for b in batches:
-            texts += b.column(0).to_pylist()
-            labels += b.column(1).to_pylist()
-        weights, intercept = train(texts, np.array(labels) > 0.5) if texts else train([], np.zeros(0, bool))
+            terms += [t.values.to_numpy() for t in b.column(1)]
+            patterns += b.column(2).to_pylist()
+            labels += b.column(0).to_pylist()
+        weights, intercept = train(terms, patterns, np.array(labels, bool))
         yield pa.RecordBatch.from_arrays(
             [pa.array([-1, *weights], pa.int64()), pa.array([intercept, *weights.values()], pa.float64())],
             names=["term", "weight"])
 
-    model = {r["term"]: r["weight"] for r in sample.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
-             .select("text", "label").repartition(1).mapInArrow(trained, "term long, weight double").collect()}
+    chosen = sample.mapInArrow(termed, f"place long, id {kind}, label boolean, terms array<int>, patterns array<int>").orderBy(
+        "place", "id").limit(max_rows)
+    model = {r["term"]: r["weight"] for r in chosen.select("label", "terms", "patterns").repartition(1)
+             .mapInArrow(trained, "term long, weight double").collect()}
     intercept = model.pop(-1, None)
-    return (model, intercept) if intercept is not None else train([], np.zeros(0, bool))
+    return (model, intercept) if intercept is not None else train([], [], np.zeros(0, bool))
 
 
 class Scorer:
     """Scores texts with a trained model, remembering which words have a weight."""
 
-    def __init__(self, model: tuple[dict[int, float], float]):
+    def __init__(self, model: Model):
         self.weights, self.intercept = model
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -193,7 +237,7 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30)))
 
 
-def score(docs: DataFrame, model: tuple[dict[int, float], float], id_col: str = "doc_id",
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """``id, score`` for every row: the probability that the whole text is toxic.
 
@@ -211,7 +255,7 @@ def score(docs: DataFrame, model: tuple[dict[int, float], float], id_col: str =
     return docs.select(id_col, text_col).mapInArrow(scored, f"`{id_col}` {id_type}, score double")
 
 
-def keep_below(docs: DataFrame, model: tuple[dict[int, float], float], threshold: float,
+def keep_below(docs: DataFrame, model: Model, threshold: float,
                text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
     at = docs.columns.index(text_col)
@@ -230,7 +274,7 @@ def held_out(id_col: str | Column = "doc_id") -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary")) % 4 == 2
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_SAMPLE_ROWS) -> tuple[dict[int, float], float]:
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_SAMPLE_ROWS) -> Model:
     """A model from the labelled documents that are not held out."""
     rows = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)  # so few that they may be broadcast

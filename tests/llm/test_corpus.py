@@ -44,7 +44,7 @@ OPERATORS = {
     "counts": lambda d: token_counts.count_tokens(d, tokenizer_path(BYTES)),
     "pairs": lambda d: byte_pairs.encode_texts(d, tokenizer_path(BYTES)),
     "secrets": secrets.find_secrets,
-    "toxicity": lambda d: toxicity.score(d, toxicity.train([], np.zeros(0, bool))),
+    "toxicity": lambda d: toxicity.score(d, toxicity.train([], [], np.zeros(0, bool))),
     "duplicates": near_duplicates.near_duplicates,
     "surrogates": lambda d: surrogates.replace_personal_data(d, "k", count_col="n_replaced"),
 }
@@ -100,11 +100,21 @@ def test_toxicity_on_texts_kept_from_training():
             words[int(rng.integers(40))] = "grumpf" + str(rng.choice(calm))  # only its beginning repeats
         texts.append(" ".join(words))
         labels.append(i % 8 == 0)
-    scorer = toxicity.Scorer(toxicity.train(texts[:400], np.array(labels[:400])))
+    terms, patterns = [toxicity.text_terms(t) for t in texts[:400]], [toxicity.pattern_votes(t) for t in texts[:400]]
+    scorer = toxicity.Scorer(toxicity.train(terms, patterns, np.array(labels[:400])))
     assert ((scorer(texts[400:]) >= 0.3) == np.array(labels[400:])).mean() > 0.98
     assert scorer([None, ""]).max() < 0.3
 
 
+def test_label_model_corrects_wrong_labels():
+    rng = np.random.default_rng(8)
+    truth = rng.random(4_000) < 0.2
+    votes = np.column_stack([rng.random(4_000) < np.where(truth, hit, false) for hit, false in [(0.7, 0.02), (0.6, 0.01), (0.5, 0.02), (0.6, 0.03), (0.5, 0.01)]])
+    labels = truth ^ (rng.random(4_000) < 0.1)
+    posterior = toxicity.posterior_labels(votes.astype(float), labels, label_error=0.1, belief=10_000) > 0.5
+    assert (posterior != truth).mean() < 0.75 * (labels != truth).mean()
+
+
 def plain_groups(texts, size, percent):
     sets = {}
     for i, t in texts.items():
