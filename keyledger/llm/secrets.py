@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,10 +38,9 @@ SECRET_AT = 6  # score from which a literal counts as a secret
 
 OPERATOR = re.compile(r"(?<![=!<>:+*/%&|^-])(?::=|=>|=|:)(?![=:/])")
 NAME_BEFORE = re.compile(r"""(?:^|[^\w.-])([^\W\d][\w.-]*)["'\]]*[ \t]*(?::[ \t]*[A-Za-z_][\w\[\]]*[ \t]*)?$""")
-NAME_CHARS = 256  # an identifier is looked for in this many characters before its operator
-QUOTED = re.compile(r"""[ \t]*[rbuRBU]?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`)""")
-BARE = re.compile(r"""[ \t]*([^\s"'`,;(){}\[\]<>]+)""")
-PLUS = re.compile(r"[ \t]*\+")
+QUOTED = re.compile(r"""[rbuRBU]?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`)""")
+RUN = re.compile(r"""[^\s"'`,;(){}\[\]<>]*""")
+BLANKS, PLUS = re.compile(r"[ \t]*"), re.compile(r"[ \t]*\+[ \t]*")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[^\W\dA-Z_]+|\d+")
 PLACEHOLDER = re.compile(
     r"(?i)^(?:true|false|null|none|nil|undefined|string|str|int|text|.*(?:example|change_?me|your[_-]|placeholder|dummy).*"
@@ -47,9 +48,22 @@ PLACEHOLDER = re.compile(
 
 
 class Literal(NamedTuple):
-    value: str
+    """A string value: where its longest piece stands, and for several pieces how often each character occurs."""
+
     start: int
     end: int
+    size: int
+    counts: Counter | None = None
+
+
+class Assignment(NamedTuple):
+    name: str
+    name_at: int
+    value_at: int
+    says: int
+
+
+ENOUGH = 256  # so many characters tell what a value made of several pieces looks like
 
 
 def name_score(name: str) -> int:
@@ -58,60 +72,110 @@ def name_score(name: str) -> int:
     return sum(NAME_WORDS.get(p, 0) for p in parts | {name.lower()} if p in NAME_WORDS)
 
 
-def literal_score(value: str) -> int:
-    """How much a literal looks like a key or password rather than prose, a flag or a placeholder."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.match(value):
+def literal_score(counts: Counter) -> int:
+    """How much the characters of a literal look like a key or password rather than prose or a flag."""
+    n = counts.total()
+    if n < 6 or " " in counts:
         return -10
-    n = len(value)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    kinds = sum(any(f(c) for c in value) for f in (str.isdigit, str.islower, str.isupper, lambda c: not c.isalnum()))
+    bits = -sum(c / n * math.log2(c / n) for c in counts.values())
+    kinds = sum(any(f(c) for c in counts) for f in (str.isdigit, str.islower, str.isupper, lambda c: not c.isalnum()))
     return (kinds >= 2) + (kinds >= 3) + (bits >= 3) + (n >= 16)
 
 
-def _literal(text: str, at: int, constants: dict[str, Literal]) -> Literal | None:
-    """The value assigned at ``at``: string pieces joined by ``+``, constants resolved."""
-    pieces: list[Literal] = []
-    while True:
-        if m := QUOTED.match(text, at):
-            pieces.append(Literal(m[m.lastindex or 1] or "", *m.span(m.lastindex or 1)))
-        elif m := BARE.match(text, at):
-            word = m[1].rstrip(".")
-            known = constants.get(word)
-            pieces.append(known or Literal(word, m.start(1), m.start(1) + len(word)))
-        else:
-            break
-        at = m.end()
-        if not (plus := PLUS.match(text, at)):
-            break
-        at = plus.end()
-    if not pieces:
-        return None
-    longest = max(pieces, key=lambda p: len(p.value))
-    return Literal("".join(p.value for p in pieces), longest.start, longest.end)
+def _assignments(text: str) -> list[Assignment]:
+    """All names that the text gives a value, in order.
+
+    A name is looked for back to the operator before the last one, as a type
+    may stand between them; so no part of a text is searched again and again.
+    """
+    found, before, last = [], 0, 0
+    for op in OPERATOR.finditer(text):
+        line = max(before, text.rfind("\n", before, op.start()) + 1)
+        if name := NAME_BEFORE.search(text, max(0, line - 1), op.start()):
+            found.append(Assignment(name[1], name.start(1), op.end(), name_score(name[1])))
+        before, last = last, op.end()
+    return found
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that an assignment in the text shows to be secrets."""
+    """Spans of literals that an assignment in the text shows to be secrets.
+
+    Pieces joined by ``+`` are one value, and references to constants are
+    followed. An unquoted value ends where another telling name begins, as in
+    the query of a web address. Time and memory grow with the text's length.
+    """
+    assignments = _assignments(text)
+    names, telling = [a.name_at for a in assignments], [a.name_at for a in assignments if a.says >= 2]
     constants: dict[str, Literal] = {}
-    found = []
-    for op in OPERATOR.finditer(text):
-        name = NAME_BEFORE.search(text, max(0, op.start() - NAME_CHARS), op.start())
-        if name and (literal := _literal(text, op.end(), constants)):
-            constants[name[1]] = literal
-            says = name_score(name[1])
-            if says >= 2 and says + literal_score(literal.value) >= SECRET_AT:
-                found.append((literal.start, literal.end))
+    scores: dict[tuple[int, int, int], int] = {}
+    found: list[tuple[int, int]] = []
+
+    def following(places: list[int], at: int, end: int) -> int:
+        """The first of ``places`` from ``at`` on, or ``end``."""
+        i = bisect_left(places, at)
+        return min(places[i], end) if i < len(places) else end
+
+    def quoted(at: int) -> tuple[Literal, int] | None:
+        m = QUOTED.match(text, at)
+        return m and (Literal(*(span := m.span(m.lastindex or 1)), span[1] - span[0]), m.end())
+
+    def one(pieces: list[Literal]) -> Literal:
+        counts: Counter = Counter()
+        for p in pieces:
+            if counts.total() < ENOUGH:
+                counts.update(text[p.start : min(p.end, p.start + ENOUGH)] if p.counts is None else p.counts)
+        longest = max(pieces, key=lambda p: p.end - p.start)
+        return Literal(longest.start, longest.end, counts.total(), counts)
+
+    def joined(at: int) -> list[Literal]:
+        """What follows ``at`` after a plus, as one piece; none if nothing does."""
+        pieces = []
+        while plus := PLUS.match(text, at):
+            if piece := quoted(plus.end()):
+                pieces.append(piece[0])
+                at = piece[1]
+            else:
+                start, at = RUN.match(text, plus.end()).span()
+                if at == start or following(names, start, at) < at:
+                    break
+                pieces.append(constants.get(text[start:at]) or Literal(start, at, at - start))
+        return [one(pieces)] if pieces else []
+
+    run_end, after_run = 0, []
+    for a in assignments:
+        at = BLANKS.match(text, a.value_at).end()
+        if piece := quoted(at):
+            pieces = [piece[0], *joined(piece[1])]
+        else:
+            if at >= run_end:  # all values within an unbroken run share its end and what follows
+                run_end = RUN.match(text, at).end()
+                after_run = joined(run_end)
+            end = following(telling, at, run_end)
+            while end > at and text[end - 1] in ".&?":
+                end -= 1
+            if end == at:
+                continue
+            known = constants.get(text[at:end]) if following(names, at, run_end) == run_end else None
+            pieces = [known or Literal(at, end, end - at), *after_run]
+        constants[a.name] = value = one(pieces) if len(pieces) > 1 else pieces[0]
+        if a.says >= 2:
+            if value[:3] not in scores:
+                piece = text[value.start : value.end]
+                scores[value[:3]] = -10 if PLACEHOLDER.match(piece) else literal_score(value.counts or Counter(piece))
+            if a.says + scores[value[:3]] >= SECRET_AT:
+                found.append((value.start, value.end))
     return found
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start, then in the order assign, access, hex, literal."""
-    assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    spans = [("assign", *m.span()) for m in assigned]
+    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    plain = sorted(spans, key=lambda s: s[1])
-    more = {("literal", a, b) for a, b in assigned_secrets(text) if not any(x <= a and b <= y for _, x, y in plain)}
+    plain = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in plain], list(accumulate((b for _, b in plain), max))
+    within = lambda a, b: (i := bisect_right(starts, a)) > 0 and reach[i - 1] >= b
+    more = {("literal", a, b) for a, b in assigned_secrets(text) if not within(a, b)}
     order = [*FORMATS, "literal"]
     return sorted([*spans, *more], key=lambda s: (s[1], order.index(s[0]), s[2]))
 
