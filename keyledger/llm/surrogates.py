@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 import unicodedata
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from keyledger.llm.inputs import read_table, small_batches, stored
 from keyledger.session import new_run_dir
 
+KEY_CONF = "keyledger.surrogateKey"
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 NUMBERS = re.compile(
     rf"(?P<ip>(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d))"
@@ -58,18 +61,35 @@ class Mention(NamedTuple):
     entity: str  # the same for all ways of writing it
 
 
+# Country codes of one and of two digits; all others have three.
+SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
 def _phone(text: str) -> tuple[str, str]:
-    """Country code as written, and the digits after it."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-    code = code[0] if code else ""
+    """Country code as written, and the digits after it; both the same however the number is grouped."""
+    if text[0] != "+":
+        return "", re.sub(r"\D", "", text)
+    short = SHORT_CODES.match(re.sub(r"\D", "", text))
+    code = re.match(r"\+(?:\D*\d){%d}" % (len(short[0]) if short else 3), text)[0]
     return code, re.sub(r"\D", "", text[len(code):])
 
 
+def _lower(text: str) -> str:
+    """Lower case, character by character: the length stays."""
+    return "".join(low if len(low := c.lower()) == 1 else c for c in text)
+
+
+def _is_address(text: str) -> bool:
+    """Whether both parts of an e-mail address have something to replace."""
+    user, host = text.split("@")
+    return any(map(str.isalnum, user)) and any(map(str.isalnum, host.rpartition(".")[0]))
+
+
 def find_mentions(text: str) -> list[Mention]:
     """Personal data of a text, by position and without overlaps."""
     found = []
     if "@" in text:
-        found += [Mention(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
+        found += [Mention(*m.span(), "email", _lower(m[0])) for m in EMAIL.finditer(text) if _is_address(m[0])]
     for m in NUMBERS.finditer(text):
         kind, entity = m.lastgroup, m[0]
         if kind == "phone":
@@ -87,7 +107,7 @@ def find_mentions(text: str) -> list[Mention]:
             names[word] = f"given_{GENDER[m[1]]}" if given else "family"
     if names:
         anywhere = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")(?!\w)")
-        found += [Mention(*m.span(), names[m[0]], m[0].lower()) for m in anywhere.finditer(text)]
+        found += [Mention(*m.span(), names[m[0]], _lower(m[0])) for m in anywhere.finditer(text)]
     out: list[Mention] = []
     for m in sorted(found, key=lambda m: (m.start, -m.end)):
         if not out or m.start >= out[-1].end:
@@ -95,6 +115,16 @@ def find_mentions(text: str) -> list[Mention]:
     return out
 
 
+def _host(mention: Mention) -> str | None:
+    return mention.entity.partition("@")[2] if mention.kind == "email" else None
+
+
+def _entities(text: str) -> set[tuple[str, str]]:
+    """``(kind, entity)`` of all that needs a surrogate of its own; hosts of addresses count by themselves."""
+    mentions = find_mentions(text)
+    return {(m.kind, m.entity) for m in mentions} | {("host", h) for m in mentions if (h := _host(m))}
+
+
 def _numbers(key: bytes, kind: str, entity: str, attempt: int) -> Iterator[int]:
     block = 0
     while True:
@@ -116,13 +146,23 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
-    """The entity's replacement, in the form in which entities are compared."""
+def _longer(name: str, attempt: int, draw: Iterator[int]) -> str:
+    """Every third attempt adds a letter, so that there are always enough new names."""
+    return name + "".join(chr(97 + next(draw) % 26) for _ in range(attempt // 3))
+
+
+def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0, host_attempt: int = 0) -> str:
+    """The entity's replacement, in the form in which entities are compared.
+
+    An e-mail address gets the surrogate of its host, one for all its users.
+    """
     draw = _numbers(key, kind, entity, attempt)
     if kind == "email":
         user, host = entity.split("@")
-        name, _, top = host.rpartition(".")
-        return f"{_alike(user, draw)}@{_alike(name, _numbers(key, 'host', name, 0))}.{top}"  # one for all users of a host
+        return f"{_longer(_alike(user, draw), attempt, draw)}@{surrogate(key, 'host', host, host_attempt)}"
+    if kind == "host":
+        name, _, top = entity.rpartition(".")
+        return f"{_longer(_alike(name, draw), attempt, draw)}.{top}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind == "card":
@@ -132,9 +172,10 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         return str(1 + next(draw) % 9) + _alike(entity[1:], draw)
     script = unicodedata.name(entity[0], "LATIN").split()[0]
     if script not in LETTERS:  # scripts without case or vowels: other letters close by
-        return "".join(chr(0x4E00 + next(draw) % 8_000) if script == "CJK" else chr(ord(c) ^ (next(draw) % 8)) for c in entity)
+        near = lambda c: chr(0x4E00 + next(draw) % 8_000) if script == "CJK" else chr(ord(c) ^ (next(draw) % 8))
+        return "".join(near(c) for c in entity + entity[-1] * (attempt // 3))
     consonants, vowels, male, female = LETTERS[script]
-    syllables = max(2, min(4, len(entity) // 2)) + attempt // 4
+    syllables = max(2, min(4, len(entity) // 2)) + attempt // 3
     name = "".join(consonants[next(draw) % len(consonants)] + vowels[next(draw) % len(vowels)] for _ in range(syllables))
     return name + male if kind == "given_m" else name[:-1] + female if kind == "given_f" else name + consonants[next(draw) % len(consonants)]
 
@@ -146,7 +187,8 @@ def written_like(mention: str, kind: str, entity: str) -> str:
     if kind.startswith(("given", "family")):
         return entity.upper() if mention.isupper() and len(mention) > 1 else entity.title()
     if kind == "email":
-        return "".join(e.upper() if m.isupper() else e for m, e in zip(mention, entity, strict=True))
+        shape = mention.partition("@")[0].ljust(entity.index("@"), "a") + mention[mention.index("@"):].ljust(len(entity), "a")
+        return "".join(e.upper() if m.isupper() else e for m, e in zip(shape, entity))
     code = _phone(mention)[0] if kind == "phone" else ""
     digits = iter(entity)
     return code + "".join(next(digits) if c.isdigit() else c for c in mention[len(code):])
@@ -157,7 +199,7 @@ def replace_mentions(text: str, key: bytes, attempts: Mapping[tuple[str, str], i
     parts, at = [], 0
     mentions = find_mentions(text)
     for m in mentions:
-        new = surrogate(key, m.kind, m.entity, attempts.get((m.kind, m.entity), 0))
+        new = surrogate(key, m.kind, m.entity, attempts.get((m.kind, m.entity), 0), attempts.get(("host", _host(m)), 0))
         parts += [text[at : m.start], written_like(text[m.start : m.end], m.kind, new)]
         at = m.end
     return "".join([*parts, text[at:]]), len(mentions)
@@ -170,7 +212,7 @@ def _mentioned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             rows = [(i, *e) for i, t in enumerate(batch.column(1).to_pylist()) if t
-                    for e in sorted({(m.kind, m.entity) for m in find_mentions(t)})]
+                    for e in sorted(_entities(t))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r[0] for r in rows], pa.int32())),
                  *[pa.array([r[k] for r in rows], pa.string()) for k in (1, 2)]], names=["id", "kind", "entity"])
@@ -181,23 +223,27 @@ def _mentioned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def redrawn(entities: DataFrame, key: bytes) -> DataFrame | None:
     """``kind, entity, attempt`` of distinct entities whose first surrogate clashes; None if there are none.
 
-    A surrogate clashes if it is another entity's too, or is itself an entity.
-    Of several entities with one surrogate, the smallest keeps it.
+    A surrogate clashes if it is another entity's too, of whatever kind, or is
+    itself an entity. Of several entities with one surrogate, the smallest
+    keeps it. Addresses are compared with those of their own host, as hosts
+    differ already.
     """
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*[c.to_pylist() for c in batch.columns], strict=True)
-            new = [surrogate(key, k, e, a) for k, e, a in rows]
+            new = [surrogate(key, k, e, a) for k, e, a in zip(*[c.to_pylist() for c in batch.columns], strict=True)]
+            new = [n.partition("@")[0] + "@" + e.partition("@")[2] if "@" in e else n
+                   for n, e in zip(new, batch.column(1).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new, pa.string())], names=["kind", "entity", "attempt", "new"])
 
     draw = lambda rows: rows.mapInArrow(drawn, "kind string, entity string, attempt int, new string")
-    real = entities.select("kind", F.col("entity").alias("new"), F.lit(None).cast("string").alias("entity"))
+    owner = F.struct("kind", "entity")
+    real = entities.select(F.col("entity").alias("new"), F.lit(None).cast("struct<kind:string,entity:string>").alias("owner"))
     state, changed = draw(entities.select("kind", "entity", F.lit(0).alias("attempt"))).checkpoint(), False
     while True:
-        users = state.select("kind", "new", "entity").union(real).groupBy("kind", "new").agg(
-            F.count(F.lit(1)).alias("n"), F.count("entity").alias("n_new"), F.min("entity").alias("first"))
+        users = state.select("new", owner.alias("owner")).union(real).groupBy("new").agg(
+            F.count(F.lit(1)).alias("n"), F.count("owner").alias("n_new"), F.min("owner").alias("first"))
         clashes = users.where("n > 1 and n_new > 0").withColumn("is_real", F.col("n") > F.col("n_new"))
-        again = state.join(clashes, ["kind", "new"]).where("is_real or entity <> first").select("kind", "entity", "attempt").checkpoint()
+        again = state.join(clashes, "new").where(F.col("is_real") | (owner != F.col("first"))).select("kind", "entity", "attempt").checkpoint()
         if again.isEmpty():
             return state.where("attempt > 0").select("kind", "entity", "attempt") if changed else None
         changed = True
@@ -205,6 +251,11 @@ def redrawn(entities: DataFrame, key: bytes) -> DataFrame | None:
             draw(again.withColumn("attempt", F.col("attempt") + 1))).checkpoint()
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that ``keyledger.surrogateKey`` names, or a new one that nobody knows."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",
                           count_col: str | None = None) -> DataFrame:
     """``docs`` with surrogates for the personal data in ``text_col``; all else stays as it is.
@@ -248,6 +299,6 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     return given.mapInArrow(replaced, schema)
 
 
-def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "set a secret key") -> DataFrame:
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, and how many mentions were replaced."""
-    return replace_personal_data(read_table(spark, tables_dir, "documents"), key, count_col="n_replaced")
+    return replace_personal_data(read_table(spark, tables_dir, "documents"), surrogate_key(spark), count_col="n_replaced")
