@@ -41,8 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with surrogates for the personal data in their texts."""
-    return surrogates.replace_personal_data(docs, key="set a secret key")
+    """Documents with surrogates for the personal data in their texts, drawn with the session's secret key.
+
+    Null and empty texts and repeated rows stay; an empty table stays empty.
+    """
+    return surrogates.replace_personal_data(docs, surrogates.surrogate_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
