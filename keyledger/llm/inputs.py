@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path`` and read them from there: a cut in the lineage whose size the planner knows."""
     rows.write.parquet(path)

@@ -16,8 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyledger.llm.inputs import read_table, stored, tokenizer_path
-from keyledger.llm.token_counts import count_tokens
+from keyledger.llm.inputs import free_name, read_table, stored, tokenizer_path
+from keyledger.llm.word_tokens import count_by_words
 from keyledger.session import new_run_dir
 
 Weights = Mapping[str, Mapping[str, float]]
@@ -93,27 +93,29 @@ def _read_in_order(rest: Column, pieces: Column) -> Column:
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_share: float = 1.0,
         max_epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-        tokens_col: str | None = None) -> DataFrame:
-    """The rows of ``docs`` that the mixture reads, with ``n_epochs``: how often it reads each.
+        tokens_col: str | None = None, epochs_col: str = "n_epochs") -> DataFrame:
+    """The rows of ``docs`` that the mixture reads, with a new column ``epochs_col``: how often it reads each.
 
     ``levels`` names the tree from the top down and says how to find a row's
     place; null counts as an empty name. The budget is ``budget_share`` of all
     tokens. ``tokens_col`` names a column with each row's number of tokens;
     without it, the texts are encoded once to count them. In its last epoch a
-    leaf passes over texts larger than the tokens left. It reads the smallest
-    of them after all if that brings it nearer to its budget.
+    leaf passes over texts larger than the tokens left, if they hold more than
+    a two-hundredth of its tokens; the first smaller one that does not fit ends
+    the epoch. It reads the smallest text passed over after all if that brings
+    it nearer to its budget.
     Empty and null texts have no tokens and are read in every epoch that comes
     to them. Rows with the same id are read together. All columns are kept.
     """
     run = new_run_dir(docs.sparkSession, "mixing")
-    names = [f"_level_{i}" for i in range(len(levels))]
-    own = {f"_level_{i}": F.coalesce(c.cast("string"), F.lit("")) for i, c in enumerate(levels.values())}
+    names = [free_name(docs, f"_level_{i}") for i in range(len(levels))]
+    own = {n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values(), strict=True)}
     turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11)
     place = F.struct(*[c.alias(n) for n, c in own.items()], turn.alias("turn"))
     if tokens_col:
         counted = docs.select(place.alias("place"), F.coalesce(F.col(tokens_col), F.lit(0)).alias("n_tokens"))
     else:
-        counted = count_tokens(docs.select(place.alias("place"), text_col), tokenizer_path(VOCABULARY), "place", text_col)
+        counted = count_by_words(docs.select(place.alias("place"), text_col), tokenizer_path(VOCABULARY), "place", text_col)
     rows = stored(counted.groupBy("place").agg(F.sum("n_tokens").alias("tokens")).select("place.*", "tokens"), f"{run}/tokens")
 
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
@@ -145,10 +147,12 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget_
     plan = plan.join(ends.select(*names, "passed"), names, "left").join(stops, names, "left")
     plan = stored(plan.select(*names, "epochs", "stop", "passed"), f"{run}/stops")
 
-    joined = docs.withColumns(own).join(plan, names)
-    again = F.coalesce(turn < F.col("stop"), F.lit(True)) & F.coalesce(~F.array_contains("passed", turn), F.lit(False))
-    read = F.col("epochs") + again.cast("long")
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], read.alias("n_epochs")).where("n_epochs > 0")
+    leaf = free_name(docs, "_leaf")
+    joined = docs.withColumns(own).join(plan.select(*names, F.struct("epochs", "stop", "passed").alias(leaf)), names)
+    stop, passed = F.col(leaf)["stop"], F.array_contains(F.col(leaf)["passed"], turn)
+    again = F.coalesce(turn < stop, F.lit(True)) & F.coalesce(~passed, F.lit(False))
+    read = F.col(leaf)["epochs"] + again.cast("long")
+    return joined.where(read > 0).select(*[F.col(f"`{c}`") for c in docs.columns], read.alias(epochs_col))
 
 
 # Shares of the languages in the mixture; any other language counts as the smallest.
@@ -163,6 +167,6 @@ def corpus_levels() -> dict[str, Column]:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that the mixture reads, and how often, without their texts."""
     docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id", "lang", "source").alias("row"), "text")
-    counted = count_tokens(docs, tokenizer_path(VOCABULARY), "row").select("row.*", "n_tokens")
+    counted = count_by_words(docs, tokenizer_path(VOCABULARY), "row").select("row.*", "n_tokens")
     counted = stored(counted, f"{new_run_dir(spark, 'token-counts')}/documents")
     return mix(counted, corpus_levels(), {"lang": LANGUAGE_WEIGHTS}, tokens_col="n_tokens")

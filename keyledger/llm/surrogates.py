@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.inputs import read_table, small_batches, stored
+from keyledger.llm.inputs import free_name, read_table, small_batches, stored
 from keyledger.session import new_run_dir
 
 KEY_CONF = "keyledger.surrogateKey"
@@ -270,9 +270,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     mentions = stored(_mentioned(docs, id_col, text_col), f"{new_run_dir(docs.sparkSession, 'entities')}/mentions")
     again = redrawn(mentions.select("kind", "entity").distinct(), secret)
 
-    fixes = "attempts"
-    while fixes in docs.columns:
-        fixes += "_"
+    fixes = free_name(docs, "attempts")
     if again is None:
         given = docs.withColumn(fixes, F.lit(None).cast("array<struct<kind:string,entity:string,attempt:int>>"))
     else:

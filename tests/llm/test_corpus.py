@@ -6,6 +6,7 @@ Addresses, numbers, credentials and insults in these texts are made up for the t
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from keyledger.llm import (
     byte_pairs, id_coder, id_files, mixing, near_duplicates, pivot_search, quality_rules, secrets, surrogates, token_counts,
-    toxicity,
+    toxicity, word_tokens,
 )
 from keyledger.llm.inputs import tokenizer_path
 
@@ -279,3 +280,30 @@ def test_pipeline_removes_copies_whatever_their_ids(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
     assert sorted(got, key=str) == sorted([(1, a), (None, b), (2, c), (7, d), (3, None), (4, "")], key=str)
+
+
+def test_counts_by_words_equal_the_library(spark, docs):
+    library = Tokenizer.from_file(tokenizer_path(BYTES))
+    got = by_id(word_tokens.count_by_words(docs, tokenizer_path(BYTES)), "n_tokens")
+    assert got == {i: len(library.encode(t or "", add_special_tokens=False)) for i, t in enumerate(TEXTS)}
+    draw = random.Random(1)
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "a", "B", "'s", "é", "中", "7", "!", "<|endoftext|>", "word"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5_000)]
+    want = [len(e) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert word_tokens.WordCounts(tokenizer_path(BYTES))(texts) == want
+
+
+def test_pipeline_stages_keep_any_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    text = lambda i: " ".join(f"w{i * k % 97}" for k in range(1, 40))
+    rows = [(i, text(i), lang, "web1", i, i, 0, i, i, 0, "x") for i, lang in enumerate(["en", "de", None] * 10)]
+    rows += [(99, None, None, None, 0, 0, 0, 0, 0, 0, None), rows[3]]
+    columns = "doc_id long, text string, lang string, source string, epoch int, epochs int, stop int, passed int, n_epochs int, row int, times string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+        assert name == "encoding" or docs.columns == spark.read.parquet(f"{tmp_path}/documents.parquet").columns
+    assert {r["doc_id"] for r in docs.collect()} < {*range(30), 99}
