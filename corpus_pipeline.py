@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm import byte_pairs, mixing, near_duplicates, surrogates, toxicity
-from keyledger.llm.inputs import read_table, stored, tokenizer_path
+from keyledger.llm.inputs import free_name, read_table, stored, tokenizer_path
 from keyledger.session import new_run_dir
 
 TOXIC_AT = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
+    """Documents whose toxicity score stays below the threshold.
+
+    Null and empty texts have no toxic terms and stay, as do all copies of a
+    row; an empty table stays empty.
+    """
     model = toxicity.train_on_labels(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.keep_below(docs, model, TOXIC_AT)
 
@@ -29,9 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     The smallest ``doc_id`` of a group stays. Rows are told apart by a number
     of their own, as ids may repeat or be missing.
     """
-    row = "row"
-    while row in docs.columns:
-        row += "_"
+    row = free_name(docs, "row")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), f"{new_run_dir(spark, 'numbered')}/documents")
     groups = near_duplicates.near_duplicates(numbered, id_col=row, size=5, percent=80).select(row, "component_id")
     groups = stored(groups.join(numbered.select(row, "doc_id"), row), f"{new_run_dir(spark, 'groups')}/rows")
@@ -49,14 +51,19 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in the target weights of languages and sources, each as often as the mixture reads it."""
-    mixed = mixing.mix(docs, mixing.corpus_levels(), {"lang": mixing.LANGUAGE_WEIGHTS})
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_epochs")))
-    return mixed.select(*docs.columns, copies.alias("epoch")).select(docs.columns)
+    """Documents in the target weights of languages and sources, each as often as the mixture reads it.
+
+    Null languages and sources count as ones of their own. Null and empty texts
+    have no tokens and stay; an empty table stays empty.
+    """
+    times = free_name(docs, "times")
+    mixed = mixing.mix(docs, mixing.corpus_levels(), {"lang": mixing.LANGUAGE_WEIGHTS}, epochs_col=times)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))
+    return mixed.withColumn(times, copies).drop(times)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, one row for each; null texts count as empty."""
     return byte_pairs.encode_texts(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
