@@ -7,7 +7,8 @@ Examples::
     python -m keyledger enrich-live --locations LOG_DIR --names LOG_DIR --output OUT_DIR
     python -m keyledger quarantine --locations LOG_DIR --output OUT_DIR
     python -m keyledger publish --tables TABLES_DIR --output OUT_DIR
-    python -m keyledger ingest --lines TABLE_OR_FOLDER --base N --names LOG_DIR --output REJECTS_DIR
+    python -m keyledger ingest --lines TABLE --base N --names LOG_DIR --output REJECTS_DIR
+    python -m keyledger ingest --files TEXT_DIR --base N --names LOG_DIR --output REJECTS_DIR
     python -m keyledger table JOB_NAME --tables TABLES_DIR --output OUT_DIR
 
 Streaming jobs resume from ``OUT_DIR/checkpoint`` when run again with the same output.
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--names", help="name log folder")
     parser.add_argument("--tables", help="folder of Parquet tables, for 'table'")
     parser.add_argument("--lines", help="Parquet table of line_id, line for 'ingest'")
+    parser.add_argument("--files", help="folder of key:value text files for 'ingest'")
     parser.add_argument("--base", type=int, default=0, help="number the ingested records after this seq")
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
@@ -63,15 +65,18 @@ def main(argv: list[str] | None = None) -> None:
         run_publish_feeds(spark, read_table(spark, args.tables, "user_roster"),
                           read_table(spark, args.tables, "position_snapshots"), args.output)
     elif args.job == "ingest":
-        from keyledger.plans.feeds import run_ingest_console_updates
+        from keyledger.plans.feeds import run_ingest_console_updates, run_load_update_files
 
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        lines = spark.read.parquet(args.lines).select("line_id", "line")
-        run_ingest_console_updates(spark, lines, args.names, args.output, now, args.base)
+        if args.files:
+            run_load_update_files(spark, args.files, args.names, args.output, now, args.base)
+        else:
+            lines = spark.read.parquet(args.lines).select("line_id", "line")
+            run_ingest_console_updates(spark, lines, args.names, args.output, now, args.base)
     elif args.job == "table":
-        from keyledger.plans import enrich, feeds, live, positions, quality, tables
+        from keyledger.plans import enrich, feeds, live, positions, quality, tables, upkeep
 
-        for mod in (enrich, feeds, live, positions, quality, tables):
+        for mod in (enrich, feeds, live, positions, quality, tables, upkeep):
             fn = getattr(mod, args.name or "", None)
             if callable(fn):
                 fn(spark, args.tables).write.parquet(args.output)

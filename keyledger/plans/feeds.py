@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from keyledger.session import new_run_dir
 from keyledger.sources.logs import (
     RECORD_COLUMNS, append_records, dedup_records, read_log, read_table, table_path,
 )
-from keyledger.sources.text import number_by_key, split_keyed_lines
+from keyledger.sources.text import number_by_key, read_numbered_lines, split_keyed_lines
 
 
 def _console(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,18 +43,21 @@ KEYED_TEXT_INGEST_SQL = _SPLIT_SQL + "SELECT line_id, key, value, rank AS seq, N
 
 
 def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log: str, rejects: str,
-                               ts: str, base: int = 0, part_id: int = 0) -> DataFrame:
+                               ts: str, base: int = 0, part_id: int = 0, ids: Sequence[str] = ("line_id",),
+                               order: str = "line_id") -> DataFrame:
     """Append the accepted lines to ``name_log`` as records and the rejects to ``rejects``.
 
+    ``ids`` name the columns that identify a line, and ``order`` the one by which lines are numbered.
+
     Record seqs are ``base`` plus the line's rank within its key, so a rerun
     over the same lines produces the same records; those already in the log
     (same ``part_id``, ``key`` and ``seq``) and rejects already set aside (same
-    ``line_id``) are not appended again. It is an error if the log holds
+    ``ids``) are not appended again. It is an error if the log holds
     another value for such a record: give the lines of another file a higher
     ``base``.
     """
-    split = number_by_key(split_keyed_lines(lines), base=base)
-    rows = split.select("line_id", "accepted", "key", "value", "seq")
+    split = number_by_key(split_keyed_lines(lines), order, base)
+    rows = split.select(*ids, "accepted", "key", "value", "seq")
     recs = rows.where("accepted").select(
         "key", "value", utc_moment(ts).alias("ts"), F.lit(part_id).alias("part_id"), "seq"
     )
@@ -68,10 +73,10 @@ def run_ingest_console_updates(spark: SparkSession, lines: DataFrame, name_log:
             raise ValueError(f"the log holds another value for key {other['key']!r}, seq {other['seq']}")
         recs = recs.join(have, same, "left_anti")
     append_records(recs.select(*RECORD_COLUMNS), name_log)
-    bad = split.where(~F.col("accepted")).select("line_id", "line")
+    bad = split.where(~F.col("accepted")).select(*ids, "line")
     rej_path = spark._jvm.org.apache.hadoop.fs.Path(rejects)
     if rej_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(rej_path):
-        bad = bad.join(spark.read.parquet(rejects).select("line_id"), "line_id", "left_anti")
+        bad = bad.join(spark.read.parquet(rejects).select(*ids), list(ids), "left_anti")
     bad.write.mode("append").parquet(rejects)
     return rows
 
@@ -88,6 +93,18 @@ def ingest_console_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGEST_CONSOLE_UPDATES_SQL = _SPLIT_SQL + "SELECT line_id, accepted, key, value, rank AS seq FROM n"
 
 
+def run_load_update_files(spark: SparkSession, files: str, name_log: str, rejects: str, ts: str, base: int = 0,
+                          part_id: int = 0) -> DataFrame:
+    """Load all ``key:value`` text files under ``files`` into ``name_log``; lines without a separator go to ``rejects``.
+
+    Lines count in the order of the file names, then of the lines, however
+    Spark divides the files for reading. Runs repeat as in
+    :func:`run_ingest_console_updates`.
+    """
+    lines = read_numbered_lines(spark, files)
+    return run_ingest_console_updates(spark, lines, name_log, rejects, ts, base, part_id, ("file_name", "line_no"), "place")
+
+
 def publish(df: DataFrame, folder: str, key: str, value: str, ts, seq_after: int | None = None,
             part_id: int = 0) -> None:
     """Append ``df`` to a log folder as records, numbered after the folder's last seq.

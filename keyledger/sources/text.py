@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators import keyed
@@ -32,3 +32,27 @@ def number_by_key(split: DataFrame, order: str = "line_id", base: int = 0, rows_
     ranked = ranked.withColumn("seq", (F.lit(base) + F.col("_rank")).cast("long")).drop("_rank")
     rej = split.where(~F.col("accepted")).withColumn("seq", F.lit(None).cast("long"))
     return ranked.unionByName(rej)
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_no, place, line`` for every line of the text files under ``folder``.
+
+    ``file_name`` is the path within the folder, ``line_no`` counts the lines of
+    a file from 1, and ``place`` those of all files in order of their names. A
+    line ends at LF, CR LF or CR; a byte-order mark at the start of a file is
+    no text.
+
+    Files may be read in any number of pieces. Spark numbers rows in the order
+    in which a task reads them, so a row's distance from the first row of its
+    piece is its place there, and only the sizes of the pieces are summed up.
+    """
+    within = F.substring_index("_metadata.file_path", f"/{folder.rstrip('/').rpartition('/')[2]}/", -1)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.col("value").alias("line"), F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("row"))
+    pieces = lines.groupBy("file_name", "piece").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("file_name", "piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = pieces.withColumn("before", before).withColumn("file_before", F.min("before").over(Window.partitionBy("file_name")))
+    place = F.col("row") - F.col("first") + F.col("before") + 1
+    return lines.join(pieces, ["file_name", "piece"]).select(
+        "file_name", (place - F.col("file_before")).alias("line_no"), place.alias("place"), "line")
