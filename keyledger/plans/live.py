@@ -29,7 +29,7 @@ from keyledger.sources.logs import (
 )
 from keyledger.streaming import sinks
 from keyledger.streaming import tables as live_tables
-from keyledger.streaming.live_join import stream_table_left_join as live_join
+from keyledger.streaming.live_join import JOINED_SCHEMA, join_batches, tagged_stream
 
 LOCATION_GLOB = "user_location_log.parquet"
 INFO_GLOB = "user_info_log.parquet"
@@ -159,14 +159,13 @@ def run_stream_table_left_join(spark: SparkSession, location_folder: str | DataF
     """Live as-of enrichment committed under ``output/batches``, once per event; return the rows read back."""
     ev = _stream(spark, location_folder, location_glob, max_files, joined=True)
     ch = _stream(spark, info_folder, info_glob, max_files, joined=True)
-    joined = live_join(ev, ch)
     q = (
-        joined.writeStream.outputMode("append")
-        .foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, lambda new: {"rows": (new, "parquet")}))
+        tagged_stream(ev, ch).writeStream
+        .foreachBatch(join_batches(f"{output}/batches", lambda joined: {"rows": (joined, "parquet")}))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return sinks.read_committed(spark, f"{output}/batches", joined.schema)
+    return sinks.read_committed(spark, f"{output}/batches", JOINED_SCHEMA)
 
 
 def stream_table_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +175,9 @@ def stream_table_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("part_id", "seq", "key", "location", "name")
 
 
+ENRICHED_SCHEMA = "part_id INT, seq BIGINT, key STRING, value STRING, is_matched BOOLEAN, line STRING"
+
+
 def enrich_rows(joined: DataFrame) -> DataFrame:
     name = F.coalesce(F.col("name"), F.lit(DEFAULT_NAME))
     return joined.select(
@@ -190,13 +192,13 @@ def run_enrich_locations_live(spark: SparkSession, location_folder: str | DataFr
     """The enricher as a stream: rows and report lines per committed batch under ``output/batches``."""
     ev = _stream(spark, location_folder, location_glob, max_files, joined=True)
     ch = _stream(spark, info_folder, info_glob, max_files, joined=True)
-    rows = enrich_rows(live_join(ev, ch))
     q = (
-        rows.writeStream.foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, _with_lines))
+        tagged_stream(ev, ch).writeStream
+        .foreachBatch(join_batches(f"{output}/batches", lambda joined: _with_lines(enrich_rows(joined))))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return sinks.read_committed(spark, f"{output}/batches", rows.schema)
+    return sinks.read_committed(spark, f"{output}/batches", ENRICHED_SCHEMA)
 
 
 def enrich_locations_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,8 +237,7 @@ def run_snapshot_enrich_live(spark: SparkSession, location_folder: str | DataFra
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    schema = "part_id INT, seq BIGINT, key STRING, value STRING, is_matched BOOLEAN, line STRING"
-    return sinks.read_committed(spark, f"{output}/batches", schema)
+    return sinks.read_committed(spark, f"{output}/batches", ENRICHED_SCHEMA)
 
 
 def snapshot_enrich_live(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,153 +1,88 @@
-"""Live stream-table left join: events look up per-key name state built from a changelog stream.
+"""Live stream-table left join: events look up the name their key has at that moment.
 
-Both logs arrive as one tagged stream grouped by key. For each key and
-micro-batch a small pandas function applies the batch's records in
-``(eff_ts, log, seq)`` order, changelog records first at equal ``eff_ts``,
-and emits every event at once with the name in force (or null). Nothing is
-held back and no row is revised, so there is no watermark and no timeout: a
-key's state lives as long as the key. The state is one row per key:
+Both logs arrive as one tagged stream. Every micro-batch runs the as-of join
+of the batch jobs over its own records, in ``(eff_ts, log, seq)`` order with
+changelog records first, and adds what earlier batches left behind: one row for
+each key. Every event is emitted at once with the name in force (or null), and
+no row is revised. There is no watermark and no timeout; a key's row lives as
+long as the key. It holds
 
 * the last applied changelog ``seq`` and its value (a tombstone is kept, so an
   older write arriving later cannot undo a delete),
-* the running max ``ts`` of each log (the ``eff_ts`` carried across batches).
+* the largest ``ts`` of each log, from which ``eff_ts`` goes on.
 
-Copies of an event within a micro-batch are dropped here; a copy arriving in
-a later micro-batch is looked up again and dropped by the sink, which
-commits each event id ``(part_id, seq)`` once. An original arriving late,
-with a lower ``seq`` than events already seen, is still emitted.
-
-A key's rows of one micro-batch meet in one Python call, so the per-trigger
-input is capped (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) to bound
-what a hot key brings to one task.
+A batch's rows and the state after it are committed together, so a replayed
+batch finds the state it began with. Keys with many records are split as in the
+batch join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
-
-NAME_SIDE = 0
-EVENT_SIDE = 1
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("name_seq", T.LongType()),
-        T.StructField("has_name", T.BooleanType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("name_max_us", T.LongType()),
-        T.StructField("event_max_us", T.LongType()),
-    ]
-)
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("part_id", T.IntegerType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("matched", T.BooleanType()),
-        T.StructField("eff_us", T.LongType()),
-    ]
-)
-
-_NONE = np.iinfo(np.int64).min
-
-
-def _tag(side: int) -> F.Column:
-    """``part_id`` and side packed in one number (``part_id * 2 + side``): one column fewer to ship to Python."""
-    return (F.col("part_id").cast("long") * 2 + F.lit(side)).alias("tag")
+
+from keyledger.operators.joins import EFF_TS, asof_enrich
+from keyledger.sources import store
+from keyledger.sources.logs import INFO_LOG, LOCATION_LOG, RECORD_COLUMNS, keyed_changelog, usable_events
+from keyledger.streaming import sinks
+
+STATE_SCHEMA = "key STRING, last STRUCT<seq: BIGINT, name: STRING>, name_ts TIMESTAMP, event_ts TIMESTAMP"
+JOINED_SCHEMA = "part_id INT, seq BIGINT, key STRING, location STRING, name STRING, eff_ts TIMESTAMP"
 
 
 def tagged_stream(events: DataFrame, changelog: DataFrame) -> DataFrame:
-    """One stream of both logs: usable events and keyed changelog records, tagged by side."""
-    ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        "key", "value", F.unix_micros("ts").alias("ts_us"), "seq", _tag(EVENT_SIDE)
-    )
-    ch = changelog.where(F.col("key").isNotNull()).select(
-        "key", "value", F.unix_micros("ts").alias("ts_us"), "seq", _tag(NAME_SIDE)
-    )
-    return ev.unionByName(ch)
-
-
-def _running_max(values: np.ndarray, start: int) -> np.ndarray:
-    """Running max of ``values`` seeded with ``start`` (the max carried in state)."""
-    if len(values) == 0:
-        return values
-    return np.maximum.accumulate(np.concatenate([[start], values]))[1:]
-
-
-def apply_batch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one key's micro-batch to its state and emit its events (numpy on the batch's columns)."""
-    (k,) = key
-    if state.exists:
-        name_seq, has_name, name, name_max, event_max = state.get
-    else:
-        name_seq, has_name, name, name_max, event_max = _NONE, False, None, _NONE, _NONE
-    parts = list(chunks)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    tag = pdf["tag"].to_numpy(dtype="int64")
-    side, part = tag & 1, tag >> 1
-    seq = pdf["seq"].to_numpy(dtype="int64")
-    ts = pdf["ts_us"].to_numpy(dtype="int64")
-    val = pdf["value"].to_numpy(dtype=object)
-
-    # Each side in log order, copies (same side, part_id, seq) once, changelog records already applied skipped.
-    order = np.lexsort((part, seq, side))
-    side, seq, part, ts, val = side[order], seq[order], part[order], ts[order], val[order]
-    keep = np.ones(len(seq), dtype=bool)
-    keep[1:] = (side[1:] != side[:-1]) | (seq[1:] != seq[:-1]) | (part[1:] != part[:-1])
-    keep &= (side != NAME_SIDE) | (seq > name_seq)
-    side, seq, part, ts, val = side[keep], seq[keep], part[keep], ts[keep], val[keep]
-    is_name = side == NAME_SIDE
-    eff = np.empty(len(seq), dtype="int64")
-    eff[is_name] = _running_max(ts[is_name], name_max)
-    eff[~is_name] = _running_max(ts[~is_name], event_max)
-
-    # Apply in (eff_ts, side, seq) order: each event takes the last name record before it.
-    order = np.lexsort((seq, side, eff))
-    side, seq, part, eff, val, is_name = side[order], seq[order], part[order], eff[order], val[order], is_name[order]
-    last = np.maximum.accumulate(np.where(is_name, np.arange(len(seq)), -1)) if len(seq) else np.zeros(0, "int64")
-    from_batch = last >= 0
-    looked = np.where(from_batch, val[np.maximum(last, 0)], name)
-    matched = np.where(from_batch, True, has_name) & pd.notna(looked)
-    ev = ~is_name
-    if ev.any():
-        yield pd.DataFrame(
-            {
-                "part_id": part[ev].astype("int32"),
-                "seq": seq[ev],
-                "key": k,
-                "location": val[ev],
-                "name": np.where(matched[ev], looked[ev], None),
-                "matched": matched[ev],
-                "eff_us": eff[ev],
-            }
-        )
-    if is_name.any():
-        i = np.flatnonzero(is_name)[-1]
-        name_seq, has_name, name = int(seq[i]), True, val[i]
-        name_max = int(eff[i])
-    if ev.any():
-        event_max = int(eff[ev].max())
-    state.update((name_seq, has_name, name if pd.notna(name) else None, name_max, event_max))
-
-
-def stream_table_left_join(events: DataFrame, changelog: DataFrame) -> DataFrame:
-    """Streaming left join of ``events`` with the name state of ``changelog``.
-
-    Returns ``part_id, seq, key, location, name, eff_ts``; append mode.
+    """One stream of both logs: usable events and keyed changelog records, with their log."""
+    both = [usable_events(events).select(F.lit(LOCATION_LOG).alias("log"), *RECORD_COLUMNS),
+            keyed_changelog(changelog).select(F.lit(INFO_LOG).alias("log"), *RECORD_COLUMNS)]
+    return both[0].unionByName(both[1])
+
+
+def join_batch(events: DataFrame, names: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``JOINED_SCHEMA`` of one micro-batch, and the state of all keys after it.
+
+    ``state`` is what the batch before returned; None before the first.
     """
-    tagged = tagged_stream(events, changelog)
-    out = tagged.groupBy("key").applyInPandasWithState(
-        apply_batch, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
-    )
-    return out.select(
-        "part_id", "seq", "key", "location", "name", F.timestamp_micros("eff_us").alias("eff_ts")
-    )
+    if state is not None:
+        # Names at or below the last applied seq are old news; times never run backwards between batches.
+        before = state.select("key", F.col("last.seq").alias("last_seq"), "name_ts", "event_ts")
+        later = lambda t: F.greatest("ts", t).alias("ts")
+        names = names.join(before, "key", "left").where("last_seq is null or seq > last_seq").select(
+            "key", "value", later("name_ts"), "part_id", "seq")
+        events = events.join(before, "key", "left").select("key", "value", later("event_ts"), "part_id", "seq")
+    looked = asof_enrich(events, names)
+    name = F.col("_deciding.value")
+    if state is not None:
+        looked = looked.join(state.select("key", "last"), "key", "left")
+        name = F.when(F.col("_deciding").isNotNull(), name).otherwise(F.col("last.name"))
+    joined = looked.select("part_id", "seq", "key", F.col("value").alias("location"), name.alias("name"), EFF_TS)
+
+    none = lambda kind: F.lit(None).cast(kind)
+    last = F.struct("seq", F.col("value").alias("name")).alias("last")
+    parts = [names.select("key", last, F.col("ts").alias("name_ts"), none("timestamp").alias("event_ts")),
+             events.select("key", none("struct<seq:bigint,name:string>").alias("last"), none("timestamp").alias("name_ts"),
+                           F.col("ts").alias("event_ts"))]
+    parts = parts[0].union(parts[1]) if state is None else parts[0].union(parts[1]).union(state)
+    return joined, parts.groupBy("key").agg(*[F.max(c).alias(c) for c in ("last", "name_ts", "event_ts")])
+
+
+def join_batches(root: str, outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, str]]]):
+    """A ``foreachBatch`` function for a :func:`tagged_stream`: each event's outputs are committed once under ``root``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if store.is_committed(spark, root, f"{batch_id:012d}"):
+            return
+        before = store.committed_attempt(spark, sinks.batch_folder(root, batch_id - 1)) if batch_id else None
+        state = spark.read.schema(STATE_SCHEMA).parquet(f"{before}/state") if before else None
+        events = batch.where(F.col("log") == LOCATION_LOG).select(*RECORD_COLUMNS)
+        events = sinks.unseen(events, root, batch_id, copies=True)  # the join drops copies within the batch
+        joined, after = join_batch(events, batch.where(F.col("log") == INFO_LOG).select(*RECORD_COLUMNS), state)
+        joined = joined.persist()
+        try:
+            sinks.commit_outputs(spark, root, batch_id, outputs(joined) | {"state": (after, "parquet")})
+        finally:
+            joined.unpersist()
+
+    return write

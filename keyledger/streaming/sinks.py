@@ -89,14 +89,16 @@ def overlapping_batches(spark: SparkSession, root: str, low: int, high: int) ->
     return [path for b in sorted(found) if (path := store.committed_attempt(spark, store.batch_path(root, b)))]
 
 
-def unseen(batch: DataFrame, root: str, batch_id: int, ids: str = "rows") -> DataFrame:
+def unseen(batch: DataFrame, root: str, batch_id: int, ids: str = "rows", copies: bool = False) -> DataFrame:
     """The batch's rows once per ``(part_id, seq)``, minus ids that earlier batches committed in output ``ids``.
 
+    With ``copies``, those within the batch are left to the caller.
+
     Only earlier batches whose ``seq`` range meets this one's are read, so the
     cost does not grow with the history; Parquet statistics skip the files of
     other ranges within them.
     """
-    spark, once = batch.sparkSession, batch.dropDuplicates(["part_id", "seq"])
+    spark, once = batch.sparkSession, batch if copies else batch.dropDuplicates(["part_id", "seq"])
     low, high = batch.agg(F.min("seq"), F.max("seq")).first()
     if low is None:
         return once

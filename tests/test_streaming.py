@@ -217,3 +217,30 @@ def test_a_batch_reads_only_earlier_batches_of_its_own_seqs(spark):
     assert sinks.overlapping_batches(spark, root, 80, 99) == []
     deliver(spark, records(spark, [(25, 2, "a", "5"), (80, 9, "a", "new")]), f"{work}/log", "again")
     assert live.run_log_source(spark, f"{work}/log", f"{work}/out").count() == 81
+
+
+def test_live_join_splits_hot_keys_and_runs_no_python(spark):
+    from keyledger.streaming.live_join import join_batch
+
+    d = tables("odd")
+    loc, info = (read_log(spark, table_path(d, n)) for n in ("user_location_log", "user_info_log"))
+    events, names = loc.where("key is not null and value is not null").distinct(), info.where("key is not null")
+    spark.conf.set("keyledger.rowsPerKeyTask", "20")
+    try:
+        joined, state = join_batch(events, names, None)
+        assert_same(joined.select("part_id", "seq", "key", "location", "name"), d, enrich.ASOF_LEFT_JOIN_SQL)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*join_batch(events, names, state), joined, state)]
+        assert not any("Python" in p or "Arrow" in p for p in plans)
+    finally:
+        spark.conf.unset("keyledger.rowsPerKeyTask")
+
+
+def test_late_event_gets_the_name_its_key_has_by_then(spark):
+    work = tempfile.mkdtemp(prefix="latename-")
+    deliver(spark, records(spark, [(1, 90, "k", "Ann")]), f"{work}/info", "a")
+    deliver(spark, records(spark, [(1, 95, "j", "1.00")]), f"{work}/loc", "a")
+    live.run_stream_table_left_join(spark, f"{work}/loc", f"{work}/info", f"{work}/out")
+    deliver(spark, records(spark, [(2, 50, "k", "2.00"), (3, 91, "k", "3.00"), (4, 99, "k", "4.00")]), f"{work}/loc", "b")
+    deliver(spark, records(spark, [(2, 10, "k", "Bea")]), f"{work}/info", "b")  # its clock runs behind: in force from 90 on
+    out = live.run_stream_table_left_join(spark, f"{work}/loc", f"{work}/info", f"{work}/out")
+    assert sorted((r.seq, r.key, r.name) for r in out.collect()) == [(1, "j", None), (2, "k", "Ann"), (3, "k", "Bea"), (4, "k", "Bea")]
