@@ -25,7 +25,7 @@ from keyledger.plans.positions import parse_sql
 from keyledger.plans.sql import with_logs
 from keyledger.session import max_bytes_per_trigger, new_run_dir
 from keyledger.sources.logs import (
-    RECORD_COLUMNS, RECORD_SCHEMA, from_kafka, read_log, read_log_stream, usable_events,
+    RECORD_COLUMNS, RECORD_SCHEMA, from_kafka, read_log_stream, usable_events,
 )
 from keyledger.streaming import sinks
 from keyledger.streaming import tables as live_tables
@@ -131,12 +131,9 @@ RECORD_SINK_SQL = (
 
 def run_materialized_table(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                            trigger: dict | None = None) -> DataFrame:
-    """Maintain the name table under ``output/store`` from the streamed changelog; return its state."""
-    q = live_tables.materialize(
-        _stream(spark, folder, glob), f"{output}/store", f"{output}/checkpoint", trigger=_trigger(trigger)
-    )
-    _run(q, trigger)
-    return live_tables.scan(spark, f"{output}/store")
+    """Maintain the name table in ``output/checkpoint`` from the streamed changelog; return its current entries."""
+    _run(live_tables.materialize(_stream(spark, folder, glob), f"{output}/checkpoint", trigger=trigger), trigger)
+    return live_tables.scan(spark, f"{output}/checkpoint")
 
 
 def materialized_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,19 +210,23 @@ def run_enrich_broker_feed(spark: SparkSession, feed: DataFrame, output: str, tr
     return run_enrich_locations_live(spark, events, names, output, trigger=trigger)
 
 
-def run_snapshot_enrich_live(spark: SparkSession, location_folder: str | DataFrame, info_log: str, output: str,
-                             location_glob: str | None = None, trigger: dict | None = None) -> DataFrame:
+def run_snapshot_enrich_live(spark: SparkSession, location_folder: str | DataFrame, info_folder: str | DataFrame, output: str,
+                             location_glob: str | None = None, info_glob: str | None = None,
+                             trigger: dict | None = None) -> DataFrame:
     """Streamed events joined, batch by batch, to the name table as it stands when the batch runs.
 
-    The snapshot is re-read from the name log for every micro-batch, so new
-    names reach later batches; unlike the keyed-state join it needs no state
-    and takes names written after an event if they arrive before its batch.
+    Before each micro-batch the maintained table takes in what is new in the
+    name log, so new names reach later batches. Unlike the keyed-state join, an
+    event also gets a name written after it, if that arrives before its batch.
     """
+    names = _stream(spark, info_folder, info_glob)
+
     def usable(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
     def enrich(new: DataFrame) -> dict:
-        snapshot = tables.latest(read_log(new.sparkSession, info_log))
+        _run(live_tables.materialize(names, f"{output}/checkpoint-names"), None)
+        snapshot = live_tables.scan(spark, f"{output}/checkpoint-names")
         j = new.join(
             snapshot.select(F.col("key").alias("_k"), F.col("value").alias("name")), F.col("key") == F.col("_k"), "left"
         )
@@ -242,10 +243,8 @@ def run_snapshot_enrich_live(spark: SparkSession, location_folder: str | DataFra
 
 def snapshot_enrich_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed location events enriched from a per-batch snapshot of the current name table."""
-    from keyledger.sources.logs import table_path
-
     out = new_run_dir(spark, "snapshot_enrich_live")
-    return run_snapshot_enrich_live(spark, tables_dir, table_path(tables_dir, "user_info_log"), out, LOCATION_GLOB)
+    return run_snapshot_enrich_live(spark, tables_dir, tables_dir, out, LOCATION_GLOB, INFO_GLOB)
 
 
 # --- alerts and windows -------------------------------------------------------------------------
@@ -381,13 +380,10 @@ def run_monitor_locations(spark: SparkSession, location_folder: str | DataFrame,
         .foreachBatch(sinks.exactly_once(f"{output}/batches", lines, _with_lines))
         .option("checkpointLocation", f"{output}/checkpoint-lines").trigger(**_trigger(trigger)).start()
     )
-    q_table = live_tables.materialize(
-        _stream(spark, info_folder, info_glob), f"{output}/store", f"{output}/checkpoint-store",
-        trigger=_trigger(trigger),
-    )
+    q_table = live_tables.materialize(_stream(spark, info_folder, info_glob), f"{output}/checkpoint-names", trigger=trigger)
     _run(q_table, trigger)
     _run(q_lines, trigger)
-    dump = live_tables.scan(spark, f"{output}/store")
+    dump = live_tables.scan(spark, f"{output}/checkpoint-names")
     loc = sinks.read_committed(spark, f"{output}/batches", "part_id INT, seq BIGINT, key STRING, line STRING")
     return loc.select(F.lit("location").alias("kind"), "part_id", "seq", "key", "line").unionByName(
         dump.select(

@@ -1,39 +1,46 @@
-"""A changelog stream kept as a named, queryable table that survives restarts."""
+"""A changelog stream kept as a named, queryable table that survives restarts.
+
+The table is the state of a streaming aggregation: the last record of every
+key, tombstones included. Spark keeps it in its state store beside the query's
+checkpoint and commits it with each micro-batch; a scan reads it from there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyledger.sources import store
+from keyledger.sources.logs import keyed_changelog
+from keyledger.sources.store import file_system
 
 
-def materialize(changelog: DataFrame, store_path: str, checkpoint: str, name: str | None = None,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``store_path`` equal to the changelog's current table as records stream in.
+def materialize(changelog: DataFrame, checkpoint: str, name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the changelog's current table in ``checkpoint`` as records stream in.
 
-    Every micro-batch writes the last record of each key it touched (a
-    deletion for a tombstone) as one committed batch of the store. Reads
-    apply batches in ``seq`` order, so a record at or below a key's applied
-    ``seq`` changes nothing, and a replayed micro-batch is skipped.
+    The record with the highest ``seq`` decides a key, so one at or below a
+    key's applied ``seq`` changes nothing, in whatever order records arrive.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge_changes(batch.sparkSession, store_path, batch, f"{batch_id:012d}", only_changed=False)
-
-    writer = changelog.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    last = keyed_changelog(changelog).groupBy("key").agg(F.max(F.struct("seq", "value")).alias("last"))
+    writer = last.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def scan(spark: SparkSession, store_path: str, view: str | None = None) -> DataFrame:
-    """The live entries of a maintained table as of its last committed batch.
+def scan(spark: SparkSession, checkpoint: str, view: str | None = None) -> DataFrame:
+    """``key, value`` of the live entries of a maintained table as of its last committed micro-batch.
 
-    With ``view`` the result is also registered under that name.
+    The query may be running or stopped. Before its first micro-batch the
+    table is empty. With ``view`` the result is also registered under that name.
     """
-    table = store.read_table_state(spark, store_path)
+    fs, commits = file_system(spark, f"{checkpoint}/commits/[0-9]*")
+    if fs.globStatus(commits):
+        state = spark.read.format("statestore").load(checkpoint)
+        (last,) = state.schema["value"].dataType.names  # the aggregation's only buffer
+        table = state.select("key.key", F.col(f"value.{last}.value").alias("value")).where("value is not null")
+    else:
+        table = spark.createDataFrame([], "key STRING, value STRING")
     if view:
         table.createOrReplaceTempView(view)
     return table

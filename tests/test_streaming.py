@@ -244,3 +244,22 @@ def test_late_event_gets_the_name_its_key_has_by_then(spark):
     deliver(spark, records(spark, [(2, 10, "k", "Bea")]), f"{work}/info", "b")  # its clock runs behind: in force from 90 on
     out = live.run_stream_table_left_join(spark, f"{work}/loc", f"{work}/info", f"{work}/out")
     assert sorted((r.seq, r.key, r.name) for r in out.collect()) == [(1, "j", None), (2, "k", "Ann"), (3, "k", "Bea"), (4, "k", "Bea")]
+
+
+def test_table_is_scanned_between_batches_and_while_the_query_runs(spark):
+    from keyledger.sources.logs import read_log_stream
+    from keyledger.streaming.tables import materialize, scan
+
+    work = tempfile.mkdtemp(prefix="scan-")
+    assert scan(spark, f"{work}/checkpoint").count() == 0
+    deliver(spark, records(spark, [(1, 0, "a", "Ann"), (2, 0, "b", ""), (3, 0, None, "x")]), f"{work}/info", "a")
+    query = materialize(read_log_stream(spark, f"{work}/info"), f"{work}/checkpoint", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert {tuple(r) for r in scan(spark, f"{work}/checkpoint", "names_now").collect()} == {("a", "Ann"), ("b", "")}
+        deliver(spark, records(spark, [(4, 5, "a", None), (5, 5, "c", "Cy"), (0, 9, "b", "Old")]), f"{work}/info", "b")
+        query.processAllAvailable()
+        assert {tuple(r) for r in scan(spark, f"{work}/checkpoint").collect()} == {("b", ""), ("c", "Cy")}
+    finally:
+        query.stop()
+    assert spark.table("names_now").columns == ["key", "value"]
