@@ -9,6 +9,7 @@ Examples::
     python -m keyledger publish --tables TABLES_DIR --output OUT_DIR
     python -m keyledger ingest --lines TABLE --base N --names LOG_DIR --output REJECTS_DIR
     python -m keyledger ingest --files TEXT_DIR --base N --names LOG_DIR --output REJECTS_DIR
+    python -m keyledger extend --tables TABLES_DIR --names LOG_DIR --locations LOG_DIR --output OUT_DIR
     python -m keyledger table JOB_NAME --tables TABLES_DIR --output OUT_DIR
 
 Streaming jobs resume from ``OUT_DIR/checkpoint`` when run again with the same output.
@@ -25,7 +26,7 @@ from keyledger.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyledger")
-    parser.add_argument("job", choices=["enrich", "enrich-live", "monitor", "quarantine", "publish", "ingest", "table"])
+    parser.add_argument("job", choices=["enrich", "enrich-live", "monitor", "quarantine", "publish", "ingest", "extend", "table"])
     parser.add_argument("name", nargs="?", help="job name for 'table', e.g. latest_table")
     parser.add_argument("--locations", help="location log folder")
     parser.add_argument("--names", help="name log folder")
@@ -73,6 +74,13 @@ def main(argv: list[str] | None = None) -> None:
         else:
             lines = spark.read.parquet(args.lines).select("line_id", "line")
             run_ingest_console_updates(spark, lines, args.names, args.output, now, args.base)
+    elif args.job == "extend":
+        from keyledger.plans.feeds import run_extend_logs
+        from keyledger.sources.logs import read_table
+
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        run_extend_logs(spark, read_table(spark, args.tables, "console_lines"), read_table(spark, args.tables, "position_snapshots"),
+                        args.names, args.locations, args.output, now)
     elif args.job == "table":
         from keyledger.plans import enrich, feeds, live, positions, quality, tables, upkeep
 

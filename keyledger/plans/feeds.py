@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from keyledger.operators.records import DEFAULT_NAME
 from keyledger.plans.positions import parse_sql, two_decimals_sql
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import (
-    RECORD_COLUMNS, append_records, dedup_records, read_log, read_table, table_path,
+    RECORD_COLUMNS, append_records, dedup_records, read_log, read_table, table_path, to_records,
 )
 from keyledger.sources.text import number_by_key, read_numbered_lines, split_keyed_lines
 
@@ -191,29 +192,56 @@ def publish_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_feeds(spark, tables_dir).select("topic", "source_id", "key", sent_line("key", "value", "topic").alias("line"))
 
 
-def run_publish_update_enrich(spark: SparkSession, roster: DataFrame, lines: DataFrame, snapshots: DataFrame,
-                              output: str) -> DataFrame:
-    """Publish users and positions under ``output``, apply typed name updates, and enrich the positions.
+def run_extend_logs(spark: SparkSession, lines: DataFrame, snapshots: DataFrame, name_log: str, location_log: str,
+                    output: str, ts: str) -> DataFrame:
+    """Append typed name updates and then positions to two logs in use, and enrich the new positions.
 
-    All names count before any position. The report lines go to ``output/lines``.
+    The records get log positions above all in use, in the order of
+    ``line_id`` and ``snapshot_id``; records already there stay as they are.
+    The names take effect at once, whatever their ``ts``. Every run writes its
+    report lines and the lines without a separator to a new folder under ``output``.
     """
-    sent = run_publish_feeds(spark, roster, snapshots, output)
-    names = f"{output}/user_info_log"
-    run_ingest_console_updates(spark, lines, names, f"{output}/rejects", "2026-03-02 00:00:00", last_seq(spark, names))
-    positions = sent.where("topic = 'user_location' and value is not null").select("source_id", F.col("key").alias("user"), "value")
-    table = tables.latest(read_log(spark, names)).select(F.col("key").alias("user"), F.col("value").alias("name"))
+    run = uuid.uuid4().hex[:12]
+    split = split_keyed_lines(lines)
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if first is not None:
+        place = F.col("line_id") - F.lit(first) + F.lit(last_seq(spark, name_log) + 1)
+        append_records(to_records(split.where("accepted"), "key", "value", utc_moment(ts), place), name_log)
+        split.where("not accepted").select("line_id", "line").write.parquet(f"{output}/rejects/run={run}")
+
+    after, first = last_seq(spark, location_log), snapshots.agg(F.min("snapshot_id")).first()[0] or 0
+    place = F.col("snapshot_id") - F.lit(first) + F.lit(after + 1)
+    rounded = normalize_positions(snapshots, "x", keep=("snapshot_id", "user_id", "taken_at"))
+    append_records(to_records(rounded, "user_id", "location", "taken_at", place), location_log)
+
+    new = read_log(spark, location_log).where((F.col("seq") > after) & F.col("value").isNotNull())
+    table = tables.latest(read_log(spark, name_log)).select("key", F.col("value").alias("name"))
     name = F.coalesce("name", F.lit(DEFAULT_NAME))
-    rows = positions.join(table, "user", "left").select(
-        F.col("source_id").alias("snapshot_id"), name.alias("key"), "value", F.col("name").isNotNull().alias("is_matched"),
-        location_line(name, "value").alias("line"))
-    rows.select("line").write.text(f"{output}/lines")
+    rows = new.join(table, "key", "left").select(
+        (F.col("seq") - F.lit(after + 1) + F.lit(first)).alias("snapshot_id"), name.alias("key"), "value",
+        F.col("name").isNotNull().alias("is_matched"), location_line(name, "value").alias("line"))
+    rows.write.parquet(f"{output}/rows/run={run}")
+    rows = spark.read.parquet(f"{output}/rows/run={run}")
+    rows.select("line").write.text(f"{output}/lines/run={run}")
     return rows
 
 
+def run_publish_update_enrich(spark: SparkSession, roster: DataFrame, lines: DataFrame, snapshots: DataFrame,
+                              name_log: str, location_log: str, output: str) -> DataFrame:
+    """Publish users, apply typed name updates, publish positions, and enrich these.
+
+    All names count before any position. The logs may be in use already; see :func:`run_extend_logs`.
+    """
+    publish(roster, name_log, "user_id", "name", F.current_timestamp())
+    return run_extend_logs(spark, lines, snapshots, name_log, location_log, output, "2026-03-02 00:00:00")
+
+
 def publish_update_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow from tables: users, hand-typed updates and positions published, then enriched."""
     roster, snaps = (read_table(spark, tables_dir, n) for n in ("user_roster", "position_snapshots"))
-    return run_publish_update_enrich(spark, roster, _console(spark, tables_dir), snaps, new_run_dir(spark, "publish_update_enrich"))
+    out = new_run_dir(spark, "publish_update_enrich")
+    return run_publish_update_enrich(
+        spark, roster, _console(spark, tables_dir), snaps, f"{out}/user_info_log", f"{out}/user_location_log", out)
 
 
 def render_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,21 @@ def test_publishing_twice_keeps_seqs_unique(spark):
     log = read_log(spark, folder)
     assert log.count() == 2 * roster.count()
     assert log.select("seq").distinct().count() == log.count()
+
+
+def test_extending_logs_twice_returns_the_same_rows_and_keeps_old_records(spark, tmp_path):
+    d = tables("odd")
+    names, locations = f"{tmp_path}/a/names", f"{tmp_path}/b/locations"
+    old = read_log(spark, f"{d}/user_info_log.parquet")
+    old.write.parquet(names)
+    roster, lines, snaps = (read_table(spark, d, t) for t in ("user_roster", "console_lines", "position_snapshots"))
+    first = feeds.run_publish_update_enrich(spark, roster, lines, snaps, names, locations, f"{tmp_path}/out")
+    second = feeds.run_extend_logs(spark, lines, snaps, names, locations, f"{tmp_path}/out", "2026-03-03 00:00:00")
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty() and not first.isEmpty()
+    assert read_log(spark, locations).select("seq").distinct().count() == 2 * snaps.count()
+    log, last = read_log(spark, names), old.agg(F.max("seq")).first()[0]
+    assert log.where(F.col("seq") <= last).exceptAll(old).isEmpty() and old.exceptAll(log).isEmpty()
+    new = log.where(F.col("seq") > last)
+    assert new.count() == new.select("seq").distinct().count() == roster.count() + 2 * lines.where("line like '%:%'").count()
+    text = spark.read.option("recursiveFileLookup", "true").text(f"{tmp_path}/out/lines", lineSep="\n")
+    assert text.count() == 2 * first.selectExpr("explode(split(line, '\\n'))").count()
