@@ -1,8 +1,9 @@
 """Token counts that encode each distinct word only once.
 
 A byte-level vocabulary that splits before white space has no token across
-the end of a word and the white space after it. So a text's count is the sum of
-the counts of its words, each with the white space before it.
+the end of a word and the white space after it, nor across letters and the
+punctuation after them. So a text's count is the sum of the counts of its words,
+each with the white space before it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from keyledger.llm.inputs import small_batches
 from keyledger.llm.token_counts import load_tokenizer
 
 # Separators from U+001C to U+001F are white space to Python, but not to the vocabularies.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WORD = re.compile(r"[^\S\x1c-\x1f]*+(?:[A-Za-z]++(?=[.,;:!?])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
 MAX_REMEMBERED_WORDS = 400_000  # about 120 bytes each
 LONGEST_REMEMBERED = 64
 
