@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.columns import epoch_micros
 from keyledger.operators import keyed
 from keyledger.operators.keyed import CHUNK
-from keyledger.session import max_broadcast_keys, rows_per_key_task
+from keyledger.session import shared_dir
 from keyledger.sources.logs import INFO_LOG, LOCATION_LOG, RECORD_COLUMNS
 
 EFF_TS = "eff_ts"
@@ -34,21 +34,22 @@ def with_eff_ts(records: DataFrame, keys: tuple[str, ...] = ("key",), rows_per_t
     )
 
 
-def logs_with_eff_ts(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None):
+def logs_with_eff_ts(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None, plan=keyed.AUTO):
     """Usable events and keyed changelog records (copies already dropped), both with ``eff_ts``.
 
-    Both logs are scanned in one windowed pass keyed by ``(log, key)``.
+    Both logs are scanned in one windowed pass keyed by ``(log, key)``, as is a given hot-key ``plan`` over ``seq``.
     """
     both = events.select(F.lit(LOCATION_LOG).alias("log"), *RECORD_COLUMNS).unionByName(
         changelog.select(F.lit(INFO_LOG).alias("log"), *RECORD_COLUMNS)
     )
-    both = with_eff_ts(both, ("log", "key"), rows_per_task)
+    both = with_eff_ts(both, ("log", "key"), rows_per_task, plan=plan)
     ev = both.where(F.col("log") == LOCATION_LOG).drop("log")
     ch = both.where(F.col("log") == INFO_LOG).drop("log")
     return ev, ch
 
 
-def asof_lookup(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def asof_lookup(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None,
+                plan=keyed.AUTO) -> DataFrame:
     """Each event with ``_deciding``: the changelog record in force at its ``eff_ts``.
 
     Inputs carry the record columns and ``eff_ts``. ``_deciding`` is a struct
@@ -59,8 +60,8 @@ def asof_lookup(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
     Plan: one tagged union of both sides, one window per ``(key, chunk)``
     ordered by ``(eff_ts, side, seq)`` carrying the last changelog record
     forward; no inequality join and no pairs of events and versions. Hot keys
-    are cut into ``eff_ts`` ranges; each chunk starts from the last changelog
-    record of the chunks before it.
+    are cut into ``eff_ts`` ranges (by ``plan``, if given); each chunk starts
+    from the last changelog record of the chunks before it.
     """
     pos_ev = epoch_micros(EFF_TS)
     sides = events.select(
@@ -73,9 +74,10 @@ def asof_lookup(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
             F.struct(F.col("value"), F.col("seq"), F.col(EFF_TS)).alias("_rec"),
         )
     )
-    # Cut hot keys by time; the raw ts range bounds every eff_ts of the key.
-    raw_times = events.select("key", "ts").unionByName(changelog.select("key", "ts"))
-    plan = keyed.hot_key_ranges(raw_times, ["key"], epoch_micros("ts"), rows_per_task)
+    if isinstance(plan, str):
+        # Raw times, which need no scan, spread much like eff_ts.
+        raw_times = events.select("key", "ts").unionByName(changelog.select("key", "ts"))
+        plan = keyed.hot_key_ranges(raw_times, ["key"], epoch_micros("ts"), rows_per_task)
     d = keyed.with_chunks(sides, ["key"], pos_ev, plan).withColumn("_first", F.lit(1))
     if plan is not None:
         names = d.where((F.col("_side") == 0) & F.col(keyed._N).isNotNull())
@@ -127,12 +129,13 @@ def asof_enrich(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
     tagged = ev.select(F.lit(1).alias("_side"), *RECORD_COLUMNS).unionByName(
         ch.select(F.lit(0).alias("_side"), *RECORD_COLUMNS)
     )
-    hot = _hot_keys(tagged, rows_per_task)
+    hot = keyed.hot_keys(tagged, ["key"], rows_per_task)
     if hot is None:
         return _asof_in_one_exchange(tagged, last_named)
+    by_seq, by_time = _hot_key_plans(tagged.join(hot, "key", "left_semi"), rows_per_task)
     some_ev, some_ch = events.join(hot, "key", "left_semi"), changelog.join(hot, "key", "left_semi")
-    ev_e, ch_e = prepare_logs(some_ev.select(*RECORD_COLUMNS), some_ch.select(*RECORD_COLUMNS), rows_per_task)
-    out = asof_lookup(ev_e, ch_e, rows_per_task)
+    ev_e, ch_e = prepare_logs(some_ev.select(*RECORD_COLUMNS), some_ch.select(*RECORD_COLUMNS), rows_per_task, by_seq)
+    out = asof_lookup(ev_e, ch_e, rows_per_task, by_time)
     if last_named:
         named = ch_e.where(F.col("value").isNotNull()).groupBy(F.col("key").alias("_k")).agg(
             F.max(EFF_TS).alias("_last_named")
@@ -142,15 +145,17 @@ def asof_enrich(events: DataFrame, changelog: DataFrame, rows_per_task: int | No
     return _asof_in_one_exchange(rest, last_named).unionByName(out)
 
 
-def _hot_keys(tagged: DataFrame, rows_per_task: int | None) -> DataFrame | None:
-    """Keys with more rows than one task should sort, or None; a list within the bound of keys is broadcast."""
-    spark = tagged.sparkSession
-    limit, most = rows_per_task or rows_per_key_task(spark), max_broadcast_keys(spark)
-    hot = tagged.groupBy("key").count().where(F.col("count") > F.lit(limit)).select("key")
-    rows = hot.limit(most + 1).collect()
-    if not rows:
-        return None
-    return F.broadcast(spark.createDataFrame(rows, hot.schema)) if len(rows) <= most else hot.checkpoint()
+def _hot_key_plans(tagged: DataFrame, rows_per_task: int | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """Chunk plans of the hot keys' rows for both scans, from one pass: by ``seq`` in each log, by time over both."""
+    log = F.when(F.col("_side") == 1, LOCATION_LOG).otherwise(INFO_LOG).alias("log")
+    sketches = tagged.groupBy(log, "key").agg(
+        keyed.position_sketch("seq").alias("seqs"), keyed.position_sketch(epoch_micros("ts")).alias("times")
+    )
+    shared_dir(tagged.sparkSession)
+    sketches = sketches.checkpoint()
+    times = sketches.groupBy("key").agg(F.kll_merge_agg_bigint("times").alias("times"))
+    return (keyed.chunk_plan(sketches, ["log", "key"], "seqs", rows_per_task),
+            keyed.chunk_plan(times, ["key"], "times", rows_per_task))
 
 
 def _asof_in_one_exchange(tagged: DataFrame, last_named: bool) -> DataFrame:

@@ -10,7 +10,9 @@ summary (the carry) scanned over the chunks of each key. Keys below the
 threshold keep a single chunk and pay nothing but a broadcast lookup.
 
 The chunk of a row is a monotone function of its position, so rows in chunk
-``c`` precede rows in chunk ``c + 1`` and equal positions share a chunk.
+``c`` precede rows in chunk ``c + 1`` and equal positions share a chunk. Cuts
+follow the quantiles of the key's positions, so that chunks hold similar
+numbers of rows even where most records fall into one busy hour.
 Scans chained over the same keys and position can share one plan (pass
 ``plan=``), so the second scan does not recount rows over the first one's
 output.
@@ -23,10 +25,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyledger.session import max_broadcast_keys, rows_per_key_task
+from keyledger.session import max_broadcast_keys, rows_per_key_task, shared_dir
 
 CHUNK = "_chunk"
-_N, _LO, _SPAN = "_n_chunks", "_chunk_lo", "_chunk_span"
+_N, _CUTS = "_n_chunks", "_chunk_cuts"
+
+# A hot key's positions are cut at this many quantiles (a power of two), evenly in between.
+PIECES = 64
+# Accuracy of the quantiles: about 0.4% of a key's rows.
+SKETCH_K = 1_024
+
+# Keys longer than this are joined with a shuffle instead of being broadcast.
+MAX_KEY_BYTES = 512
 
 # Default for the ``plan`` argument of the scans: compute the hot-key plan from the input.
 AUTO = "auto"
@@ -39,37 +49,74 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def fixed_small(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A table about hot keys, computed once and the same for every later use; None if it is empty.
+
+    With at most ``keyledger.maxBroadcastKeys`` rows and no key above
+    ``MAX_KEY_BYTES`` it is broadcast from the driver, so its size is bounded.
+    Any other table is checkpointed to the shared folder and joined with a
+    shuffle. Long keys are never fetched.
+    """
+    spark = table.sparkSession
+    cap = max_broadcast_keys(spark)
+    size = sum((F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) for k in keys), F.lit(0))
+    short = size <= MAX_KEY_BYTES
+    rows = table.select(short.alias("_short"), *[F.when(short, F.col(c)).alias(c) for c in table.columns]).limit(cap + 1).collect()
+    if not rows:
+        return None
+    if len(rows) <= cap and all(r["_short"] for r in rows):
+        return F.broadcast(spark.createDataFrame([tuple(r)[1:] for r in rows], schema=table.schema))
+    shared_dir(spark)
+    return table.checkpoint()
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame | None:
+    """The keys with more than ``rows_per_task`` rows, or None if there are none."""
+    limit = rows_per_task or rows_per_key_task(df.sparkSession)
+    return fixed_small(df.groupBy(*keys).count().where(F.col("count") > F.lit(limit)).select(*keys), keys)
+
+
+def position_sketch(position: str | Column) -> Column:
+    """Aggregate: a quantile sketch of the positions, from which :func:`chunk_plan` takes its cuts."""
+    return F.kll_sketch_agg_bigint(_col(position).cast("long"), SKETCH_K)
+
+
+def chunk_plan(sketches: DataFrame, keys: Sequence[str], sketch: str, rows_per_task: int | None = None) -> DataFrame | None:
+    """Chunk plan from one position sketch for each key: the number of chunks and the quantiles to cut at."""
+    limit = rows_per_task or rows_per_key_task(sketches.sparkSession)
+    ranks = F.array(*[F.lit(i / PIECES) for i in range(PIECES + 1)])
+    plan = sketches.where(F.col(sketch).isNotNull()).select(
+        *keys, F.kll_sketch_get_n_bigint(sketch).alias("_rows"), F.col(sketch).alias("_sketch")
+    ).where("_rows > 0").select(
+        *keys, F.ceil(F.col("_rows") / F.lit(float(limit))).cast("int").alias(_N),
+        F.kll_sketch_get_quantile_bigint("_sketch", ranks).alias(_CUTS),
+    )
+    return fixed_small(plan, keys)
+
+
 def hot_key_ranges(df: DataFrame, keys: Sequence[str], position: str | Column,
                    rows_per_task: int | None = None) -> DataFrame | None:
     """Chunk plan for keys with more than ``rows_per_task`` rows, or None if there are none.
 
-    One row per hot key: the number of chunks and the position range to cut.
-    The plan has at most ``rows / rows_per_task`` rows. At most
-    ``keyledger.maxBroadcastKeys + 1`` of them are fetched: a plan within that
-    bound is broadcast from the driver, a larger one is checkpointed to the
-    shared folder and joined with a shuffle.
+    The rows are counted by key; only those of hot keys are read again, for
+    the quantiles of their positions.
     """
-    spark = df.sparkSession
-    limit = rows_per_task or rows_per_key_task(spark)
-    pos = _col(position).cast("long")
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-        .where(F.col("_rows") > F.lit(limit))
-        .select(
-            *keys,
-            F.ceil(F.col("_rows") / F.lit(float(limit))).cast("int").alias(_N),
-            F.col("_lo").alias(_LO),
-            (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double").alias(_SPAN),
-        )
-    )
-    cap = max_broadcast_keys(spark)
-    rows = stats.limit(cap + 1).collect()
-    if not rows:
+    hot = hot_keys(df, keys, rows_per_task)
+    if hot is None:
         return None
-    if len(rows) <= cap:
-        return F.broadcast(spark.createDataFrame(rows, schema=stats.schema))
-    return stats.checkpoint()
+    pos = df.select(*keys, _col(position).cast("long").alias("_pos"))
+    sketches = pos.join(hot, list(keys), "left_semi").groupBy(*keys).agg(position_sketch("_pos").alias("_s"))
+    return chunk_plan(sketches, keys, "_s", rows_per_task)
+
+
+def _share_before(pos: Column, cuts: Column) -> Column:
+    """Estimated share, 0 to 1, of a key's rows that lie before ``pos``: even between two cuts."""
+    steps = F.array(*[F.lit(PIECES >> i) for i in range(1, PIECES.bit_length())])
+    piece = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step) <= pos, at + step).otherwise(at))
+    # As doubles: the distance of two far positions can exceed a long.
+    within = lambda at: (pos.cast("double") - F.get(cuts, at)) / (F.get(cuts, at + 1).cast("double") - F.get(cuts, at))
+    share = F.transform(F.array(piece), lambda at: (at + F.least(F.lit(1.0), within(at))) / PIECES)[0]
+    return F.when(pos >= F.get(cuts, F.lit(PIECES)), 1.0).when(pos <= F.get(cuts, F.lit(0)), 0.0).otherwise(share)
 
 
 def with_chunks(df: DataFrame, keys: Sequence[str], position: str | Column,
@@ -82,10 +129,8 @@ def with_chunks(df: DataFrame, keys: Sequence[str], position: str | Column,
         return df.withColumn(CHUNK, F.lit(0)).withColumn(_N, F.lit(None).cast("int"))
     pos = _col(position).cast("long")
     joined = df.join(plan, list(keys), "left")
-    raw = F.floor((pos - F.col(_LO)).cast("double") / F.col(_SPAN) * F.col(_N)).cast("int")
-    chunk = F.when(F.col(_N).isNull(), F.lit(0)).otherwise(
-        F.least(F.col(_N) - 1, F.greatest(F.lit(0), F.coalesce(raw, F.lit(0))))
-    )
+    raw = F.floor(_share_before(pos, F.col(_CUTS)) * F.col(_N)).cast("int")
+    chunk = F.when(F.col(_N).isNull() | pos.isNull(), F.lit(0)).otherwise(F.least(F.col(_N) - 1, raw))
     return joined.select(*[F.col(c) for c in df.columns], F.col(_N), chunk.alias(CHUNK))
 
 

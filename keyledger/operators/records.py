@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.functions.columns import location_line
+from keyledger.operators.keyed import AUTO
 from keyledger.sources.logs import (
     INFO_LOG, LOCATION_LOG, RECORD_COLUMNS, dedup_records, keyed_changelog, usable_events,
 )
@@ -13,13 +14,13 @@ from keyledger.sources.logs import (
 DEFAULT_NAME = "unknown"
 
 
-def prepare_logs(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None):
-    """Deduplicate both logs, drop unusable records and add ``eff_ts`` to each."""
+def prepare_logs(events: DataFrame, changelog: DataFrame, rows_per_task: int | None = None, plan=AUTO):
+    """Deduplicate both logs, drop unusable records and add ``eff_ts`` to each (see ``joins.logs_with_eff_ts``)."""
     from keyledger.operators.joins import logs_with_eff_ts
 
     ev = usable_events(dedup_records(events))
     ch = keyed_changelog(dedup_records(changelog))
-    return logs_with_eff_ts(ev, ch, rows_per_task)
+    return logs_with_eff_ts(ev, ch, rows_per_task, plan)
 
 
 def drop_null_records(events: DataFrame, changelog: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ DEFAULT_ROWS_PER_KEY_TASK = 2_000_000
 
 # Session setting bounding how many hot-key rows may be broadcast.
 MAX_BROADCAST_KEYS_CONF = "keyledger.maxBroadcastKeys"
-DEFAULT_MAX_BROADCAST_KEYS = 200_000
+DEFAULT_MAX_BROADCAST_KEYS = 20_000
 
 
 # Session setting capping the input bytes (a whole number) of one micro-batch of the streaming jobs.

@@ -135,3 +135,39 @@ def test_large_hot_key_plan_is_joined_not_broadcast(spark):
         assert rows(whole) == rows(joins.with_eff_ts(e, rows_per_task=5))
     finally:
         spark.conf.unset("keyledger.maxBroadcastKeys")
+
+
+def test_chunks_hold_similar_numbers_where_most_rows_fall_into_one_hour(spark):
+    hour, week = 3_600_000_000, 7 * 24 * 3_600_000_000
+    times = spark.range(50_000).select(
+        F.lit("7").alias("key"),
+        F.when(F.col("id") % 10 == 0, F.col("id") * (week // 50_000)).otherwise(3 * hour + F.col("id") * (hour // 50_000)).alias("us"),
+    ).union(spark.range(40).select(F.lit("8"), F.col("id")))
+    plan = keyed.hot_key_ranges(times, ["key"], "us", 1_000)
+    chunks = keyed.with_chunks(times, ["key"], "us", plan).groupBy("key", keyed.CHUNK).agg(
+        F.count(F.lit(1)).alias("n"), F.min("us").alias("lo"), F.max("us").alias("hi")).orderBy("key", keyed.CHUNK).collect()
+    hot = [c for c in chunks if c.key == "7"]
+    assert [c.n for c in chunks if c.key == "8"] == [40]
+    assert len(hot) == 50 and sum(c.n for c in hot) == 50_000 and max(c.n for c in hot) < 2_000
+    assert all(a.hi < b.lo for a, b in zip(hot, hot[1:]))
+
+
+def test_chunks_of_extreme_equal_and_missing_positions(spark):
+    far = 2**63 - 1
+    values = [-far, far, 0, 0, 0, 0, None, 5, far, -far]
+    d = spark.createDataFrame([("h", v) for v in values] + [("same", 3)] * 9 + [("none", None)] * 9, "key string, p long")
+    out = keyed.with_chunks(d, ["key"], "p", keyed.hot_key_ranges(d, ["key"], "p", 2)).collect()
+    assert len(out) == len(values) + 18
+    for a in out:
+        for b in out:
+            if a.key == b.key and a.p is not None and b.p is not None:
+                assert a[keyed.CHUNK] <= b[keyed.CHUNK] or a.p > b.p
+                assert a.p != b.p or a[keyed.CHUNK] == b[keyed.CHUNK]
+
+
+def test_long_hot_keys_are_joined_not_broadcast(spark):
+    d = spark.createDataFrame([("k" * 5_000, i) for i in range(20)] + [("a", i) for i in range(20)], "key string, p long")
+    plan = keyed.hot_key_ranges(d, ["key"], "p", 5)
+    assert plan.count() == 2 and "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+    ranks = keyed.rank_in_key(d, ["key"], ["p"], "p", "r", 5).collect()
+    assert len(ranks) == 40 and all(r.r == r.p + 1 for r in ranks)
