@@ -15,7 +15,7 @@ from keyledger.operators.records import DEFAULT_NAME
 from keyledger.plans.positions import parse_sql, two_decimals_sql
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import (
-    RECORD_COLUMNS, append_records, dedup_records, read_log, read_table, table_path, to_records,
+    RECORD_COLUMNS, append_records, dedup_records, number_rows, read_log, read_table, table_path, to_records,
 )
 from keyledger.sources.text import number_by_key, read_numbered_lines, split_keyed_lines
 
@@ -110,19 +110,17 @@ def publish(df: DataFrame, folder: str, key: str, value: str, ts, seq_after: int
             part_id: int = 0) -> None:
     """Append ``df`` to a log folder as records, numbered after the folder's last seq.
 
-    Seqs are unique in the folder but need not be dense:
-    ``monotonically_increasing_id`` numbers rows without moving them to one
-    task, and a recomputed partition gets the same numbers.
+    Seqs have no gaps, so a reader can tell that it holds every record.
     """
+    spark = df.sparkSession
     if seq_after is None:
-        seq_after = last_seq(df.sparkSession, folder)
+        seq_after = last_seq(spark, folder)
     recs = df.select(
         F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"),
         (ts if not isinstance(ts, str) else F.col(ts)).cast("timestamp").alias("ts"),
         F.lit(part_id).alias("part_id"),
-        (F.lit(seq_after + 1) + F.monotonically_increasing_id()).cast("long").alias("seq"),
     )
-    append_records(recs, folder)
+    append_records(number_rows(recs, f"{new_run_dir(spark, 'publish')}/rows", seq_after), folder)
 
 
 def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,25 +147,20 @@ def run_publish_feeds(spark: SparkSession, roster: DataFrame, snapshots: DataFra
     """Publish the roster to ``output/user_info_log``, then snapshot positions to ``output/user_location_log``.
 
     Users are appended first; location seqs start after the last user seq
-    and follow ``(taken_at, snapshot_id)``: a distributed range sort, then
-    ids that rise with the sorted partitions. Publishing again into the same
-    output appends a further round after the last one.
+    and follow ``(taken_at, snapshot_id)`` without gaps. Publishing again into
+    the same output appends a further round after the last one.
     """
     info, loc = f"{output}/user_info_log", f"{output}/user_location_log"
     rounds = f"{output}/staged_locations"
     publish(roster, info, "user_id", "name", F.current_timestamp(), max(last_seq(spark, info), last_seq(spark, loc)))
     after = last_seq(spark, info)
-    staged = (
-        normalize_positions(snapshots, "x", keep=("snapshot_id", "user_id", "taken_at"))
-        .orderBy("taken_at", "snapshot_id")
-        .select(
-            "snapshot_id", F.col("user_id").alias("key"), F.col("location").alias("value"),
-            F.col("taken_at").alias("ts"), F.lit(0).alias("part_id"),
-            (F.lit(after + 1) + F.monotonically_increasing_id()).cast("long").alias("seq"),
-        )
+    positions = normalize_positions(snapshots, "x", keep=("snapshot_id", "user_id", "taken_at")).select(
+        "snapshot_id", F.col("user_id").alias("key"), F.col("location").alias("value"),
+        F.col("taken_at").alias("ts"), F.lit(0).alias("part_id"),
     )
-    staged.write.parquet(f"{rounds}/after={after}")
-    append_records(spark.read.parquet(f"{rounds}/after={after}").select(*RECORD_COLUMNS), loc)
+    numbered = number_rows(positions, f"{new_run_dir(spark, 'publish')}/rows", after, ["ts", "snapshot_id"])
+    numbered.select("seq", "snapshot_id").write.parquet(f"{rounds}/after={after}")
+    append_records(numbered, loc)
     staged = spark.read.parquet(rounds)
     users = read_log(spark, info).select(
         F.lit("user_info").alias("topic"), F.lit(None).cast("long").alias("source_id"), "key", "value", "ts", "seq"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.columns import NULL_TEXT, location_line
 from keyledger.operators.keyed import partitions_for
+from keyledger.operators.records import prepare_logs
 from keyledger.plans.enrich import enriched
 from keyledger.plans.sql import with_logs
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import (
-    INFO_LOG, LOCATION_LOG, RECORD_COLUMNS, dedup_records, read_log, read_table, table_path,
+    INFO_LOG, LOCATION_LOG, RECORD_COLUMNS, dedup_records, number_rows, read_log, read_table, table_path,
 )
 from keyledger.streaming import sinks
 
@@ -50,6 +51,34 @@ PURGE_DELETED_USERS_SQL = with_logs(
     "OR key NOT IN (SELECT key FROM latest WHERE value IS NULL)"
 )
 
+# --- one log for replays --------------------------------------------------------------------------
+
+
+def run_merge_logs(spark: SparkSession, name_log: str, location_log: str, output: str) -> DataFrame:
+    """Write the usable records of both logs as one to the new folder ``output``, numbered by ``place`` without gaps.
+
+    ``place`` follows the order in which names take effect: whoever reads the
+    records by it, keeping each user's last name, enriches every location
+    as the as-of join does.
+    """
+    events, names = prepare_logs(read_log(spark, location_log), read_log(spark, name_log))
+    order = [F.col("eff_ts").asc_nulls_first(), "log", "seq", "part_id", "key"]
+    merged = number_rows(_both(names, events), f"{new_run_dir(spark, 'merge_logs')}/rows", order=order, out="place")
+    merged.select("place", "log", *RECORD_COLUMNS).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def merge_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both logs merged into one, in the order of a replay and numbered without gaps."""
+    logs = [table_path(tables_dir, t) for t in ("user_info_log", "user_location_log")]
+    return run_merge_logs(spark, *logs, f"{new_run_dir(spark, 'merge_logs')}/merged")
+
+
+MERGE_LOGS_SQL = with_logs(
+    "SELECT row_number() OVER (ORDER BY eff_ts NULLS FIRST, log, seq, part_id, key) AS place, log, key, value, ts, part_id, seq "
+    "FROM (SELECT 'info' AS log, * FROM info_e UNION ALL SELECT 'location', * FROM loc_e)"
+)
+
 # --- one placement of keys for both logs ----------------------------------------------------------
 
 MURMUR_SEED, MURMUR_FACTOR = 0x9747B28C, 0x5BD1E995

@@ -12,7 +12,9 @@ one record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +123,29 @@ def to_records(df: DataFrame, key: str | Column, value: str | Column, ts: str |
     )
 
 
+def number_rows(rows: DataFrame, folder: str, after: int = 0, order: Sequence[str | Column] = (),
+                out: str = "seq") -> DataFrame:
+    """``rows`` with ``out`` = ``after + 1``, ``after + 2`` and so on without gaps, in the given order.
+
+    The rows are written to the new ``folder`` with their partition and place
+    in it, and read back, so the numbers stay the same when a task is
+    repeated. Each number is the count of rows in the partitions before, plus
+    the place: only these counts meet in one task. Without ``order`` the
+    rows are numbered as they lie.
+    """
+    placed = (rows.orderBy(*order) if order else rows).withColumn("_place", F.monotonically_increasing_id())
+    placed.write.parquet(folder)
+    back = rows.sparkSession.read.parquet(folder)
+    # The id holds the partition above its lower 33 bits and the place below.
+    back = back.withColumn("_task", F.shiftright("_place", 33))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = back.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row for each task of the write, so small enough to broadcast.
+    return back.join(F.broadcast(starts), "_task").select(
+        *rows.columns, (F.lit(after + 1) + F.col("_start") + place).cast("long").alias(out))
+
+
 def append_records(records: DataFrame, folder: str) -> None:
     """Append records to a log folder with the record schema."""
     records.select(*RECORD_COLUMNS).write.mode("append").parquet(folder)
