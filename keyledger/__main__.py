@@ -10,6 +10,9 @@ Examples::
     python -m keyledger ingest --lines TABLE --base N --names LOG_DIR --output REJECTS_DIR
     python -m keyledger ingest --files TEXT_DIR --base N --names LOG_DIR --output REJECTS_DIR
     python -m keyledger extend --tables TABLES_DIR --names LOG_DIR --locations LOG_DIR --output OUT_DIR
+    python -m keyledger unify --names LOG_DIR --locations LOG_DIR --output OUT_DIR
+    python -m keyledger purge --names LOG_DIR --locations LOG_DIR --output OUT_DIR
+    python -m keyledger board --names LOG_DIR --locations LOG_DIR --output OUT_DIR
     python -m keyledger table JOB_NAME --tables TABLES_DIR --output OUT_DIR
 
 Streaming jobs resume from ``OUT_DIR/checkpoint`` when run again with the same output.
@@ -26,7 +29,8 @@ from keyledger.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyledger")
-    parser.add_argument("job", choices=["enrich", "enrich-live", "monitor", "quarantine", "publish", "ingest", "extend", "table"])
+    parser.add_argument("job", choices=[
+        "enrich", "enrich-live", "monitor", "quarantine", "publish", "ingest", "extend", "unify", "purge", "board", "table"])
     parser.add_argument("name", nargs="?", help="job name for 'table', e.g. latest_table")
     parser.add_argument("--locations", help="location log folder")
     parser.add_argument("--names", help="name log folder")
@@ -81,6 +85,19 @@ def main(argv: list[str] | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         run_extend_logs(spark, read_table(spark, args.tables, "console_lines"), read_table(spark, args.tables, "position_snapshots"),
                         args.names, args.locations, args.output, now)
+    elif args.job == "unify":
+        from keyledger.plans.upkeep import run_unify_user_keys
+
+        run_unify_user_keys(spark, args.names, args.locations, args.output)
+    elif args.job == "purge":
+        from keyledger.plans.upkeep import run_purge_deleted_users
+
+        run_purge_deleted_users(spark, args.names, args.locations, args.output)
+    elif args.job == "board":
+        from keyledger.plans.live import run_live_user_board
+
+        board = run_live_user_board(spark, args.locations, args.names, args.output, trigger=trigger)
+        board.write.parquet(f"{args.output}/board/run={int(time.time() * 1000)}")  # the board as it stands, run by run
     elif args.job == "table":
         from keyledger.plans import enrich, feeds, live, positions, quality, tables, upkeep
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.columns import location_line, parse_position, user_line, utc_hour
 from keyledger.operators import positions, tables
-from keyledger.operators.records import DEFAULT_NAME
+from keyledger.operators.records import DEFAULT_NAME, default_unmatched
 from keyledger.plans import enrich as batch_enrich
 from keyledger.plans import positions as batch_positions
 from keyledger.plans import tables as batch_tables
@@ -147,6 +147,28 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select("key", "value", user_line("key", "value").alias("line"))
 
 
+def run_live_user_board(spark: SparkSession, location_folder: str | DataFrame, info_folder: str | DataFrame, output: str,
+                        location_glob: str | None = None, info_glob: str | None = None,
+                        trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
+    """Keep the board of users in ``output/checkpoint`` from both streamed logs; return it as it stands."""
+    ev, ch = (_stream(spark, *log, max_files) for log in ((location_folder, location_glob), (info_folder, info_glob)))
+    _run(live_tables.keep_board(ev, ch, f"{output}/checkpoint", trigger), trigger)
+    board = default_unmatched(live_tables.read_board(spark, f"{output}/checkpoint"))
+    return board.select("key", "name", "is_matched", "location", "located_at")
+
+
+def live_user_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where everybody is now, under their current name, kept current from both streamed logs."""
+    return run_live_user_board(spark, tables_dir, tables_dir, new_run_dir(spark, "live_user_board"), LOCATION_GLOB, INFO_GLOB)
+
+
+LIVE_USER_BOARD_SQL = with_logs(
+    "SELECT l.key, coalesce(n.value, 'unknown') AS name, n.value IS NOT NULL AS is_matched, l.value AS location, l.ts AS located_at "
+    "FROM (SELECT * FROM loc QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC, part_id DESC) = 1) l "
+    "LEFT JOIN latest n ON n.key = l.key"
+)
+
+
 # --- live enrichment ----------------------------------------------------------------------------
 
 

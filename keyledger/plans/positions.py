@@ -96,6 +96,21 @@ OBSERVED_SPEEDS_SQL = with_logs(
 )
 
 
+def end_to_end_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip from one end of the line to the other, with its times and speed."""
+    return positions.end_to_end_trips(locations(spark, tables_dir).where(F.col("key").isNotNull()))
+
+
+END_TO_END_TRIPS_SQL = with_logs(
+    "SELECT part_id, seq, key, departed_at, ts AS arrived_at, direction, seconds, "
+    "CASE WHEN seconds <> 0 THEN 500 / seconds * 3.6 END AS speed_kmh FROM (SELECT *, lag(direction) OVER w AS left_end, "
+    "lag(ts) OVER w AS departed_at, (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1000000.0 AS seconds "
+    "FROM (SELECT *, CAST(CASE WHEN x <= 0 THEN -1 WHEN x >= 500 THEN 1 END AS INTEGER) AS direction "
+    f"FROM (SELECT *, {parse_sql('value')} AS x FROM loc)) WHERE direction IS NOT NULL "
+    "WINDOW w AS (PARTITION BY key ORDER BY ts, seq, part_id)) WHERE left_end <> direction"
+)
+
+
 def endpoint_touch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and day: parsed events and how many reached each end of the line."""
     ev = dedup_records(locations(spark, tables_dir)).where(F.col("key").isNotNull())
@@ -261,3 +276,23 @@ def merged_sessions(parts: DataFrame, gap_seconds: int = 60, rows_per_task: int
     return d.groupBy("key", "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
     ).drop("_session")
+
+
+def peak_active_users(spark: SparkSession, tables_dir: str, active_seconds: int = 60) -> DataFrame:
+    """The most users active at one moment of each hour; an event keeps its user active for a minute."""
+    active = sessions(usable_events(locations(spark, tables_dir)), active_seconds)  # a user's times without overlaps
+    closes = epoch_micros("session_end") + F.lit(active_seconds * 1_000_000)
+    peaks = positions.peak_concurrency(active.select(epoch_micros("session_start").alias("opens"), closes.alias("closes")))
+    return peaks.withColumnRenamed("peak", "peak_users")
+
+
+# Cuts every user's active times at the full hours, and counts within each hour alone.
+PEAK_ACTIVE_USERS_SQL = (
+    "WITH spans AS (SELECT epoch_us(session_start) AS a, epoch_us(session_end) + 60000000 AS b FROM ("
+    + MOVEMENT_SESSIONS_SQL + ")), cut AS (SELECT h, greatest(a, h) AS a, least(b, h + 3600000000) AS b FROM "
+    "(SELECT a, b, unnest(range(a - a % 3600000000, b, 3600000000)) AS h FROM spans)), "
+    "steps AS (SELECT h, us, sum(step) AS step FROM (SELECT h, a AS us, 1 AS step FROM cut UNION ALL SELECT h, b, -1 FROM cut) "
+    "GROUP BY h, us), counted AS (SELECT h, us, sum(step) OVER (PARTITION BY h ORDER BY us) AS n FROM steps) "
+    "SELECT make_timestamp(h) AS hour, CAST(n AS BIGINT) AS peak_users, make_timestamp(us) AS peak_at FROM counted "
+    "QUALIFY row_number() OVER (PARTITION BY h ORDER BY n DESC, us) = 1"
+)

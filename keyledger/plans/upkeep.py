@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.columns import NULL_TEXT, location_line
+from keyledger.functions.columns import NULL_TEXT, canonical_key, location_line
+from keyledger.operators import joins, keyed
 from keyledger.operators.keyed import partitions_for
 from keyledger.operators.records import prepare_logs
 from keyledger.plans.enrich import enriched
@@ -138,6 +139,59 @@ def copartition_logs(spark: SparkSession, tables_dir: str, partitions: int = 16)
     return _both(names, events).select("log", "old_part_id", "old_seq", "key", "value", "ts", "part_id", "seq")
 
 
+# --- one key for every user ------------------------------------------------------------------------
+
+
+def unify_keys(records: DataFrame, partitions: int) -> DataFrame:
+    """A log under canonical keys: the record columns, and the old place as ``old_part_id`` and ``old_seq``.
+
+    Records that meet under one key follow each other in the order in which
+    they took effect under their old keys, which the new ``seq``, counted
+    without gaps over the whole log, keeps. Each key has one partition; records
+    without a key stay where they are.
+    """
+    timed = joins.with_eff_ts(records.where(F.col("key").isNotNull()), distinct_first=True)
+    loose = dedup_records(records.where(F.col("key").isNull())).withColumn(joins.EFF_TS, F.col("ts"))
+    key = canonical_key("key")
+    moved = timed.unionByName(loose).select(
+        joins.EFF_TS, F.col("part_id").alias("old_part_id"), F.col("seq").alias("old_seq"), key.alias("key"), "value", "ts",
+        F.coalesce(default_partition(key, partitions), F.col("part_id")).alias("part_id"))
+    numbered = number_rows(moved, f"{new_run_dir(records.sparkSession, 'unify_keys')}/rows", order=[joins.EFF_TS, "old_seq", "old_part_id"])
+    return numbered.drop(joins.EFF_TS)
+
+
+def run_unify_user_keys(spark: SparkSession, name_log: str, location_log: str, output: str, partitions: int = 16) -> DataFrame:
+    """Write both logs under canonical keys to the new folders ``output/info`` and ``output/location``.
+
+    Returns both with ``place``, each record's rank among those of its key; null without a key.
+    """
+    for log, name in ((name_log, INFO_LOG), (location_log, LOCATION_LOG)):
+        unify_keys(read_log(spark, log), partitions).write.parquet(f"{output}/{name}")
+    moved = _both(*(spark.read.parquet(f"{output}/{name}") for name in (INFO_LOG, LOCATION_LOG)))
+    ranked = keyed.rank_in_key(moved.where(F.col("key").isNotNull()), ["log", "key"], ["seq"], "seq", "place")
+    return ranked.unionByName(moved.where(F.col("key").isNull()).withColumn("place", F.lit(None).cast("long")))
+
+
+def unify_user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both logs with every user under one key, however it was typed, with each record's old place and new rank."""
+    logs = [table_path(tables_dir, t) for t in ("user_info_log", "user_location_log")]
+    rows = run_unify_user_keys(spark, *logs, new_run_dir(spark, "unify_user_keys"))
+    return rows.select("log", "old_part_id", "old_seq", "key", "value", "ts", "place")
+
+
+UNIFY_USER_KEYS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT 'info' AS log, key, value, ts, part_id, seq FROM user_info_log
+  UNION ALL SELECT DISTINCT 'location', key, value, ts, part_id, seq FROM user_location_log
+), e AS (
+  SELECT *, trim(key, ' ' || chr(9)) AS t, max(ts) OVER (PARTITION BY log, key ORDER BY seq, part_id) AS eff_ts FROM r
+), k AS (
+  SELECT * EXCLUDE (key), CASE WHEN t <> '' AND ltrim(t, '0') = '' THEN '0' ELSE ltrim(t, '0') END AS key FROM e
+)
+SELECT log, part_id AS old_part_id, seq AS old_seq, key, value, ts,
+  CASE WHEN key IS NOT NULL THEN row_number() OVER (PARTITION BY log, key ORDER BY eff_ts, seq, part_id) END AS place FROM k
+"""
+
 # --- correcting enriched history -------------------------------------------------------------------
 
 ENRICHED_SCHEMA = "part_id INT, seq BIGINT, key STRING, value STRING, is_matched BOOLEAN"

@@ -48,6 +48,7 @@ SCAN_JOBS = [
         "events_per_name", "stale_name_events", "unmatched_events", "snapshot_names_then", "user_table_as_of",
         "user_table_changes", "name_history", "name_history_compacted", "hot_key_chunks", "rename_activity", "daily_live_users", "observed_speeds",
         "movement_sessions", "movement_sessions_live", "hourly_occupancy", "late_events", "keyed_text_ingest", "ingest_console_updates",
+        "end_to_end_trips", "peak_active_users", "unify_user_keys",
     }
 ]
 
@@ -63,4 +64,4 @@ def test_job_matches_sql_with_every_key_split(spark, job, sql):
 
 
 def test_split_variant_covers_the_scans():
-    assert len(SCAN_JOBS) == 23
+    assert len(SCAN_JOBS) == 26
