@@ -186,3 +186,18 @@ def name_collisions(table: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("keys"))
         .where(F.col("keys") >= 2)
     )
+
+
+def save_by_key(table: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Save a keyed table as ``name`` in the session's catalog, its files under the new folder ``path``, and read it back.
+
+    The rows lie in buckets by key, so a join with the saved table shuffles
+    only the other side, however often it is looked up. ``buckets`` should be at
+    least ``spark.sql.shuffle.partitions``, or Spark may shuffle both sides for
+    more tasks; by default it follows the size of the table.
+    """
+    buckets = buckets or keyed.partitions_for(table)
+    # One task for each bucket, so that it becomes one file.
+    placed = table.repartition(buckets, "key").write.bucketBy(buckets, "key").sortBy("key")
+    placed.option("path", path).format("parquet").saveAsTable(name)
+    return table.sparkSession.table(name)

@@ -7,8 +7,10 @@ import re
 import pytest
 
 from conftest import tables
+from keyledger.operators import joins, tables as table_ops
 from keyledger.plans import enrich, positions, quality
 from keyledger.plans import tables as table_jobs
+from keyledger.sources.logs import dedup_records, read_log, usable_events
 
 PAIRS = ("BroadcastNestedLoopJoin", "CartesianProduct")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -58,3 +60,20 @@ def test_alert_filters_reach_the_scan(spark):
     df = positions.endpoint_alerts(spark, tables("sf0.001"))
     text = plan(df)
     assert "PushedFilters: [IsNotNull(key), IsNotNull(value)]" in text
+
+
+def test_lookups_in_a_table_saved_by_key_shuffle_only_the_events(spark, tmp_path):
+    logs = [read_log(spark, f"{tables('odd')}/{t}.parquet") for t in ("user_info_log", "user_location_log")]
+    latest, events = table_ops.latest(logs[0]), usable_events(dedup_records(logs[1]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        saved = table_ops.save_by_key(latest, "names_by_key", str(tmp_path / "names"))
+        for part in (events, events.where("seq % 2 = 0")):
+            found = joins.snapshot_left_join(part, saved)
+            assert "SortMergeJoin" in plan(found)
+            assert plan(found).count("Exchange hashpartitioning") == 2  # copies of events, then their keys
+            want = joins.snapshot_left_join(part, latest)
+            assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS names_by_key")
