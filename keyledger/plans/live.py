@@ -25,7 +25,7 @@ from keyledger.plans.positions import parse_sql
 from keyledger.plans.sql import with_logs
 from keyledger.session import max_bytes_per_trigger, new_run_dir
 from keyledger.sources.logs import (
-    RECORD_COLUMNS, RECORD_SCHEMA, from_kafka, read_log_stream, usable_events,
+    RECORD_COLUMNS, RECORD_SCHEMA, dedup_records, from_kafka, is_folder, read_log, read_log_stream, usable_events,
 )
 from keyledger.streaming import sinks
 from keyledger.streaming import tables as live_tables
@@ -74,14 +74,19 @@ def _trigger(trigger: dict | None) -> dict:
 
 def run_log_source(spark: SparkSession, folder: str | DataFrame, output: str, glob: str | None = None,
                    trigger: dict | None = None) -> DataFrame:
-    """Copy a log stream to committed batches under ``output/batches``, once per record."""
+    """Copy a log stream to the log folder ``output/records`` and return its records, one row each.
+
+    Spark's file sink takes every micro-batch once, also across restarts.
+    Copies of a record are kept in the folder, as in any log, and dropped here.
+    """
     q = (
-        _stream(spark, folder, glob).writeStream
-        .foreachBatch(sinks.exactly_once(f"{output}/batches", lambda b: b, lambda new: {"rows": (new, "parquet")}))
+        _stream(spark, folder, glob).writeStream.format("parquet").option("path", f"{output}/records")
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)
-    return sinks.read_committed(spark, f"{output}/batches", RECORD_SCHEMA).select(*RECORD_COLUMNS)
+    if not is_folder(spark, f"{output}/records"):  # nothing has arrived yet
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return dedup_records(read_log(spark, f"{output}/records"))
 
 
 def log_source(spark: SparkSession, tables_dir: str) -> DataFrame:

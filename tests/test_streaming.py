@@ -203,11 +203,23 @@ def test_late_original_event_is_emitted_and_copies_once(spark):
     assert sorted((r.seq, r.name) for r in out.collect()) == [(3, "Ann"), (5, "Ann")]
 
 
+def test_log_source_takes_every_delivery_once_across_restarts(spark):
+    work = tempfile.mkdtemp(prefix="source-")
+    os.makedirs(f"{work}/log")
+    assert live.run_log_source(spark, f"{work}/log", f"{work}/out").isEmpty()
+    rows = [(0, 0, "a", ""), (1, 1, None, "x"), (2, 2, " a", None)]
+    for i, part in enumerate([rows[:2], rows[1:], rows[:1]]):  # later deliveries repeat records
+        deliver(spark, records(spark, part), f"{work}/log", f"d{i}")
+        out = live.run_log_source(spark, f"{work}/log", f"{work}/out")
+    assert sorted(map(str, out.collect())) == sorted(map(str, records(spark, rows).collect()))
+    assert read_log(spark, f"{work}/out/records").count() == 5
+
+
 def test_a_batch_reads_only_earlier_batches_of_its_own_seqs(spark):
     work = tempfile.mkdtemp(prefix="ranges-")
     for i in range(8):
         deliver(spark, records(spark, [(10 * i + j, i, "a", str(j)) for j in range(10)]), f"{work}/log", f"b{i}")
-        live.run_log_source(spark, f"{work}/log", f"{work}/out")
+        live.run_record_sink(spark, f"{work}/log", f"{work}/out")
     root = f"{work}/out/batches"
     assert len(sinks.overlapping_batches(spark, root, 0, 100)) == 8
     assert len(sinks.overlapping_batches(spark, root, 25, 31)) == 2
@@ -216,7 +228,7 @@ def test_a_batch_reads_only_earlier_batches_of_its_own_seqs(spark):
     sinks.note_range(spark, root, 99, 80, 99)
     assert sinks.overlapping_batches(spark, root, 80, 99) == []
     deliver(spark, records(spark, [(25, 2, "a", "5"), (80, 9, "a", "new")]), f"{work}/log", "again")
-    assert live.run_log_source(spark, f"{work}/log", f"{work}/out").count() == 81
+    assert live.run_record_sink(spark, f"{work}/log", f"{work}/out").count() == 81
 
 
 def test_live_join_splits_hot_keys_and_runs_no_python(spark):
