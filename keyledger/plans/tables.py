@@ -140,10 +140,16 @@ DAILY_LIVE_USERS_SQL = with_logs(
 
 
 def shared_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys linked, directly or through others, by having held the same name."""
-    ch = keyed_changelog(dedup_records(name_log(spark, tables_dir)))
-    edges = ch.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    return graph.components(edges, "key", "value")
+    """Keys linked, directly or through others, by having held the same name.
+
+    Most names belong to one key and link nothing, so only shared ones enter the search.
+    """
+    named = keyed_changelog(name_log(spark, tables_dir)).where("value is not null and value <> ''")
+    held = named.select("key", "value").distinct()
+    shared = held.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("value")
+    groups = graph.components(held.join(shared, "value", "left_semi"), "key", "value")
+    alone = named.select("key").distinct().join(groups, "key", "left_anti")
+    return groups.union(alone.select("key", F.col("key").alias("group_id"), F.lit(1).cast("long").alias("group_size")))
 
 
 SHARED_NAME_GROUPS_SQL = """
