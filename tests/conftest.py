@@ -25,6 +25,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", work)
+        .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
