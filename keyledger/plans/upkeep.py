@@ -31,10 +31,20 @@ def run_purge_deleted_users(spark: SparkSession, name_log: str, location_log: st
     deleted = last.where(F.col("last.value").isNull()).select("key", F.col("last.seq").alias("last_seq"))
     kept = names.join(deleted, "key", "left").where(F.col("last_seq").isNull() | (F.col("seq") == F.col("last_seq")))
     kept.select(*RECORD_COLUMNS).write.parquet(f"{output}/{INFO_LOG}")
-    dedup_records(events.join(deleted, "key", "left_anti").select(*RECORD_COLUMNS)).write.parquet(f"{output}/{LOCATION_LOG}")
+    without_users(events, deleted).write.parquet(f"{output}/{LOCATION_LOG}")
     return _both(read_log(spark, f"{output}/{INFO_LOG}"), read_log(spark, f"{output}/{LOCATION_LOG}"))
 
 
+def without_users(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each record once, except those of the given keys.
+
+    Copies are dropped by their place in the log before users matter, so one
+    user with much of the log does not fill a task's memory.
+    """
+    once = events.repartition(partitions_for(events), "part_id", "seq").distinct()
+    return once.join(joins.hashed(users), "key", "left_anti").select(*RECORD_COLUMNS)
+
+
 def _both(names: DataFrame, events: DataFrame) -> DataFrame:
     return names.select(F.lit(INFO_LOG).alias("log"), "*").unionByName(events.select(F.lit(LOCATION_LOG).alias("log"), "*"))
 
