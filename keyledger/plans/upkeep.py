@@ -215,6 +215,11 @@ def read_enriched(spark: SparkSession, enriched_rows: str, corrections: str) ->
     return rows.join(last, ["part_id", "seq"], "left_anti").unionByName(last.select("part_id", "seq", "r.*"))
 
 
+def of_users(log: DataFrame, users: DataFrame) -> DataFrame:
+    """The records of the given keys."""
+    return log.join(joins.hashed(users), "key", "left_semi").select(*RECORD_COLUMNS)
+
+
 def run_correct_enriched(spark: SparkSession, enriched_rows: str, corrections: str, location_log: str, name_log: str,
                          run: int, since_seq: int | None = None) -> DataFrame:
     """Find the stored rows that the name log now contradicts and commit what they should be.
@@ -226,7 +231,7 @@ def run_correct_enriched(spark: SparkSession, enriched_rows: str, corrections: s
     events, names = read_log(spark, location_log), read_log(spark, name_log)
     if since_seq is not None:
         late = names.where(F.col("key").isNotNull() & (F.col("seq") >= since_seq)).select("key").distinct()
-        events, names = (log.join(late, "key", "left_semi").select(*RECORD_COLUMNS) for log in (events, names))
+        events, names = (of_users(log, late) for log in (events, names))
     stored = read_enriched(spark, enriched_rows, corrections).select(
         "part_id", "seq", F.col("key").alias("old_key"), F.col("is_matched").alias("was_matched"))
     now = enriched(events, names).join(stored, ["part_id", "seq"])

@@ -33,3 +33,9 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
+    users = log.where("key = 'h'").select("key").distinct()
+    for found, keys in ((upkeep.without_users(log, users), {"a", "b"}), (upkeep.of_users(log, users), {"h"})):
+        assert "SortMergeJoin" not in plan(found) and "ShuffledHashJoin" in plan(found)
+        assert {r.key for r in found.collect()} == keys
+    assert upkeep.without_users(log, users).count() == log.distinct().where("key <> 'h'").count()
