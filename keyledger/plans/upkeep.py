@@ -162,12 +162,18 @@ def unify_keys(records: DataFrame, partitions: int) -> DataFrame:
     """
     timed = joins.with_eff_ts(records.where(F.col("key").isNotNull()), distinct_first=True)
     loose = dedup_records(records.where(F.col("key").isNull())).withColumn(joins.EFF_TS, F.col("ts"))
-    key = canonical_key("key")
     moved = timed.unionByName(loose).select(
-        joins.EFF_TS, F.col("part_id").alias("old_part_id"), F.col("seq").alias("old_seq"), key.alias("key"), "value", "ts",
-        F.coalesce(default_partition(key, partitions), F.col("part_id")).alias("part_id"))
+        joins.EFF_TS, F.col("part_id").alias("old_part_id"), F.col("seq").alias("old_seq"), "key", "value", "ts")
     numbered = number_rows(moved, f"{new_run_dir(records.sparkSession, 'unify_keys')}/rows", order=[joins.EFF_TS, "old_seq", "old_part_id"])
-    return numbered.drop(joins.EFF_TS)
+    return numbered.join(joins.hashed(united_keys(records, partitions)), "key", "left").select(
+        "old_part_id", "old_seq", F.col("united").alias("key"), "value", "ts",
+        F.coalesce("partition", "old_part_id").alias("part_id"), "seq")
+
+
+def united_keys(records: DataFrame, partitions: int) -> DataFrame:
+    """``key, united, partition``: each key of a log once, with its canonical form and the partition of that form."""
+    keys = records.where(F.col("key").isNotNull()).select("key").distinct().withColumn("united", canonical_key("key"))
+    return keys.withColumn("partition", default_partition("united", partitions))
 
 
 def run_unify_user_keys(spark: SparkSession, name_log: str, location_log: str, output: str, partitions: int = 16) -> DataFrame:

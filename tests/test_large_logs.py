@@ -39,3 +39,5 @@ def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
         assert "SortMergeJoin" not in plan(found) and "ShuffledHashJoin" in plan(found)
         assert {r.key for r in found.collect()} == keys
     assert upkeep.without_users(log, users).count() == log.distinct().where("key <> 'h'").count()
+def test_keys_are_united_once_each(log):
+    assert upkeep.united_keys(log, 16).count() == 3
