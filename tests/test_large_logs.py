@@ -33,6 +33,14 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_copies_of_hot_keys_are_dropped_in_the_chunks_of_the_scan(spark, log):
+    cuts = keyed.hot_key_ranges(log, ["key"], "seq", 50)
+    chunks = keyed.chunked(log, ["key"], "seq", cuts, distinct_first=True)
+    ranked = chunks.groupBy("key", keyed.CHUNK).agg(F.count(F.lit(1)).alias("n"))
+    assert plan(ranked).count("Exchange hashpartitioning") == 1
+    assert ranked.agg(F.sum("n")).first()[0] == 300
+
+
 def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
     users = log.where("key = 'h'").select("key").distinct()
     for found, keys in ((upkeep.without_users(log, users), {"a", "b"}), (upkeep.of_users(log, users), {"h"})):
@@ -41,3 +49,10 @@ def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
     assert upkeep.without_users(log, users).count() == log.distinct().where("key <> 'h'").count()
 def test_keys_are_united_once_each(log):
     assert upkeep.united_keys(log, 16).count() == 3
+def test_chunks_of_busy_users_are_counted_in_one_shuffle_of_the_log(spark, log, tmp_path):
+    append_records(log, f"{tmp_path}/user_location_log.parquet")
+    found = positions.hot_key_chunks(spark, str(tmp_path), 100)
+    assert plan(found).count("Scan parquet") == 1
+    counts = {r.key: r["count"] for r in log.distinct().groupBy("key").count().collect()}
+    assert {r.key: r.n for r in found.groupBy("key").agg(F.sum("events").alias("n")).collect()} == {
+        k: n for k, n in counts.items() if n > 100}
