@@ -41,6 +41,12 @@ def test_copies_of_hot_keys_are_dropped_in_the_chunks_of_the_scan(spark, log):
     assert ranked.agg(F.sum("n")).first()[0] == 300
 
 
+def test_sessions_shuffle_the_events_of_hot_keys_once(log):
+    # The final sessions and those at the edges of chunks read the same shuffled events; only the edges move again.
+    assert plan(positions.sessions(log, 60, 50)).count("Exchange hashpartitioning") == 3
+    assert rows(positions.sessions(log, 60, 50)) == rows(positions.sessions(log, 60, 10**9))
+
+
 def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
     users = log.where("key = 'h'").select("key").distinct()
     for found, keys in ((upkeep.without_users(log, users), {"a", "b"}), (upkeep.of_users(log, users), {"h"})):
