@@ -373,9 +373,9 @@ def run_movement_sessions_live(spark: SparkSession, folder: str | DataFrame, out
     q = (
         _stream(spark, folder, glob, max_files).writeStream
         .foreachBatch(sinks.exactly_once(
-            f"{output}/batches", usable_events,
+            f"{output}/batches", lambda batch: usable_events(batch).select("key", "ts", "part_id", "seq"),
             lambda new: {"ids": (new.select("part_id", "seq"), "parquet"), "sessions": (batch_positions.sessions(new), "parquet")},
-            ids="ids"))
+            ids="ids", copies=True))
         .option("checkpointLocation", f"{output}/checkpoint").trigger(**_trigger(trigger)).start()
     )
     _run(q, trigger)

@@ -111,19 +111,20 @@ def unseen(batch: DataFrame, root: str, batch_id: int, ids: str = "rows", copies
 
 
 def exactly_once(root: str, prepare: Callable[[DataFrame], DataFrame],
-                 outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, str]]], ids: str = "rows"):
+                 outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, str]]], ids: str = "rows", copies: bool = False):
     """A ``foreachBatch`` function: each record's outputs are committed once across batches and restarts.
 
     ``prepare`` maps the micro-batch to rows carrying ``part_id`` and
     ``seq``; rows whose id an earlier batch committed (in output ``ids``)
-    are dropped; ``outputs`` turns the new rows into the named outputs.
+    are dropped; ``outputs`` turns the new rows into the named outputs. With
+    ``copies``, it also drops those within the batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if store.is_committed(spark, root, f"{batch_id:012d}"):
             return
-        new = unseen(prepare(batch), root, batch_id, ids).persist()
+        new = unseen(prepare(batch), root, batch_id, ids, copies).persist()
         try:
             commit_outputs(spark, root, batch_id, outputs(new))
         finally:

@@ -47,6 +47,26 @@ def test_sessions_shuffle_the_events_of_hot_keys_once(log):
     assert rows(positions.sessions(log, 60, 50)) == rows(positions.sessions(log, 60, 10**9))
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_long_sessions_join_across_chunks(spark, seed):
+    rnd = random.Random(seed)
+    parts = []
+    for i in range(150):
+        start = T0 + dt.timedelta(seconds=rnd.randint(0, 40_000))
+        length = rnd.choice([0, 5, 90, 90, 4_000 if i % 25 == 0 else 30])
+        parts.append((rnd.choice("hhhb"), start, start + dt.timedelta(seconds=length), rnd.randint(1, 5)))
+    d = spark.createDataFrame(parts, "key string, session_start timestamp, session_end timestamp, events long")
+    expected = []
+    for key in "hb":
+        for _, start, end, n in sorted(p for p in parts if p[0] == key):
+            if expected and expected[-1][0] == key and start - expected[-1][2] <= dt.timedelta(seconds=60):
+                expected[-1] = (key, expected[-1][1], max(end, expected[-1][2]), expected[-1][3] + n)
+            else:
+                expected.append((key, start, end, n))
+    for rows_per_task in (4, 10**9):
+        assert rows(positions.merged_sessions(d, 60, rows_per_task)) == sorted(expected, key=repr)
+
+
 def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
     users = log.where("key = 'h'").select("key").distinct()
     for found, keys in ((upkeep.without_users(log, users), {"a", "b"}), (upkeep.of_users(log, users), {"h"})):
