@@ -33,6 +33,8 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_copies_of_hot_keys_are_dropped_in_the_chunks_of_the_scan(spark, log):
     cuts = keyed.hot_key_ranges(log, ["key"], "seq", 50)
     chunks = keyed.chunked(log, ["key"], "seq", cuts, distinct_first=True)
@@ -78,8 +80,12 @@ def test_users_are_looked_up_without_sorting_the_log(spark, log, no_broadcast):
         assert "SortMergeJoin" not in plan(found) and "ShuffledHashJoin" in plan(found)
         assert {r.key for r in found.collect()} == keys
     assert upkeep.without_users(log, users).count() == log.distinct().where("key <> 'h'").count()
+
+
 def test_keys_are_united_once_each(log):
     assert upkeep.united_keys(log, 16).count() == 3
+
+
 def test_chunks_of_busy_users_are_counted_in_one_shuffle_of_the_log(spark, log, tmp_path):
     append_records(log, f"{tmp_path}/user_location_log.parquet")
     found = positions.hot_key_chunks(spark, str(tmp_path), 100)
