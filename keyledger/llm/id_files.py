@@ -12,43 +12,116 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyledger.llm.id_coder import BLOCK_IDS, LANES, decode_blocks, encode_blocks
+from keyledger.llm.id_coder import decode_blocks, encode_blocks
 from keyledger.llm.inputs import read_table, small_batches, tokenizer_path
 from keyledger.llm.token_counts import load_tokenizer
 from keyledger.operators.keyed import partitions_for
 from keyledger.session import new_run_dir
 
-SEGMENT_IDS = BLOCK_IDS * LANES
-MAX_REMEMBERED_WORDS = 400_000
-BLANK = re.compile("[ \n]+")
+SEGMENT_BYTES = 8 << 20  # of text
+MAX_REMEMBERED_WORDS = 800_000  # about 200 bytes each
+LONGEST_REMEMBERED = 64
+WORDS_AT_ONCE = 64  # encoded as one text
+MARKS = r"""!"#$%&()*+,-./:;=?@[\]^_`{}~"""
+# Small letters that neither normalisation nor lower-casing changes, alone or next to each other.
+LETTERS = re.compile("[a-zà-öø-ÿа-яё]+")
 
 
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that splits at white space and drops it.
 
     No token of such a tokenizer spans white space, so the ids of a text are
-    those of its words in turn, and each distinct word is encoded once.
+    those of its words in turn. Each distinct word is looked up once for many
+    texts, and words are remembered. If the tokenizer ignores case, or splits
+    words from the punctuation after them, then so does the memory. New words
+    of letters alone are encoded many at a time, if the vocabulary marks the
+    tokens that end a word.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = load_tokenizer(tokenizer_file)
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.any_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = "".join(m for m in MARKS if splitter is not None and len(splitter.pre_tokenize_str(f"a{m}")) == 2
+                             and not any(m in t for t in self.added))
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [BLANK.split(t) for t in texts]
-        if len(self.words) > MAX_REMEMBERED_WORDS:
-            self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        self.earlier: dict[str, bytes] = {}  # words are forgotten unless they occur again
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and the ids of all texts; a null text has none."""
+        split = pc.split_pattern(pc.replace_substring(self._lowered(pc.fill_null(texts, "")), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        pieces = self._ids(words.dictionary)
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        which = words.indices.to_numpy()
+        n = size[which]
+        upto = np.concatenate([[0], np.cumsum(n)])
+        first = (np.cumsum(size) - size)[which]
+        ids = np.frombuffer(b"".join(pieces), "<u4")[np.repeat(first - upto[:-1], n) + np.arange(upto[-1])]
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        return np.diff(upto[ends], prepend=0), ids
+
+    def _lowered(self, texts: pa.Array) -> pa.Array:
+        """``texts`` with A-Z in lower case, unless case matters."""
+        if not self.any_case:
+            return texts
+        low = pc.ascii_lower(texts)
+        for token in self.added:  # these are found before a text is put in lower case
+            low = pc.if_else(pc.match_substring(low, token), texts, low)
+        return low
+
+    def _ids(self, words: pa.Array) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit integers."""
+        stems = pc.utf8_rtrim(words, self.marks) if self.marks else words
+        stems = pc.if_else(pc.match_substring_regex(stems, f"{LETTERS.pattern}$"), stems, words).to_pylist()
+        tails = [w[len(s):] for w, s in zip(words.to_pylist(), stems, strict=True)]
+        if len(self.words) > MAX_REMEMBERED_WORDS // 2:
+            self.words, self.earlier = {}, self.words
+        missing = set(stems).union(tails) - self.words.keys()
+        self.words.update((w, self.earlier[w]) for w in missing & self.earlier.keys())
+        new = missing - self.earlier.keys()
+        self.words.update(self._encode_joined([w for w in new if LETTERS.fullmatch(w)] if self.ends.any() else []))
+        rest = list(new - self.words.keys())
+        for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.words[w] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, ws)) for ws in split]
+        pieces = list(map(add, map(self.words.__getitem__, stems), map(self.words.__getitem__, tails)))
+        for w in new:
+            if len(w) > LONGEST_REMEMBERED:
+                del self.words[w]
+        return pieces
+
+    def _encode_joined(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters; those that do not end where the vocabulary says are left out."""
+        known: dict[str, bytes] = {}
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, e in zip(groups, encoded, strict=True):
+            ids = np.array(e.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                known.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        return known
+
+
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_file: str) -> WordEncoder:
+    """Kept by the Python process, so that later parts find the words of earlier ones."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
@@ -58,32 +131,18 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_c
     A null text counts as empty. Repeated rows are repeated; other columns
     are not written. Document ids are whole numbers; rows without one come first.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
-        ids: list[int | None] = []
-        tokens: list[bytes] = []
-        before = size = 0  # tokens of this part before the segment, and in it
-
-        def segment() -> pa.RecordBatch:
-            data = encode_blocks(np.frombuffer(b"".join(tokens), "<u4"))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([before], pa.int64()), pa.array([size], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([[len(t) // 4 for t in tokens]], pa.list_(pa.int64())), pa.array([data], pa.binary())],
+        encoder = load_encoder(tokenizer_file)
+        before = 0  # tokens of this part before the segment
+        for batch in small_batches(batches, 1, SEGMENT_BYTES, SEGMENT_BYTES):
+            lengths, tokens = encoder.encode(batch.column(1))
+            tokens = np.insert(tokens, np.cumsum(lengths), end_id)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([before], pa.int64()), pa.array([len(tokens)], pa.int64()), pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
+                 pa.array([lengths + 1], pa.list_(pa.int64())), pa.array([encode_blocks(tokens)], pa.binary())],
                 names=["before", "size", "ids", "lengths", "blocks"])
-
-        for batch in small_batches(batches, 1):
-            for i, t in zip(batch.column(0).to_pylist(), encoder.encode([t or "" for t in batch.column(1).to_pylist()]), strict=True):
-                ids.append(i)
-                tokens.append(t + end)
-                size += len(t) // 4 + 1
-                if size >= SEGMENT_IDS:
-                    yield segment()
-                    before, size = before + size, 0
-                    ids, tokens = [], []
-        if ids:
-            yield segment()
+            before += len(tokens)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
     rows = rows.repartitionByRange(partitions_for(rows), "id").sortWithinPartitions("id")

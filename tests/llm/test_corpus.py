@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -241,6 +242,28 @@ def test_id_files_hold_the_librarys_ids_in_order(spark, docs, tmp_path):
     assert got == want
 
 
+def test_words_are_encoded_once_in_any_case_and_before_any_mark():
+    encoder, library = id_files.WordEncoder(tokenizer_path(WORDS)), Tokenizer.from_file(tokenizer_path(WORDS))
+    # Texts made up for the test.
+    encoder.encode(pa.array(["Stone stone, STONE!", None, "stone\nstone"]))
+    assert set(encoder.words) == {"", "stone", ",", "!"}
+    bits = ["a", "B", "é", "e\u0301", "İ", "Σ", "К", "\u0958", "\u0338", "'s", "'", "...", ",", "%%", " ", "\n", "\t", "\x1c", "\xa0", "1", "漢",
+            "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "The", "ﬁ", "\u0307", "</w>", "=", "x" * 70]
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(3_000)]
+    lengths, ids = encoder.encode(pa.array(texts))
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+    assert not any(len(w) > id_files.LONGEST_REMEMBERED for w in encoder.words)
+
+
+def test_lanes_of_a_block_share_what_they_learn():
+    rng = np.random.default_rng(3)
+    ids = np.tile(rng.integers(0, 900, 5_000), 60).astype("<u4")  # each id but the first few thousand can be foretold
+    data = id_coder.encode_blocks(ids)
+    assert (id_coder.decode_blocks(data) == ids).all() and len(data) * 8 < 2.5 * len(ids)
+
+
 def test_pipeline_keeps_clean_texts_once_without_personal_data(spark, tmp_path):
     import corpus_pipeline
 
