@@ -28,7 +28,7 @@ from keyledger.operators.keyed import partitions_for
 from keyledger.session import new_run_dir
 
 SEGMENT_BYTES = 8 << 20  # of text
-MAX_REMEMBERED_WORDS = 800_000  # about 200 bytes each
+MAX_REMEMBERED_WORDS = 300_000  # about 200 bytes each, in every Python process
 LONGEST_REMEMBERED = 64
 WORDS_AT_ONCE = 64  # encoded as one text
 MARKS = r"""!"#$%&()*+,-./:;=?@[\]^_`{}~"""
@@ -59,7 +59,6 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}  # words are forgotten unless they occur again
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and the ids of all texts; a null text has none."""
@@ -81,26 +80,29 @@ class WordEncoder:
             return texts
         low = pc.ascii_lower(texts)
         for token in self.added:  # these are found before a text is put in lower case
-            low = pc.if_else(pc.match_substring(low, token), texts, low)
+            found = pc.match_substring(low, token)
+            if found.true_count:
+                low = pc.if_else(found, texts, low)
         return low
 
     def _ids(self, words: pa.Array) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
         stems = pc.utf8_rtrim(words, self.marks) if self.marks else words
-        stems = pc.if_else(pc.match_substring_regex(stems, f"{LETTERS.pattern}$"), stems, words).to_pylist()
-        tails = [w[len(s):] for w, s in zip(words.to_pylist(), stems, strict=True)]
-        if len(self.words) > MAX_REMEMBERED_WORDS // 2:
-            self.words, self.earlier = {}, self.words
-        missing = set(stems).union(tails) - self.words.keys()
-        self.words.update((w, self.earlier[w]) for w in missing & self.earlier.keys())
-        new = missing - self.earlier.keys()
+        stems = pc.if_else(pc.match_substring_regex(stems, f"{LETTERS.pattern}$"), stems, words)
+        stems, words = (a.to_numpy(zero_copy_only=False).tolist() for a in (stems, words))  # far faster than to_pylist
+        tails = [w[len(s):] for w, s in zip(words, stems, strict=True)]
+        distinct = set(stems).union(tails)
+        new = distinct - self.words.keys()
+        if len(self.words) >= MAX_REMEMBERED_WORDS and 2 * len(new) > len(distinct):  # other texts than before
+            self.words, new = {}, distinct
+        room = MAX_REMEMBERED_WORDS - len(self.words)
         self.words.update(self._encode_joined([w for w in new if LETTERS.fullmatch(w)] if self.ends.any() else []))
         rest = list(new - self.words.keys())
         for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.words[w] = np.array(e.ids, "<u4").tobytes()
         pieces = list(map(add, map(self.words.__getitem__, stems), map(self.words.__getitem__, tails)))
-        for w in new:
-            if len(w) > LONGEST_REMEMBERED:
+        for i, w in enumerate(new):
+            if i >= room or len(w) > LONGEST_REMEMBERED:
                 del self.words[w]
         return pieces
 
